@@ -71,7 +71,7 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
     as a separate distinct projection so no multi-distinct Expand runs over
     the line table.
     """
-    ref = F.lit(ref_time).cast("timestamp_ntz")
+    ref = ref_time.strftime("%Y-%m-%d %H:%M:%S")
     per_order = orders.groupBy("customer_id", "country").agg(
         F.min("invoice_date_only").alias("first_purchase_date"),
         F.max("invoice_date_only").alias("last_purchase_date"),
@@ -89,7 +89,7 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
     out = out.withColumns(
         {
             "avg_order_value": ratio("lifetime_revenue", "total_orders", 2),
-            "recency_days": F.timestampdiff("DAY", F.col("_last_at"), ref).cast("bigint"),
+            "recency_days": F.expr(f"timestampdiff(DAY, _last_at, TIMESTAMP_NTZ'{ref}')").cast("bigint"),
         }
     )
     return out.select(*CUSTOMER_COLUMNS)

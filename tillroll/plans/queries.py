@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import Config
-from tillroll.operators import cleaning, cohort
+from tillroll.operators import audit, cleaning, cohort, dashboard, geo, kpi, lifecycle, product, rfm, timeseries
 from tillroll.operators import tables as T
 from tillroll.plans.warehouse import warehouse
 from tillroll.sources.raw import RetailSource, load_raw_sheets as _load_raw
@@ -87,3 +87,238 @@ def cohort_heatmap_matrix(spark: SparkSession, base_dir: str, cfg: Config = DEFA
 
 def dash_cohort_size_by_year(spark: SparkSession, base_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return cohort.cohort_size_by_year(cohort.cohort_retention(_cells(spark, base_dir, cfg), cfg.max_cohort_month))
+
+
+# --- raw audit -------------------------------------------------------------------
+
+def profile_shape(spark, base_dir):
+    return audit.profile_shape(_wh(spark, base_dir).raw)
+
+
+def null_audit(spark, base_dir):
+    return audit.null_audit(_wh(spark, base_dir).raw)
+
+
+def duplicate_count(spark, base_dir):
+    return audit.duplicate_count(_wh(spark, base_dir).raw)
+
+
+def cancellation_audit(spark, base_dir):
+    return audit.cancellation_audit(_wh(spark, base_dir).raw)
+
+
+def numeric_profile(spark, base_dir):
+    return audit.numeric_profile(_wh(spark, base_dir).raw)
+
+
+def nonpositive_counts(spark, base_dir):
+    return audit.nonpositive_counts(_wh(spark, base_dir).raw)
+
+
+def non_product_audit(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return audit.non_product_audit(w.raw, w.charge_codes)
+
+
+def category_distribution(spark, base_dir):
+    return audit.category_distribution(_wh(spark, base_dir).raw)
+
+
+def raw_quality_report(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return audit.raw_quality_report(w.raw, w.charge_codes)
+
+
+# --- clean-table checks ------------------------------------------------------------
+
+def preview_rows(spark, base_dir, n: int = 5):
+    return audit.preview_rows(build_transactions(spark, base_dir), n)
+
+
+def clean_profile(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return audit.clean_profile(w.transactions, w.orders)
+
+
+def critical_null_check(spark, base_dir):
+    return audit.critical_null_check(_wh(spark, base_dir).transactions)
+
+
+def table_row_counts(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return audit.table_row_counts(w.transactions, w.orders, w.customers)
+
+
+def range_validation(spark, base_dir):
+    return audit.range_validation(_wh(spark, base_dir).transactions)
+
+
+def revenue_reconciliation(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return audit.revenue_reconciliation(w.transactions, w.orders, w.customers)
+
+
+# --- KPIs and revenue over time ------------------------------------------------------
+
+def kpi_summary(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return kpi.kpi_summary(w.transactions, w.orders, w.customers)
+
+
+def kpi_summary_exact(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return kpi.kpi_summary_exact(w.transactions, w.orders, w.customers)
+
+
+def yoy_summary(spark, base_dir, cfg: Config = DEFAULT):
+    return kpi.yoy_summary(_wh(spark, base_dir).orders, cfg.yoy_years)
+
+
+def monthly_revenue(spark, base_dir):
+    return timeseries.monthly_revenue(_wh(spark, base_dir).orders)
+
+
+def rolling_revenue(spark, base_dir):
+    return timeseries.rolling_revenue(_wh(spark, base_dir).orders)
+
+
+def monthly_revenue_series(spark, base_dir):
+    return timeseries.monthly_revenue_series(_wh(spark, base_dir).orders)
+
+
+def day_of_week(spark, base_dir):
+    return timeseries.day_of_week(_wh(spark, base_dir).orders)
+
+
+def day_of_week_dense(spark, base_dir):
+    return timeseries.day_of_week_dense(_wh(spark, base_dir).orders)
+
+
+# --- acquisition and repeat behaviour ------------------------------------------------
+
+def new_customers_monthly(spark, base_dir):
+    return lifecycle.new_customers_monthly(_wh(spark, base_dir).orders)
+
+
+def new_vs_returning(spark, base_dir):
+    return lifecycle.new_vs_returning(_wh(spark, base_dir).orders)
+
+
+def interpurchase_gap(spark, base_dir):
+    return lifecycle.interpurchase_gap(_wh(spark, base_dir).orders)
+
+
+def customer_frequency(spark, base_dir):
+    return lifecycle.customer_frequency(_wh(spark, base_dir).customers)
+
+
+# --- value, RFM, Pareto ------------------------------------------------------------
+
+def ltv_quartile_profile(spark, base_dir):
+    return rfm.ltv_quartile_profile(_wh(spark, base_dir).customers)
+
+
+def ltv_percentiles(spark, base_dir):
+    return rfm.ltv_percentiles(_wh(spark, base_dir).customers)
+
+
+def revenue_deciles(spark, base_dir):
+    return rfm.revenue_deciles(_wh(spark, base_dir).customers)
+
+
+def _segments(spark, base_dir, intended=False):
+    return rfm.rfm_segments(_wh(spark, base_dir).customers, recency_descending=intended)
+
+
+def rfm_scores(spark, base_dir):
+    return rfm.scores_output(rfm.rfm_scores(_wh(spark, base_dir).customers))
+
+
+def rfm_segments(spark, base_dir):
+    return rfm.segments_output(_segments(spark, base_dir))
+
+
+def rfm_segments_intended(spark, base_dir):
+    return rfm.segments_output(_segments(spark, base_dir, intended=True))
+
+
+def rfm_segment_summary(spark, base_dir):
+    return rfm.rfm_segment_summary(_segments(spark, base_dir))
+
+
+def absolute_recency_flag(spark, base_dir, threshold_days: int = 90):
+    return rfm.absolute_recency_flag(_segments(spark, base_dir, intended=True), threshold_days)
+
+
+# --- products and countries ---------------------------------------------------------
+
+def product_performance(spark, base_dir, cfg: Config = DEFAULT):
+    return product.product_performance(_wh(spark, base_dir).transactions, cfg.product_top_n)
+
+
+def top_products_revenue(spark, base_dir, cfg: Config = DEFAULT):
+    return product.product_performance(_wh(spark, base_dir).transactions, cfg.top_n)
+
+
+def top_products_reach(spark, base_dir, cfg: Config = DEFAULT):
+    return product.top_products_reach(_wh(spark, base_dir).transactions, cfg.top_n)
+
+
+def top_product_monthly(spark, base_dir, cfg: Config = DEFAULT):
+    return product.top_product_monthly(_wh(spark, base_dir).transactions, cfg.top_product_months_n)
+
+
+def country_revenue(spark, base_dir):
+    return geo.country_revenue(_wh(spark, base_dir).orders)
+
+
+def international_quarterly(spark, base_dir, cfg: Config = DEFAULT):
+    return geo.international_quarterly(_wh(spark, base_dir).orders, cfg.home_country)
+
+
+def international_ltv(spark, base_dir, cfg: Config = DEFAULT):
+    return geo.international_ltv(
+        _wh(spark, base_dir).customers, cfg.home_country, cfg.intl_min_orders, cfg.intl_min_customers, cfg.intl_top_n
+    )
+
+
+def top_countries(spark, base_dir, cfg: Config = DEFAULT):
+    return geo.top_countries(_wh(spark, base_dir).orders, cfg.home_country)
+
+
+# --- dashboard ---------------------------------------------------------------------
+
+def dash_revenue_by_year(spark, base_dir):
+    return dashboard.dash_revenue_by_year(monthly_revenue(spark, base_dir))
+
+
+def dash_growth_label_mix(spark, base_dir):
+    return dashboard.dash_growth_label_mix(monthly_revenue(spark, base_dir))
+
+
+def dash_year_slice(spark, base_dir, cfg: Config = DEFAULT):
+    return dashboard.dash_year_slice(monthly_revenue(spark, base_dir), cfg.slice_years)
+
+
+def dash_new_returning_by_year(spark, base_dir):
+    return dashboard.dash_new_returning_by_year(new_vs_returning(spark, base_dir))
+
+
+def dash_new_returning_total(spark, base_dir):
+    return dashboard.dash_new_returning_total(new_vs_returning(spark, base_dir))
+
+
+def dash_one_time_share(spark, base_dir):
+    return dashboard.dash_one_time_share(_wh(spark, base_dir).customers)
+
+
+def dash_segment_cards(spark, base_dir):
+    return dashboard.dash_segment_cards(_segments(spark, base_dir))
+
+
+def dash_segment_table(spark, base_dir):
+    return dashboard.dash_segment_table(_segments(spark, base_dir))
+
+
+def ltv_histogram(spark, base_dir):
+    return dashboard.ltv_histogram(_wh(spark, base_dir).customers)
