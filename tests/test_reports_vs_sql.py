@@ -1,41 +1,31 @@
-"""Every report with a reference SQL statement equals it on the mid-size tables."""
+"""Every report with a reference SQL statement equals it on the mid-size tables.
+
+Reference statements are the ``<NAME>_SQL`` constants beside each operator;
+they run on DuckDB over the same Parquet tables.
+"""
 
 import pytest
 
 from conftest import compare_with_sql, duck
-from tillroll.operators import geo, kpi, lifecycle, product, rfm, timeseries
+from tillroll.operators import audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, tables, timeseries
 from tillroll.plans import queries as Q
+from tillroll.streaming import feed as feed_stream
+
+MODULES = [audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, tables, timeseries, feed_stream]
+
+
+def _cases():
+    out = {}
+    for mod in MODULES:
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(Q, name):
+                    out[name] = getattr(mod, attr)
+    return out
 
-CASES = {
-    "kpi_summary": kpi.KPI_SUMMARY_SQL,
-    "kpi_summary_exact": kpi.KPI_SUMMARY_EXACT_SQL,
-    "yoy_summary": kpi.YOY_SUMMARY_SQL,
-    "monthly_revenue": timeseries.MONTHLY_REVENUE_SQL,
-    "rolling_revenue": timeseries.ROLLING_REVENUE_SQL,
-    "monthly_revenue_series": timeseries.MONTHLY_REVENUE_SERIES_SQL,
-    "day_of_week": timeseries.DAY_OF_WEEK_SQL,
-    "day_of_week_dense": timeseries.DAY_OF_WEEK_DENSE_SQL,
-    "new_customers_monthly": lifecycle.NEW_CUSTOMERS_MONTHLY_SQL,
-    "new_vs_returning": lifecycle.NEW_VS_RETURNING_SQL,
-    "interpurchase_gap": lifecycle.INTERPURCHASE_GAP_SQL,
-    "customer_frequency": lifecycle.CUSTOMER_FREQUENCY_SQL,
-    "rfm_scores": rfm.RFM_SCORES_SQL,
-    "rfm_segments": rfm.RFM_SEGMENTS_SQL,
-    "rfm_segments_intended": rfm.RFM_SEGMENTS_INTENDED_SQL,
-    "absolute_recency_flag": rfm.ABSOLUTE_RECENCY_FLAG_SQL,
-    "rfm_segment_summary": rfm.RFM_SEGMENT_SUMMARY_SQL,
-    "revenue_deciles": rfm.REVENUE_DECILES_SQL,
-    "ltv_quartile_profile": rfm.LTV_QUARTILE_PROFILE_SQL,
-    "ltv_percentiles": rfm.LTV_PERCENTILES_SQL,
-    "product_performance": product.PRODUCT_PERFORMANCE_SQL,
-    "top_products_revenue": product.TOP_PRODUCTS_REVENUE_SQL,
-    "top_products_reach": product.TOP_PRODUCTS_REACH_SQL,
-    "top_product_monthly": product.TOP_PRODUCT_MONTHLY_SQL,
-    "country_revenue": geo.COUNTRY_REVENUE_SQL,
-    "international_quarterly": geo.INTERNATIONAL_QUARTERLY_SQL,
-    "international_ltv": geo.INTERNATIONAL_LTV_SQL,
-    "top_countries": geo.TOP_COUNTRIES_SQL,
-}
+
+CASES = _cases()
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +33,10 @@ def con(mid_dir):
     return duck(mid_dir)
 
 
+def test_every_reference_has_a_query():
+    assert len(CASES) >= 60
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(spark, mid_dir, con, name):
     compare_with_sql(getattr(Q, name)(spark, mid_dir), con, CASES[name])

@@ -95,3 +95,30 @@ def with_clean_tables(body: str, ref: str = DEFAULT_REF) -> str:
     if body.lstrip().startswith(","):
         return prefix + body
     return prefix + "\n" + body
+
+
+# Distinct feed lines with first arrival, cleaned by steps 2-6, as CTE ``ftx``.
+FEED_CTES = f"""
+feed_lines AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+         min(loaded_at) AS first_loaded_at
+  FROM invoice_feed GROUP BY invoice, stock_code, description, quantity, invoice_date, price, customer_id, country
+),
+fclean AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date, price,
+         {strip('customer_id')} AS customer_id, country, first_loaded_at
+  FROM feed_lines
+  WHERE NOT starts_with(upper(invoice), 'C')
+    AND {strip('customer_id')} NOT IN ('', 'nan', 'NaN', 'None')
+    AND quantity > 0 AND price > 0
+    AND upper({strip('stock_code')}) NOT IN (SELECT code FROM charge_codes)
+),
+ftx AS (
+  SELECT invoice, stock_code, description, quantity, price,
+         round(quantity * CAST(CAST(price AS VARCHAR) AS DECIMAL(18,6)), 2) AS revenue,
+         invoice_date, CAST(invoice_date AS DATE) AS invoice_date_only,
+         CAST(year(invoice_date) AS INTEGER) AS invoice_year, CAST(month(invoice_date) AS INTEGER) AS invoice_month,
+         strftime(invoice_date, '%Y-%m') AS invoice_yearmonth, dayname(invoice_date) AS day_of_week,
+         customer_id, country, first_loaded_at
+  FROM fclean
+)"""

@@ -202,3 +202,133 @@ def revenue_reconciliation(tx: DataFrame, orders: DataFrame, customers: DataFram
         "table_name", money("_t").alias("total_revenue"),
         fail_unless(spread < 1, "revenue totals of transactions, orders and customers disagree").alias("matches"),
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+def _raw_sql(select: str) -> str:
+    from tillroll.functions.sqltext import with_clean_tables
+
+    return with_clean_tables(select)
+
+
+def _audit_sql():
+    from tillroll.functions.sqltext import half_up, strip
+
+    types = [("invoice", "string"), ("stock_code", "string"), ("description", "string"), ("quantity", "bigint"),
+             ("invoice_date", "timestamp_ntz"), ("price", "double"), ("customer_id", "string"), ("country", "string"),
+             ("source_sheet", "string")]
+    values = ", ".join(f"('{c}', '{t}', {i + 1})" for i, (c, t) in enumerate(types))
+    out = {}
+    out["profile_shape"] = _raw_sql(
+        f"""SELECT v.column_name, v.data_type, CAST(v.position AS INTEGER) AS position,
+       (SELECT CAST(count(*) AS BIGINT) FROM raw) AS row_count
+FROM (VALUES {values}) v(column_name, data_type, position)"""
+    )
+    unions = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n, count(*) AS total FROM raw" for c, _ in types
+    )
+    out["null_audit"] = _raw_sql(
+        f""", na AS ({unions})
+SELECT column_name, CAST(n AS BIGINT) AS null_count, {half_up('n', 'total', 2, 100)} AS null_pct FROM na WHERE n > 0"""
+    )
+    content = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
+    out["duplicate_count"] = _raw_sql(
+        f""", g AS (SELECT {content}, count(DISTINCT source_sheet) AS sheets FROM raw GROUP BY ALL)
+SELECT CAST((SELECT count(*) FROM raw) AS BIGINT) AS total_rows, CAST((SELECT count(*) FROM dedup) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(*) FROM raw) - (SELECT count(*) FROM dedup) AS BIGINT) AS duplicate_rows,
+       CAST((SELECT count(*) FROM g WHERE sheets >= 2) AS BIGINT) AS cross_sheet_twins"""
+    )
+    out["cancellation_audit"] = _raw_sql(
+        f"""SELECT CAST(count(*) FILTER (WHERE starts_with(upper(invoice), 'C')) AS BIGINT) AS cancelled_lines,
+       CAST(count(DISTINCT invoice) FILTER (WHERE starts_with(upper(invoice), 'C')) AS BIGINT) AS cancelled_invoices,
+       {half_up("count(*) FILTER (WHERE starts_with(upper(invoice), 'C'))", 'count(*)', 2, 100)} AS cancelled_pct
+FROM raw"""
+    )
+    prof = " UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}::DOUBLE) AS mean,
+       stddev_samp({c}::DOUBLE) AS std, min({c}::DOUBLE) AS min, quantile_cont({c}::DOUBLE, 0.25) AS p25,
+       quantile_cont({c}::DOUBLE, 0.5) AS p50, quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max FROM raw"""
+        for c in ("quantity", "price")
+    )
+    out["numeric_profile"] = _raw_sql(prof)
+    out["nonpositive_counts"] = _raw_sql(
+        """SELECT CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT) AS quantity_nonpositive,
+       CAST(count(*) FILTER (WHERE price <= 0) AS BIGINT) AS price_nonpositive,
+       CAST(count(*) FILTER (WHERE quantity <= 0 AND price <= 0) AS BIGINT) AS both_nonpositive FROM raw"""
+    )
+    out["non_product_audit"] = _raw_sql(
+        f"""SELECT r.stock_code, r.description, r.price, c.code AS charge_code, CAST(count(*) AS BIGINT) AS lines
+FROM raw r JOIN charge_codes c ON upper({strip('r.stock_code')}) = c.code GROUP BY ALL"""
+    )
+    out["category_distribution"] = _raw_sql(
+        """, g AS (SELECT country, count(*) AS lines FROM raw GROUP BY country),
+r AS (SELECT *, row_number() OVER (ORDER BY lines DESC, country) AS rank, count(*) OVER () AS dc FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, country, CAST(lines AS BIGINT) AS lines, CAST(dc AS BIGINT) AS distinct_countries
+FROM r WHERE rank <= 10"""
+    )
+    issues = [
+        ("missing_customer_id", "(SELECT count(*) FROM raw WHERE customer_id IS NULL)"),
+        ("duplicate_rows", "((SELECT count(*) FROM raw) - (SELECT count(*) FROM dedup))"),
+        ("cancellations", "(SELECT count(*) FROM raw WHERE starts_with(upper(invoice), 'C'))"),
+        ("quantity_nonpositive", "(SELECT count(*) FROM raw WHERE quantity <= 0)"),
+        ("price_nonpositive", "(SELECT count(*) FROM raw WHERE price <= 0)"),
+        ("non_product", f"(SELECT count(*) FROM raw WHERE upper({strip('stock_code')}) IN (SELECT code FROM charge_codes))"),
+    ]
+    iu = " UNION ALL ".join(f"SELECT '{k}' AS issue, {q} AS n" for k, q in issues)
+    out["raw_quality_report"] = _raw_sql(
+        f""", i AS ({iu})
+SELECT issue, CAST(n AS BIGINT) AS count, {half_up('n', '(SELECT count(*) FROM raw)', 2, 100)} AS share_pct FROM i"""
+    )
+    tx_cols = ["invoice", "stock_code", "description", "quantity", "price", "revenue", "invoice_date",
+               "invoice_date_only", "invoice_year", "invoice_month", "invoice_yearmonth", "day_of_week", "customer_id",
+               "country"]
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in tx_cols)
+    out["clean_profile"] = _raw_sql(
+        f"""SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT invoice) AS BIGINT) AS invoices,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(DISTINCT stock_code) AS BIGINT) AS products,
+       CAST(count(DISTINCT country) AS BIGINT) AS countries, CAST(min(invoice_date) AS DATE) AS first_date,
+       CAST(max(invoice_date) AS DATE) AS last_date, CAST(sum(revenue) AS DOUBLE) AS total_revenue,
+       CAST(sum(revenue) AS DOUBLE) / count(*) AS mean_line_revenue, CAST({nulls} AS BIGINT) AS null_cells
+FROM tx"""
+    )
+    crit = ["invoice", "stock_code", "quantity", "price", "revenue", "invoice_date", "customer_id", "country"]
+    cu = " UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n FROM tx" for c in crit)
+    out["critical_null_check"] = _raw_sql(
+        f""", c AS ({cu})
+SELECT column_name, CAST(n AS BIGINT) AS null_count, (SELECT sum(n) FROM c) = 0 AS all_clear FROM c"""
+    )
+    out["table_row_counts"] = _raw_sql(
+        """SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM tx
+UNION ALL SELECT 'orders', CAST(count(*) AS BIGINT) FROM ord
+UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT) FROM cust"""
+    )
+    out["range_validation"] = _raw_sql(
+        """SELECT min(invoice_date) AS min_date, max(invoice_date) AS max_date, min(quantity) AS min_quantity,
+       max(quantity) AS max_quantity, min(price) AS min_price, max(price) AS max_price,
+       CAST(min(revenue) AS DOUBLE) AS min_revenue, CAST(max(revenue) AS DOUBLE) AS max_revenue FROM tx"""
+    )
+    out["revenue_reconciliation"] = _raw_sql(
+        """, t AS (SELECT 'transactions' AS table_name, sum(revenue) AS v FROM tx
+           UNION ALL SELECT 'orders', sum(order_revenue) FROM ord
+           UNION ALL SELECT 'customers', sum(lifetime_revenue) FROM cust)
+SELECT table_name, CAST(v AS DOUBLE) AS total_revenue, (SELECT max(v) - min(v) FROM t) < 1 AS matches FROM t"""
+    )
+    return out
+
+
+_A = _audit_sql()
+PROFILE_SHAPE_SQL = _A["profile_shape"]
+NULL_AUDIT_SQL = _A["null_audit"]
+DUPLICATE_COUNT_SQL = _A["duplicate_count"]
+CANCELLATION_AUDIT_SQL = _A["cancellation_audit"]
+NUMERIC_PROFILE_SQL = _A["numeric_profile"]
+NONPOSITIVE_COUNTS_SQL = _A["nonpositive_counts"]
+NON_PRODUCT_AUDIT_SQL = _A["non_product_audit"]
+CATEGORY_DISTRIBUTION_SQL = _A["category_distribution"]
+RAW_QUALITY_REPORT_SQL = _A["raw_quality_report"]
+CLEAN_PROFILE_SQL = _A["clean_profile"]
+CRITICAL_NULL_CHECK_SQL = _A["critical_null_check"]
+TABLE_ROW_COUNTS_SQL = _A["table_row_counts"]
+RANGE_VALIDATION_SQL = _A["range_validation"]
+REVENUE_RECONCILIATION_SQL = _A["revenue_reconciliation"]

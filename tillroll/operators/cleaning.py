@@ -137,3 +137,43 @@ def cleaning_rejects(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
         g.filter(F.col("_copies") > 1).select(*RAW_COLUMNS, (F.col("_copies") - 1).alias("_extra")), "_extra"
     ).withColumn("reason", F.lit("duplicates"))
     return failed.unionByName(dups)
+
+
+def _ledger_sql() -> str:
+    from tillroll.functions.sqltext import half_up, strip, with_clean_tables
+
+    steps = [
+        ("cancellations", "starts_with(upper(invoice), 'C')"),
+        ("missing_customer", f"coalesce({strip('customer_id')} IN ('', 'nan', 'NaN', 'None'), true)"),
+        ("quantity", "quantity <= 0"),
+        ("price", "price <= 0"),
+        ("non_product", f"upper({strip('stock_code')}) IN (SELECT code FROM charge_codes)"),
+    ]
+    case = "CASE " + " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in steps) + " END"
+    return with_clean_tables(
+        f"""
+, tagged AS (SELECT {case} AS reason FROM dedup),
+counts AS (SELECT (SELECT count(*) FROM raw) AS r0, (SELECT count(*) FROM dedup) AS r1,
+                  count(*) FILTER (WHERE reason = 'cancellations') AS c2,
+                  count(*) FILTER (WHERE reason = 'missing_customer') AS c3,
+                  count(*) FILTER (WHERE reason = 'quantity') AS c4,
+                  count(*) FILTER (WHERE reason = 'price') AS c5,
+                  count(*) FILTER (WHERE reason = 'non_product') AS c6 FROM tagged),
+steps AS (
+  SELECT 'raw' AS step, r0 AS after, r0 AS before FROM counts
+  UNION ALL SELECT 'duplicates', r1, r0 FROM counts
+  UNION ALL SELECT 'cancellations', r1 - c2, r1 FROM counts
+  UNION ALL SELECT 'missing_customer', r1 - c2 - c3, r1 - c2 FROM counts
+  UNION ALL SELECT 'quantity', r1 - c2 - c3 - c4, r1 - c2 - c3 FROM counts
+  UNION ALL SELECT 'price', r1 - c2 - c3 - c4 - c5, r1 - c2 - c3 - c4 FROM counts
+  UNION ALL SELECT 'non_product', r1 - c2 - c3 - c4 - c5 - c6, r1 - c2 - c3 - c4 - c5 FROM counts
+  UNION ALL SELECT 'total', r1 - c2 - c3 - c4 - c5 - c6, r0 FROM counts
+)
+SELECT step, CAST(after AS BIGINT) AS rows_after, CAST(before - after AS BIGINT) AS removed,
+       coalesce({half_up('before - after', 'before', 2, 100)}, 0.0) AS removed_pct
+FROM steps"""
+    )
+
+
+# Reference SQL (DuckDB) of the cleaning ledger.
+CLEANING_LOG_SQL = _ledger_sql()

@@ -159,3 +159,25 @@ COHORT_AVG_CURVE_FULL_SQL = _cohort_sql(
        min(retention_rate) AS min_retention_pct, max(retention_rate) AS max_retention_pct
 FROM cells GROUP BY month_number"""
 )
+COHORT_QUALITY_RANKING_SQL = _cohort_sql(
+    """, q AS (
+  SELECT cohort_month, max(cohort_size) AS cohort_size,
+         max(retention_rate) FILTER (WHERE month_number = 1) AS retention_month_1_pct,
+         max(retention_rate) FILTER (WHERE month_number = 3) AS retention_month_3_pct,
+         max(retention_rate) FILTER (WHERE month_number = 6) AS retention_month_6_pct,
+         max(retention_rate) FILTER (WHERE month_number = 12) AS retention_month_12_pct
+  FROM cells GROUP BY cohort_month)
+SELECT *, CAST(rank() OVER (ORDER BY coalesce(retention_month_3_pct, 0) DESC) AS INTEGER) AS rank_by_month_3,
+       CAST(rank() OVER (ORDER BY coalesce(retention_month_6_pct, 0) DESC) AS INTEGER) AS rank_by_month_6
+FROM q"""
+)
+COHORT_HEATMAP_MATRIX_SQL = _cohort_sql(
+    ", h AS (SELECT cohort_month, "
+    + ", ".join(f"max(retention_rate) FILTER (WHERE month_number = {k}) AS m{k}" for k in range(13))
+    + ", count(*) FILTER (WHERE month_number BETWEEN 0 AND 12) AS cells FROM cells GROUP BY cohort_month)\n"
+    + "SELECT cohort_month, " + ", ".join(f"m{k}" for k in range(13)) + " FROM h WHERE cells >= 3"
+)
+DASH_COHORT_SIZE_BY_YEAR_SQL = _cohort_sql(
+    """SELECT CAST(substr(cohort_month, 1, 4) AS INTEGER) AS acquisition_year, CAST(count(*) AS BIGINT) AS cohorts,
+       CAST(sum(cohort_size) AS BIGINT) AS customers FROM cells WHERE month_number = 0 GROUP BY 1"""
+)

@@ -95,8 +95,17 @@ def ltv_histogram(customers: DataFrame, bins: int = 60, cap_fraction: float = 0.
     rows = attach_row(customers.select(v.alias("v")), cap).filter(F.col("v") <= F.col("cap"))
     rng = rows.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
-    raw_bin = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.floor((F.col("v") - F.col("lo")) / width) + 1)
-    binned = attach_row(rows, rng).withColumn("bin", F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).cast("int"))
+    guess = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.floor((F.col("v") - F.col("lo")) / width) + 1)
+    guess = F.least(F.greatest(guess, F.lit(1)), F.lit(bins))
+    start = F.col("lo") + (F.col("_b") - 1) * width
+    end = F.col("lo") + F.col("_b") * width
+    # Settle values that floating-point division put next to their bin edge.
+    fixed = (
+        F.when((F.col("_b") > 1) & (F.col("v") < start), F.col("_b") - 1)
+        .when((F.col("_b") < bins) & (F.col("v") >= end) & (F.col("hi") > F.col("lo")), F.col("_b") + 1)
+        .otherwise(F.col("_b"))
+    )
+    binned = attach_row(rows, rng).withColumn("_b", guess).withColumn("bin", fixed.cast("int"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("customers"))
     spark = customers.sparkSession
     dim = attach_row(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), rng)
@@ -107,3 +116,75 @@ def ltv_histogram(customers: DataFrame, bins: int = 60, cap_fraction: float = 0.
         (F.col("lo") + F.col("bin") * width).alias("bin_end"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
     )
+
+
+def _dash_sql():
+    from tillroll.functions.sqltext import half_up
+    from tillroll.operators.lifecycle import NEW_VS_RETURNING_SQL
+    from tillroll.operators.rfm import segments_sql
+    from tillroll.operators.timeseries import monthly_sql
+    from tillroll.functions.sqltext import with_clean_tables
+
+    out = {}
+    out["dash_revenue_by_year"] = monthly_sql(
+        f"""SELECT CAST(substr(period, 1, 4) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS months,
+       CAST(sum(total_orders) AS BIGINT) AS orders, CAST(sum(rev) AS DOUBLE) AS revenue,
+       {half_up('sum(rev)', 'sum(total_orders)', 2)} AS avg_order_value
+FROM (SELECT m.*, t.rev FROM monthly m JOIN mt t USING (period)) GROUP BY 1"""
+    )
+    out["dash_growth_label_mix"] = monthly_sql(
+        f"""SELECT growth_label, CAST(count(*) AS BIGINT) AS months,
+       {half_up('count(*)', 'sum(count(*)) OVER ()', 1, 100)} AS share_pct FROM monthly GROUP BY growth_label"""
+    )
+    out["dash_year_slice"] = monthly_sql("SELECT * FROM monthly WHERE CAST(substr(period, 1, 4) AS INTEGER) IN (2011)")
+    nvr = NEW_VS_RETURNING_SQL.replace("SELECT period, customer_type, CAST(customers", ", nvr AS (SELECT period, customer_type, CAST(customers", 1)
+    out["dash_new_returning_by_year"] = nvr + f"""),
+y AS (SELECT CAST(substr(period, 1, 4) AS INTEGER) AS year, customer_type, sum(customers) AS c, sum(orders) AS o,
+             sum(rev) AS r FROM g GROUP BY 1, 2)
+SELECT year, customer_type, CAST(c AS BIGINT) AS customers, CAST(o AS BIGINT) AS orders, CAST(r AS DOUBLE) AS revenue,
+       {half_up('r', 'sum(r) OVER (PARTITION BY year)', 2, 100)} AS revenue_share_pct
+FROM y"""
+    out["dash_new_returning_total"] = nvr + f""")
+SELECT customer_type, CAST(sum(rev) AS DOUBLE) AS revenue,
+       {half_up('sum(rev)', 'sum(sum(rev)) OVER ()', 2, 100)} AS revenue_share_pct
+FROM g GROUP BY 1"""
+    out["dash_one_time_share"] = with_clean_tables(
+        f"""SELECT CAST(count(*) FILTER (WHERE total_orders = 1) AS BIGINT) AS one_time_rows,
+       CAST(count(*) AS BIGINT) AS all_rows,
+       {half_up('count(*) FILTER (WHERE total_orders = 1)', 'count(*)', 2, 100)} AS one_time_share_pct FROM cust"""
+    )
+    out["dash_segment_cards"] = segments_sql(
+        """SELECT CAST(coalesce(sum(ltv) FILTER (WHERE segment = 'Champions'), 0) AS DOUBLE) AS champions_revenue,
+       CAST(coalesce(sum(ltv) FILTER (WHERE segment = 'At Risk'), 0) AS DOUBLE) AS at_risk_revenue FROM seg"""
+    )
+    out["dash_segment_table"] = segments_sql(
+        f""", st AS (SELECT segment, count(*) AS c, sum(ltv) AS rev, sum(total_orders) AS o,
+                   sum(days_since_last_purchase) AS d FROM seg GROUP BY segment
+            UNION ALL SELECT 'Total', count(*), sum(ltv), sum(total_orders), sum(days_since_last_purchase) FROM seg)
+SELECT segment, CAST(c AS BIGINT) AS customers, CAST(rev AS DOUBLE) AS revenue, {half_up('rev', 'c', 2)} AS avg_ltv,
+       {half_up('o', 'c', 2)} AS avg_orders, {half_up('d', 'c', 2)} AS avg_days FROM st"""
+    )
+    out["ltv_histogram"] = with_clean_tables(
+        """, cap AS (SELECT quantile_cont(CAST(lifetime_revenue AS DOUBLE), 0.95) AS cap FROM cust),
+kept AS (SELECT CAST(lifetime_revenue AS DOUBLE) AS v FROM cust, cap WHERE CAST(lifetime_revenue AS DOUBLE) <= cap.cap),
+rng AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 60 AS w FROM kept),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * w AS bin_start, lo + b * w AS bin_end, hi, lo
+         FROM rng, range(1, 61) t(b))
+SELECT bin, bin_start, bin_end,
+       CAST((SELECT count(*) FROM kept WHERE (hi = lo AND bin = 1)
+              OR (hi > lo AND v >= bin_start AND (v < bin_end OR (bin = 60 AND v = hi)))) AS BIGINT) AS customers
+FROM bins"""
+    )
+    return out
+
+
+_D = _dash_sql()
+DASH_REVENUE_BY_YEAR_SQL = _D["dash_revenue_by_year"]
+DASH_GROWTH_LABEL_MIX_SQL = _D["dash_growth_label_mix"]
+DASH_YEAR_SLICE_SQL = _D["dash_year_slice"]
+DASH_NEW_RETURNING_BY_YEAR_SQL = _D["dash_new_returning_by_year"]
+DASH_NEW_RETURNING_TOTAL_SQL = _D["dash_new_returning_total"]
+DASH_ONE_TIME_SHARE_SQL = _D["dash_one_time_share"]
+DASH_SEGMENT_CARDS_SQL = _D["dash_segment_cards"]
+DASH_SEGMENT_TABLE_SQL = _D["dash_segment_table"]
+LTV_HISTOGRAM_SQL = _D["ltv_histogram"]

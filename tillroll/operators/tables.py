@@ -64,7 +64,7 @@ def build_orders(tx: DataFrame) -> DataFrame:
 
 
 def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) -> DataFrame:
-    """One row per (customer_id, country).
+    """One row per (customer_id, country), plus ``last_purchase_at`` (latest line time).
 
     Order-level measures come from the orders table (one row per order, far
     fewer than lines); only the distinct product count needs the lines, taken
@@ -92,7 +92,15 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
             "recency_days": F.expr(f"timestampdiff(DAY, _last_at, TIMESTAMP_NTZ'{ref}')").cast("bigint"),
         }
     )
-    return out.select(*CUSTOMER_COLUMNS)
+    return out.select(*CUSTOMER_COLUMNS, F.col("_last_at").alias("last_purchase_at"))
+
+
+def recency_to(customers: DataFrame, ref_time: dt.datetime) -> DataFrame:
+    """Customers with recency_days measured to another point in time."""
+    ref = ref_time.strftime("%Y-%m-%d %H:%M:%S")
+    return customers.withColumn(
+        "recency_days", F.expr(f"timestampdiff(DAY, last_purchase_at, TIMESTAMP_NTZ'{ref}')").cast("bigint")
+    )
 
 
 def transactions_output(tx: DataFrame) -> DataFrame:
@@ -105,3 +113,32 @@ def orders_output(orders: DataFrame) -> DataFrame:
 
 def customers_output(cust: DataFrame) -> DataFrame:
     return cust.withColumn("lifetime_revenue", money("lifetime_revenue")).select(*CUSTOMER_COLUMNS)
+
+
+def _sql():
+    from tillroll.functions.sqltext import with_clean_tables
+
+    tx = with_clean_tables(
+        "SELECT invoice, stock_code, description, quantity, price, CAST(revenue AS DOUBLE) AS revenue, invoice_date, "
+        "invoice_date_only, invoice_year, invoice_month, invoice_yearmonth, day_of_week, customer_id, country FROM tx"
+    )
+    orders = with_clean_tables(
+        "SELECT invoice, customer_id, country, invoice_date, invoice_date_only, invoice_year, invoice_month, "
+        "invoice_yearmonth, day_of_week, line_item_count, distinct_products, total_quantity, "
+        "CAST(order_revenue AS DOUBLE) AS order_revenue FROM ord"
+    )
+    customers = with_clean_tables(
+        "SELECT customer_id, country, first_purchase_date, last_purchase_date, total_orders, active_months, "
+        "total_products, total_quantity, CAST(lifetime_revenue AS DOUBLE) AS lifetime_revenue, avg_order_value, "
+        "recency_days FROM cust"
+    )
+    cross = tx.replace(
+        "dedup AS (SELECT DISTINCT * FROM raw)",
+        "dedup AS (SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, "
+        "min(source_sheet) AS source_sheet FROM raw GROUP BY ALL)",
+    )
+    return tx, orders, customers, cross
+
+
+# Reference SQL (DuckDB) of the three clean tables and the cross-sheet variant.
+BUILD_TRANSACTIONS_SQL, BUILD_ORDERS_SQL, BUILD_CUSTOMERS_SQL, CLEAN_DEDUP_CROSS_SOURCE_SQL = _sql()

@@ -8,9 +8,13 @@ cleaning plan runs once however many reports are asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import Config
-from tillroll.operators import audit, cleaning, cohort, dashboard, geo, kpi, lifecycle, product, rfm, timeseries
+import datetime as dt
+
+from tillroll.operators import audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, timeseries
+from tillroll.streaming import feed as feed_stream
 from tillroll.operators import tables as T
 from tillroll.plans.warehouse import warehouse
 from tillroll.sources.raw import RetailSource, load_raw_sheets as _load_raw
@@ -322,3 +326,40 @@ def dash_segment_table(spark, base_dir):
 
 def ltv_histogram(spark, base_dir):
     return dashboard.ltv_histogram(_wh(spark, base_dir).customers)
+
+
+# --- invoice feed ------------------------------------------------------------------
+
+# Point in time recency is measured to once the feed is merged.
+FEED_REF_TIME = dt.datetime(2012, 4, 1, 0, 0, 0)
+
+
+def _feed_tx(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return feed_stream.accepted_lines(feed_stream.ledger_of(spark, w.feed_out))
+
+
+def feed_load_audit(spark, base_dir):
+    return feed.feed_load_audit(_wh(spark, base_dir).feed)
+
+
+def feed_late_lines(spark, base_dir):
+    return feed.feed_late_lines(_wh(spark, base_dir).feed)
+
+
+def ingest_invoice_feed(spark, base_dir):
+    return _feed_tx(spark, base_dir).withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def streaming_monthly_revenue(spark, base_dir):
+    return feed_stream.monthly_of(spark, _wh(spark, base_dir).feed_out)
+
+
+def feed_new_customers(spark, base_dir):
+    return feed.feed_new_customers(_feed_tx(spark, base_dir), _wh(spark, base_dir).transactions)
+
+
+def merge_feed_customers(spark, base_dir, ref_time: dt.datetime = FEED_REF_TIME):
+    w = _wh(spark, base_dir)
+    merged = feed.merge_feed_customers(w.customers, w.transactions, _feed_tx(spark, base_dir), ref_time)
+    return T.customers_output(merged)

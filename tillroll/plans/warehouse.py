@@ -66,6 +66,21 @@ class Warehouse:
         with self._lock:
             return self._persist("customers", T.build_customers(self.transactions, self.orders, self.cfg.ref_time))
 
+    @cached_property
+    def feed(self) -> DataFrame:
+        return self.source.feed(self.spark)
+
+    @cached_property
+    def feed_out(self) -> str:
+        """Folder of the feed ledger and monthly report, ingested once by stream."""
+        from tillroll.streaming.feed import run_feed_to_end
+
+        with self._lock:
+            out = self.path_of("feed")
+            return run_feed_to_end(
+                self.spark, self.source.path("invoice_feed"), self.charge_codes, out, self.path_of("feed_checkpoint")
+            )
+
     def customers_at(self, ref_time) -> DataFrame:
         """Customers with recency measured to another point in time."""
         if ref_time == self.cfg.ref_time:
