@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from tillroll.config import Config
 import datetime as dt
 
-from tillroll.operators import audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, timeseries
+from tillroll.operators import (
+    approx, audit, basket, churn, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, seasonal,
+    survival, taxonomy, timeseries,
+)
 from tillroll.streaming import feed as feed_stream
 from tillroll.operators import tables as T
 from tillroll.plans.warehouse import warehouse
+from tillroll.session import scratch_path
 from tillroll.sources.raw import RetailSource, load_raw_sheets as _load_raw
 
 DEFAULT = Config()
@@ -363,3 +367,72 @@ def merge_feed_customers(spark, base_dir, ref_time: dt.datetime = FEED_REF_TIME)
     w = _wh(spark, base_dir)
     merged = feed.merge_feed_customers(w.customers, w.transactions, _feed_tx(spark, base_dir), ref_time)
     return T.customers_output(merged)
+
+
+# --- batch jobs (defined in plans.jobs) -----------------------------------------------
+
+def refresh_reports(spark, base_dir):
+    from tillroll.plans import jobs
+
+    return jobs.refresh_reports(spark, base_dir)
+
+
+def export_manifest(spark, base_dir):
+    from tillroll.plans import jobs
+
+    return jobs.export_manifest(spark, base_dir)
+
+
+def export_tables_csv(spark, base_dir):
+    from tillroll.plans import jobs
+
+    return jobs.export_tables_csv(spark, base_dir)
+
+
+# --- approximate aggregates -----------------------------------------------------------
+
+def approx_customers_monthly(spark, base_dir):
+    return approx.approx_customers_monthly(_wh(spark, base_dir).transactions)
+
+
+def approx_ltv_percentiles(spark, base_dir):
+    return approx.approx_ltv_percentiles(_wh(spark, base_dir).customers)
+
+
+def approx_product_reach(spark, base_dir):
+    return approx.approx_product_reach(_wh(spark, base_dir).transactions)
+
+
+# --- baskets, survival, models -----------------------------------------------------------
+
+def frequent_itemsets(spark, base_dir, min_support: float = 0.02):
+    return basket.frequent_itemsets(_wh(spark, base_dir).transactions, min_support)
+
+
+def market_basket_pairs(spark, base_dir, min_support: float = 0.01):
+    return basket.market_basket_pairs(_wh(spark, base_dir).transactions, min_support)
+
+
+def cohort_survival_curve(spark, base_dir):
+    return survival.cohort_survival_curve(_wh(spark, base_dir).orders)
+
+
+# Churn: features before the cutoff, label from the following horizon.
+CHURN_CUTOFF = dt.datetime(2011, 9, 1, 0, 0, 0)
+CHURN_HORIZON_DAYS = 90
+
+
+def churn_classifier(spark, base_dir):
+    """Trains, saves the model and its held-out AUC, returns scores for all customers."""
+    w = _wh(spark, base_dir)
+    features = churn.churn_features(w.orders, CHURN_CUTOFF, CHURN_HORIZON_DAYS)
+    model, _auc = churn.train_churn_model(features, w.path_of("churn_model"))
+    return churn.churn_scores(model, features)
+
+
+def revenue_seasonal_decomposition(spark, base_dir, horizon: int = 6):
+    return seasonal.revenue_seasonal_decomposition(_wh(spark, base_dir).orders, horizon)
+
+
+def product_keyword_taxonomy(spark, base_dir):
+    return taxonomy.product_keyword_taxonomy(_wh(spark, base_dir).transactions)
