@@ -1,9 +1,12 @@
 """Approximate distinct counts and percentiles for very large line tables.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) aggregate partially on every task and merge small
-sketches, so they avoid the Expand and the per-value shuffles that exact
-distinct counts need.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): it
+keeps an exact list of hashed values while a group is small and switches to
+HLL registers only when it grows, so small groups (the long tail of products)
+are counted without register collisions and big groups stay within a fraction
+of a percent. Percentiles use Greenwald-Khanna (``percentile_approx``). Both
+aggregate partially on every task and merge small sketches, so they avoid the
+Expand and the per-value shuffles that exact distinct counts need.
 """
 
 from __future__ import annotations
@@ -13,16 +16,21 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2**14 registers, about 0.8% standard error.
+HLL_LG_K = 14
 # Rank accuracy of the percentile sketch: error about 1 / accuracy of N.
 PERCENTILE_ACCURACY = 10000
 
 
-def approx_customers_monthly(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_customers_monthly(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return tx.groupBy(F.col("invoice_yearmonth").alias("period")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-        F.approx_count_distinct("invoice", rsd).cast("double").alias("approx_orders"),
+        approx_distinct("customer_id", lg_k).alias("approx_customers"),
+        approx_distinct("invoice", lg_k).alias("approx_orders"),
         F.sum("revenue").cast(MONEY).cast("double").alias("total_revenue"),
     )
 
@@ -34,9 +42,9 @@ def approx_ltv_percentiles(customers: DataFrame, accuracy: int = PERCENTILE_ACCU
     return r.select("customers", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90", "p95"])])
 
 
-def approx_product_reach(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_product_reach(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return tx.groupBy("stock_code").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
+        approx_distinct("customer_id", lg_k).alias("approx_customers"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("revenue").cast(MONEY).cast("double").alias("total_revenue"),
     )
