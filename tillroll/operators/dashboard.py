@@ -64,6 +64,29 @@ def dash_segment_cards(seg: DataFrame) -> DataFrame:
     )
 
 
+# Segment labels the high value card counts: the two best recency-frequency tiers.
+HIGH_VALUE_SEGMENTS = ("Champions", "Loyal Customers")
+
+
+def high_value_customers_card(seg: DataFrame, segments=HIGH_VALUE_SEGMENTS) -> DataFrame:
+    """Customer rows in the high value segments, their revenue and shares of all rows."""
+    v = F.round("ltv", 2)
+    hv = F.col("segment").isin(list(segments))
+    r = seg.agg(
+        F.count_if(hv).alias("high_value_customers"),
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum(F.when(hv, v)), F.lit(0)).alias("_hv_rev"),
+        F.coalesce(F.sum(v), F.lit(0)).alias("_rev"),
+    )
+    return r.select(
+        "high_value_customers",
+        "customers",
+        pct("high_value_customers", "customers", 2).alias("high_value_share_pct"),
+        F.col("_hv_rev").cast("double").alias("high_value_revenue"),
+        pct("_hv_rev", "_rev", 2).alias("revenue_share_pct"),
+    )
+
+
 def dash_segment_table(seg: DataFrame) -> DataFrame:
     """Per segment plus a 'Total' row, from one grouping-set aggregate."""
     v = F.round("ltv", 2)
@@ -157,6 +180,14 @@ FROM g GROUP BY 1"""
         """SELECT CAST(coalesce(sum(ltv) FILTER (WHERE segment = 'Champions'), 0) AS DOUBLE) AS champions_revenue,
        CAST(coalesce(sum(ltv) FILTER (WHERE segment = 'At Risk'), 0) AS DOUBLE) AS at_risk_revenue FROM seg"""
     )
+    hv = "segment IN ('Champions', 'Loyal Customers')"
+    out["high_value_customers_card"] = segments_sql(
+        f"""SELECT CAST(count(*) FILTER (WHERE {hv}) AS BIGINT) AS high_value_customers,
+       CAST(count(*) AS BIGINT) AS customers,
+       {half_up(f'count(*) FILTER (WHERE {hv})', 'count(*)', 2, 100)} AS high_value_share_pct,
+       CAST(coalesce(sum(ltv) FILTER (WHERE {hv}), 0) AS DOUBLE) AS high_value_revenue,
+       {half_up(f'coalesce(sum(ltv) FILTER (WHERE {hv}), 0)', 'sum(ltv)', 2, 100)} AS revenue_share_pct FROM seg"""
+    )
     out["dash_segment_table"] = segments_sql(
         f""", st AS (SELECT segment, count(*) AS c, sum(ltv) AS rev, sum(total_orders) AS o,
                    sum(days_since_last_purchase) AS d FROM seg GROUP BY segment
@@ -187,4 +218,5 @@ DASH_NEW_RETURNING_TOTAL_SQL = _D["dash_new_returning_total"]
 DASH_ONE_TIME_SHARE_SQL = _D["dash_one_time_share"]
 DASH_SEGMENT_CARDS_SQL = _D["dash_segment_cards"]
 DASH_SEGMENT_TABLE_SQL = _D["dash_segment_table"]
+HIGH_VALUE_CUSTOMERS_CARD_SQL = _D["high_value_customers_card"]
 LTV_HISTOGRAM_SQL = _D["ltv_histogram"]
