@@ -14,7 +14,7 @@ from tillroll.config import Config
 import datetime as dt
 
 from tillroll.operators import (
-    approx, audit, basket, churn, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, seasonal,
+    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, seasonal,
     survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
@@ -434,6 +434,15 @@ def churn_classifier(spark, base_dir):
     return churn.churn_scores(model, features)
 
 
+def probabilistic_clv(spark, base_dir, horizon_days: int = clv.HORIZON_DAYS):
+    """BG/NBD + Gamma-Gamma value over the next ``horizon_days``, observed up to the last sheet day."""
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(spark)
+    end = (DEFAULT.ref_time - dt.timedelta(days=1)).date()
+    return clv.probabilistic_clv(_wh(spark, base_dir).orders, end, horizon_days)
+
+
 def revenue_seasonal_decomposition(spark, base_dir, horizon: int = 6):
     return seasonal.revenue_seasonal_decomposition(_wh(spark, base_dir).orders, horizon)
 
