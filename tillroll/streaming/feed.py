@@ -56,17 +56,17 @@ class FeedIngest:
         self.ledger_dir = ledger_dir
         self.monthly_dir = monthly_dir
 
-    def _ledger_before(self, epoch: int) -> DataFrame | None:
-        if not _exists(self.spark, self.ledger_dir):
+    def _ledger_before(self, spark: SparkSession, epoch: int) -> DataFrame | None:
+        if not _exists(spark, self.ledger_dir):
             return None
-        return self.spark.read.parquet(self.ledger_dir).filter(F.col("epoch") < epoch)
+        return spark.read.parquet(self.ledger_dir).filter(F.col("epoch") < epoch)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The stream runs in its own session; the overwrite mode goes on each write, not on a session.
+        spark = batch.sparkSession
         lines = batch.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
         lines = add_date_features(lines)
-        seen = self._ledger_before(epoch)
+        seen = self._ledger_before(spark, epoch)
         if seen is not None:
             months = lines.select("invoice_yearmonth").distinct()
             prior = seen.join(F.broadcast(months), "invoice_yearmonth", "left_semi").select(*LINE_COLUMNS, "invoice_yearmonth")
@@ -80,11 +80,17 @@ class FeedIngest:
                 "epoch": F.lit(int(epoch)).cast("bigint"),
             }
         )
-        judged.write.mode("overwrite").partitionBy("invoice_yearmonth", "epoch").parquet(self.ledger_dir)
+        _replace_partitions(judged, ["invoice_yearmonth", "epoch"], self.ledger_dir)
         touched = judged.filter(F.col("reason").isNull()).select("invoice_yearmonth").distinct()
         accepted = accepted_lines(spark.read.parquet(self.ledger_dir))
         in_touched = accepted.join(F.broadcast(touched), "invoice_yearmonth", "left_semi")
-        monthly_report(in_touched).write.mode("overwrite").partitionBy("period").parquet(self.monthly_dir)
+        _replace_partitions(monthly_report(in_touched), ["period"], self.monthly_dir)
+
+
+def _replace_partitions(df: DataFrame, keys: list[str], path: str) -> None:
+    """Write ``df`` partitioned by ``keys``, replacing only the partitions it contains."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
 
 
 def _split_landing(spark: SparkSession, landing: str):
