@@ -40,3 +40,16 @@ def test_every_reference_has_a_query():
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_sql(spark, mid_dir, con, name):
     compare_with_sql(getattr(Q, name)(spark, mid_dir), con, CASES[name])
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql_on_odd_tables(spark, odd_dir, name):
+    """Nulls, repeated rows and repeated keys: the same statements still agree."""
+    compare_with_sql(getattr(Q, name)(spark, odd_dir), duck(odd_dir), CASES[name])

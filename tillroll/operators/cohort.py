@@ -49,6 +49,39 @@ def cohort_retention_full(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue_retention(orders: DataFrame) -> DataFrame:
+    """Revenue kept per (cohort_month, month_number), beside head-count retention.
+
+    Per cohort and month number: active customers, their revenue, that revenue
+    as a share of the cohort's month-0 revenue, the running revenue since
+    acquisition and that running revenue per acquired customer. Orders are
+    first reduced to one row per (customer, month), so a heavy account costs
+    one row per active month.
+    """
+    m = month_index("invoice_year", "invoice_month")
+    cm = orders.groupBy("customer_id", m.alias("m")).agg(F.sum("order_revenue").alias("rev"))
+    c = cm.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    act = cm.join(c, "customer_id").select("cohort", (F.col("m") - F.col("cohort")).alias("n"), "rev")
+    cells = act.groupBy("cohort", "n").agg(F.count(F.lit(1)).alias("active"), F.sum("rev").alias("revenue"))
+    w = Window.partitionBy("cohort")
+    run = Window.partitionBy("cohort").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumns({
+        "size": F.max(F.when(F.col("n") == 0, F.col("active"))).over(w),
+        "rev0": F.max(F.when(F.col("n") == 0, F.col("revenue"))).over(w),
+        "cum": F.sum("revenue").over(run),
+    })
+    return cells.select(
+        month_label("cohort").alias("cohort_month"),
+        F.col("n").cast("int").alias("month_number"),
+        F.col("active").cast("bigint").alias("active_customers"),
+        F.col("size").cast("bigint").alias("cohort_size"),
+        F.col("revenue").cast("double").alias("revenue"),
+        ratio("revenue", "rev0", 2, factor=100).alias("revenue_retention_pct"),
+        F.col("cum").cast("double").alias("cumulative_revenue"),
+        ratio("cum", "size", 2).alias("cumulative_revenue_per_customer"),
+    )
+
+
 def retention_output(cells: DataFrame) -> DataFrame:
     return cells.withColumn("retention_rate", F.col("retention_rate").cast("double"))
 
@@ -181,3 +214,29 @@ DASH_COHORT_SIZE_BY_YEAR_SQL = _cohort_sql(
     """SELECT CAST(substr(cohort_month, 1, 4) AS INTEGER) AS acquisition_year, CAST(count(*) AS BIGINT) AS cohorts,
        CAST(sum(cohort_size) AS BIGINT) AS customers FROM cells WHERE month_number = 0 GROUP BY 1"""
 )
+
+
+def _revenue_retention_sql() -> str:
+    from tillroll.functions.sqltext import half_up, with_clean_tables
+
+    return with_clean_tables(
+        f"""
+, cm AS (SELECT customer_id, invoice_year * 12 + invoice_month - 1 AS m, sum(order_revenue) AS rev
+         FROM ord GROUP BY 1, 2),
+coh AS (SELECT customer_id, min(m) AS cohort FROM cm GROUP BY 1),
+c0 AS (SELECT c.cohort, a.m - c.cohort AS n, count(*) AS active, sum(a.rev) AS revenue
+       FROM cm a JOIN coh c USING (customer_id) GROUP BY 1, 2),
+c1 AS (SELECT *, max(CASE WHEN n = 0 THEN active END) OVER (PARTITION BY cohort) AS size,
+              max(CASE WHEN n = 0 THEN revenue END) OVER (PARTITION BY cohort) AS rev0,
+              sum(revenue) OVER (PARTITION BY cohort ORDER BY n ROWS UNBOUNDED PRECEDING) AS cum
+       FROM c0)
+SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_month, CAST(n AS INTEGER) AS month_number,
+       CAST(active AS BIGINT) AS active_customers, CAST(size AS BIGINT) AS cohort_size,
+       CAST(revenue AS DOUBLE) AS revenue, {half_up("revenue", "rev0", 2, 100)} AS revenue_retention_pct,
+       CAST(cum AS DOUBLE) AS cumulative_revenue, {half_up("cum", "size", 2)} AS cumulative_revenue_per_customer
+FROM c1"""
+    )
+
+
+# Reference SQL (DuckDB): revenue retention per cohort cell.
+COHORT_REVENUE_RETENTION_SQL = _revenue_retention_sql()

@@ -85,6 +85,10 @@ def cohort_avg_curve_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.cohort_avg_curve_full(_cells(spark, base_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort.cohort_revenue_retention(_wh(spark, base_dir).orders)
+
+
 def cohort_quality_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.cohort_quality_ranking(_cells(spark, base_dir))
 
