@@ -25,12 +25,19 @@ def baskets(tx: DataFrame) -> DataFrame:
 
 
 def _mine(tx: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame]:
-    b = baskets(tx)
+    """Frequent sets with their support and the basket count ``_b``.
+
+    The baskets are written once (reliable checkpoint) so counting them and
+    mining read the same files; the mined sets, bounded by the support
+    threshold, are written too, because the model's set table is recomputed
+    from the mining result on every use.
+    """
+    b = baskets(tx).checkpoint()
     n = b.agg(F.count(F.lit(1)).alias("_b"))
     fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - _SLACK), 0.0), minConfidence=0.0)
     sets = fp.fit(b).freqItemsets
     sets = attach_row(sets, n).withColumn("support", F.col("freq") / F.col("_b"))
-    return sets.filter(F.col("support") >= F.lit(float(min_support))), n
+    return sets.filter(F.col("support") >= F.lit(float(min_support))).checkpoint(), n
 
 
 def frequent_itemsets(tx: DataFrame, min_support: float = 0.02) -> DataFrame:
