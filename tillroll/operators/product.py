@@ -1,9 +1,9 @@
 """Product performance and top lists.
 
 Products (stock codes as written) are a bounded dimension: the catalogue does
-not grow with the line volume. Shares of all revenue therefore use a window
-over the per-product aggregate, and top lists use ``orderBy().limit()``
-(Spark's distributed take-ordered).
+not grow with the line volume. Top lists use ``orderBy().limit()`` (Spark's
+distributed take-ordered); shares of all revenue divide by one total that is
+broadcast to the rows of the list.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, exact_price, money, pct, ratio
 from tillroll.functions.sqltext import half_up, with_clean_tables
+from tillroll.operators.scalars import attach_row
 
 
 def product_measures(tx: DataFrame) -> DataFrame:
@@ -36,8 +37,10 @@ def _ranked(df: DataFrame, order, n: int) -> DataFrame:
 
 def product_performance(tx: DataFrame, n: int = 200) -> DataFrame:
     m = product_measures(tx)
-    m = m.withColumn("revenue_share_pct", pct("rev", F.sum("rev").over(Window.partitionBy()), 3))
     top = _ranked(m, [F.col("rev").desc(), F.col("stock_code").asc()], n)
+    # Share of all revenue: one total, attached to the n rows of the top list.
+    total = tx.agg(F.sum("revenue").cast(MONEY).alias("_all"))
+    top = attach_row(top, total).withColumn("revenue_share_pct", pct("rev", "_all", 3))
     return top.select(
         "rank", "stock_code", "description", "orders", "total_quantity", money("rev").alias("total_revenue"),
         "avg_unit_price", "distinct_customers", "revenue_share_pct",
