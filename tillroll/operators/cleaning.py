@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import pct
 from tillroll.functions.text import charge_key, is_cancellation, is_real_customer, strip_ws
+from tillroll.operators.scalars import broadcast_if_small
 from tillroll.sources.raw import LINE_COLUMNS
 
 RAW_COLUMNS = LINE_COLUMNS + ["source_sheet"]
 
+# Largest charge-code list that is broadcast to the line scans.
+MAX_BROADCAST_CODES = 100_000
+
 # Ledger step names, in pipeline order.
 STEP_NAMES = ("raw", "duplicates", "cancellations", "missing_customer", "quantity", "price", "non_product")
 FILTER_STEPS = STEP_NAMES[2:]
@@ -29,14 +33,15 @@ FILTER_STEPS = STEP_NAMES[2:]
 def _with_charge_flag(df: DataFrame, charge_codes: DataFrame, out: str = "_charge_code") -> DataFrame:
     """Attach the matching charge code (or NULL) through a join on the code key.
 
-    The code list is tiny and fixed; Spark broadcasts it from its file size.
+    The code list is a short reference list; it is broadcast after its size is
+    checked, so the line table is never shuffled on product codes.
     """
-    codes = charge_codes.select(F.col("code").alias(out), F.col("code").alias("_ck"))
+    codes = broadcast_if_small(charge_codes.select(F.col("code").alias(out), F.col("code").alias("_ck")), MAX_BROADCAST_CODES)
     return df.withColumn("_ck", charge_key("stock_code")).join(codes, on="_ck", how="left").drop("_ck")
 
 
 def drop_charge_lines(df: DataFrame, charge_codes: DataFrame) -> DataFrame:
-    codes = charge_codes.select(F.col("code").alias("_ck"))
+    codes = broadcast_if_small(charge_codes.select(F.col("code").alias("_ck")), MAX_BROADCAST_CODES)
     return df.withColumn("_ck", charge_key("stock_code")).join(codes, on="_ck", how="left_anti").drop("_ck")
 
 

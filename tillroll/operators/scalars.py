@@ -28,6 +28,16 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(k, F.lit(1)).join(F.broadcast(one_row.withColumn(k, F.lit(1))), k).drop(k)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else as is.
+
+    Costs one count of ``df``; meant for dimension lists whose size is not
+    fixed by construction, so a join against them never ships an unbounded
+    side to every executor.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def fail_unless(cond, message: str):
     """Column that is ``cond`` when true and fails the job otherwise."""
     return F.when(cond, F.lit(True)).otherwise(F.raise_error(F.lit(message))).cast("boolean")
