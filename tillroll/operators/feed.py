@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.scalars import broadcast_if_small
 from tillroll.sources.raw import LINE_COLUMNS
 
 FEED_COLUMNS = LINE_COLUMNS + ["loaded_at", "batch_id"]
@@ -66,6 +67,10 @@ def merge_feed_orders(orders: DataFrame, feed_tx: DataFrame) -> DataFrame:
     return orders.unionByName(build_orders(feed_tx.select(*TX_COLUMNS)))
 
 
+# Largest set of feed customers broadcast to the sheet lines in a merge.
+MAX_BROADCAST_KEYS = 500_000
+
+
 def merge_feed_customers(customers: DataFrame, tx: DataFrame, feed_tx: DataFrame, ref_time) -> DataFrame:
     """Customers over sheet lines plus feed lines, as an upsert.
 
@@ -77,7 +82,10 @@ def merge_feed_customers(customers: DataFrame, tx: DataFrame, feed_tx: DataFrame
     """
     from tillroll.operators.tables import CUSTOMER_COLUMNS, TX_COLUMNS, build_customers, build_orders, recency_to
 
-    keys = feed_tx.select("customer_id", "country").distinct()
+    # The feed is incremental, so its customers are few next to the sheets':
+    # broadcast them (size checked) and the sheet lines are filtered in place,
+    # never shuffled on a customer key.
+    keys = broadcast_if_small(feed_tx.select("customer_id", "country").distinct(), MAX_BROADCAST_KEYS)
     lines = tx.select(*TX_COLUMNS).join(keys, ["customer_id", "country"], "left_semi").unionByName(
         feed_tx.select(*TX_COLUMNS)
     )
