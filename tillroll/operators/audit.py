@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, money, pct
 from tillroll.functions.text import is_cancellation
-from tillroll.operators.cleaning import RAW_COLUMNS, _with_charge_flag
+from tillroll.operators.cleaning import RAW_COLUMNS, _with_charge_flag, grouped_raw
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.scalars import combine_rows, fail_unless
 from tillroll.sources.raw import LINE_COLUMNS
@@ -40,7 +40,11 @@ def null_audit(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_count(raw: DataFrame) -> DataFrame:
-    g9 = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return duplicate_count_of(raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
+
+
+def duplicate_count_of(g9: DataFrame) -> DataFrame:
+    """``duplicate_count`` from distinct raw rows with their ``_copies`` (the line ledger)."""
     g8 = g9.groupBy(*LINE_COLUMNS).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"),
         F.count_distinct("source_sheet").alias("_sheets"),
@@ -111,9 +115,11 @@ def category_distribution(raw: DataFrame, n: int = 10) -> DataFrame:
 
 
 def raw_quality_report(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
-    g = _with_charge_flag(
-        raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")), charge_codes
-    )
+    return raw_quality_report_of(grouped_raw(raw, charge_codes))
+
+
+def raw_quality_report_of(g: DataFrame) -> DataFrame:
+    """``raw_quality_report`` from the line ledger of ``cleaning.grouped_raw``."""
     w = F.col("_copies")
 
     def weighted(cond):
@@ -126,7 +132,7 @@ def raw_quality_report(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
         weighted(is_cancellation("invoice")).alias("cancellations"),
         weighted(F.col("quantity") <= 0).alias("quantity_nonpositive"),
         weighted(F.col("price") <= 0).alias("price_nonpositive"),
-        weighted(F.col("_charge_code").isNotNull()).alias("non_product"),
+        weighted(F.col("_is_charge")).alias("non_product"),
     ).withColumn("duplicate_rows", F.col("_n") - F.col("_distinct"))
     names = ["missing_customer_id", "duplicate_rows", "cancellations", "quantity_nonpositive", "price_nonpositive", "non_product"]
     rows = [{"issue": F.lit(k), "count": F.col(k).cast("bigint"), "share_pct": pct(F.col(k), F.col("_n"), 2)} for k in names]

@@ -73,15 +73,32 @@ def failing_step(charge_col: str = "_charge_code") -> Column:
 
 
 def grouped_raw(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
-    """Distinct raw rows with their copy count ``_copies`` and first failing step ``reason``."""
+    """The line ledger: distinct raw rows with their verdict.
+
+    Columns: the raw columns, ``_copies`` (identical rows), ``_is_charge``
+    (the stock code is a charge code) and ``reason`` (first of steps 2-6 the
+    row fails, NULL for a clean line). One shuffle on the full row serves the
+    cleaning ledger, the rejects, the duplicate and quality audits and the
+    clean lines themselves.
+    """
     g = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     g = _with_charge_flag(g, charge_codes)
-    return g.withColumn("reason", failing_step()).drop("_charge_code")
+    return g.withColumns({"reason": failing_step(), "_is_charge": F.col("_charge_code").isNotNull()}).drop("_charge_code")
+
+
+def clean_lines_of(groups: DataFrame) -> DataFrame:
+    """Steps 1-6 from the line ledger: the same rows and columns as ``clean_lines``."""
+    ok = groups.filter(F.col("reason").isNull())
+    return ok.withColumn("customer_id", strip_ws("customer_id")).select(*RAW_COLUMNS)
 
 
 def cleaning_log(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
     """Rows left and removed after each step, plus a total row; one pass."""
-    g = grouped_raw(raw, charge_codes)
+    return cleaning_log_of(grouped_raw(raw, charge_codes))
+
+
+def cleaning_log_of(g: DataFrame) -> DataFrame:
+    """``cleaning_log`` from the line ledger of ``grouped_raw``."""
     aggs = [F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")]
     aggs += [F.count_if(F.col("reason") == s).alias(s) for s in FILTER_STEPS]
     t = g.agg(*aggs)
@@ -136,7 +153,11 @@ def cleaning_rejects(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
     Of each group of identical rows one copy is judged by steps 2-6 and the
     other copies are rejected as 'duplicates'.
     """
-    g = grouped_raw(raw, charge_codes)
+    return cleaning_rejects_of(grouped_raw(raw, charge_codes))
+
+
+def cleaning_rejects_of(g: DataFrame) -> DataFrame:
+    """``cleaning_rejects`` from the line ledger of ``grouped_raw``."""
     failed = g.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
     dups = replicate(
         g.filter(F.col("_copies") > 1).select(*RAW_COLUMNS, (F.col("_copies") - 1).alias("_extra")), "_extra"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import add_date_features
 from tillroll.functions.numeric import MONEY, line_revenue, money, ratio
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_lines, clean_lines_of
 
 TX_COLUMNS = [
     "invoice", "stock_code", "description", "quantity", "price", "revenue", "invoice_date",
@@ -47,6 +47,11 @@ def build_transactions(raw: DataFrame, charge_codes: DataFrame, cross_source: bo
     return add_line_fields(clean_lines(raw, charge_codes, cross_source))
 
 
+def transactions_of(groups: DataFrame) -> DataFrame:
+    """``build_transactions`` from the line ledger of ``cleaning.grouped_raw``."""
+    return add_line_fields(clean_lines_of(groups))
+
+
 def build_orders(tx: DataFrame) -> DataFrame:
     """One row per (invoice, customer, country, date) group of clean lines.
 

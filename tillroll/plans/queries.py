@@ -59,12 +59,12 @@ def clean_dedup_cross_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_log(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
-    return cleaning.cleaning_log(w.raw, w.charge_codes)
+    return cleaning.cleaning_log_of(w.raw_groups)
 
 
 def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
-    return cleaning.cleaning_rejects(w.raw, w.charge_codes)
+    return cleaning.cleaning_rejects_of(w.raw_groups)
 
 
 # --- cohorts ---------------------------------------------------------------------
@@ -112,7 +112,7 @@ def null_audit(spark, base_dir):
 
 
 def duplicate_count(spark, base_dir):
-    return audit.duplicate_count(_wh(spark, base_dir).raw)
+    return audit.duplicate_count_of(_wh(spark, base_dir).raw_groups)
 
 
 def cancellation_audit(spark, base_dir):
@@ -137,8 +137,7 @@ def category_distribution(spark, base_dir):
 
 
 def raw_quality_report(spark, base_dir):
-    w = _wh(spark, base_dir)
-    return audit.raw_quality_report(w.raw, w.charge_codes)
+    return audit.raw_quality_report_of(_wh(spark, base_dir).raw_groups)
 
 
 # --- clean-table checks ------------------------------------------------------------

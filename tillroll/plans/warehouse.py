@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import Config
 from tillroll.operators import tables as T
+from tillroll.operators.cleaning import grouped_raw
 from tillroll.session import scratch_path
 from tillroll.sources.raw import RetailSource, load_raw_sheets
 
@@ -51,10 +52,18 @@ class Warehouse:
     def charge_codes(self) -> DataFrame:
         return self.source.charge_codes(self.spark)
 
+    @cached_property
+    def raw_groups(self) -> DataFrame:
+        """The line ledger: distinct raw rows, their copy count and verdict."""
+        with self._lock:
+            return self._persist("raw_groups", grouped_raw(self.raw, self.charge_codes))
+
     @cached_property
     def transactions(self) -> DataFrame:
         with self._lock:
-            return self._persist("transactions", T.build_transactions(self.raw, self.charge_codes))
+            if self.materialize:
+                return self._persist("transactions", T.transactions_of(self.raw_groups))
+            return T.build_transactions(self.raw, self.charge_codes)
 
     @cached_property
     def orders(self) -> DataFrame:
