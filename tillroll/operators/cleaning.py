@@ -92,6 +92,18 @@ def clean_lines_of(groups: DataFrame) -> DataFrame:
     return ok.withColumn("customer_id", strip_ws("customer_id")).select(*RAW_COLUMNS)
 
 
+def clean_lines_cross_source_of(groups: DataFrame) -> DataFrame:
+    """``clean_lines(cross_source=True)`` from the line ledger.
+
+    A row's verdict does not depend on its sheet, so the accepted distinct
+    rows are collapsed over the sheet afterwards (keeping the smallest tag);
+    the shuffle moves distinct clean rows, not raw rows.
+    """
+    ok = groups.filter(F.col("reason").isNull())
+    one = ok.groupBy(*LINE_COLUMNS).agg(F.min("source_sheet").alias("source_sheet"))
+    return one.withColumn("customer_id", strip_ws("customer_id")).select(*RAW_COLUMNS)
+
+
 def cleaning_log(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
     """Rows left and removed after each step, plus a total row; one pass."""
     return cleaning_log_of(grouped_raw(raw, charge_codes))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import add_date_features
 from tillroll.functions.numeric import MONEY, line_revenue, money, ratio
-from tillroll.operators.cleaning import clean_lines, clean_lines_of
+from tillroll.operators.cleaning import clean_lines, clean_lines_cross_source_of, clean_lines_of
 
 TX_COLUMNS = [
     "invoice", "stock_code", "description", "quantity", "price", "revenue", "invoice_date",
@@ -47,8 +47,10 @@ def build_transactions(raw: DataFrame, charge_codes: DataFrame, cross_source: bo
     return add_line_fields(clean_lines(raw, charge_codes, cross_source))
 
 
-def transactions_of(groups: DataFrame) -> DataFrame:
+def transactions_of(groups: DataFrame, cross_source: bool = False) -> DataFrame:
     """``build_transactions`` from the line ledger of ``cleaning.grouped_raw``."""
+    if cross_source:
+        return add_line_fields(clean_lines_cross_source_of(groups))
     return add_line_fields(clean_lines_of(groups))
 
 

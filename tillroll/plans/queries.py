@@ -54,7 +54,7 @@ def build_customers(spark: SparkSession, base_dir: str, cfg: Config = DEFAULT) -
 
 def clean_dedup_cross_source(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
-    return T.transactions_output(T.build_transactions(w.raw, w.charge_codes, cross_source=True))
+    return T.transactions_output(T.transactions_of(w.raw_groups, cross_source=True))
 
 
 def cleaning_log(spark: SparkSession, base_dir: str) -> DataFrame:
