@@ -202,3 +202,18 @@ def test_critical_null_check_fails_on_nulls(spark):
                                 "invoice_date timestamp_ntz, customer_id string, country string")
     with pytest.raises(Exception):
         critical_null_check(bad).collect()
+
+
+@pytest.mark.parametrize("cross_source", [False, True])
+def test_ledger_gives_the_filter_chain_lines(spark, cross_source):
+    """Clean lines read off the line ledger equal the plain filter chain, copies included."""
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    w = Warehouse(spark, RetailSource(odd), Config(), materialize=False)
+    groups = cleaning.grouped_raw(w.raw, w.charge_codes)
+    a = cleaning.clean_lines(w.raw, w.charge_codes, cross_source)
+    b = cleaning.clean_lines_cross_source_of(groups) if cross_source else cleaning.clean_lines_of(groups)
+    assert a.columns == b.columns
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
