@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, line_dedup, mixing, passage_dedup
+from tillroll.llm import decontaminate, line_dedup, mixing, passage_dedup, quality, secrets, sharding, surrogates
 from tillroll.llm import near_duplicates as near
 
 
@@ -51,3 +51,44 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     return mixing.mix_sources(_documents(spark, base_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of each document, and whether it passes the base rules and the outlier test of its source."""
+    return quality.quality_verdicts(_documents(spark, base_dir))
+
+
+def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and slot of each document, with the size and checksum that a reader verifies."""
+    dealt = sharding.shard_documents(_documents(spark, base_dir), shards=16)
+    return dealt.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("int").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def personal_data(spark: SparkSession, base_dir: str, key: str = "surrogates") -> DataFrame:
+    """Texts with personal data replaced by surrogates; set a secret key for data that leaves the house."""
+    return surrogates.replace_personal_data(_documents(spark, base_dir), key)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: counts by rule, and all spans as text."""
+    docs = _documents(spark, base_dir)
+    detector = secrets.train_detector(secrets.rule_labelled_findings(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in secrets.KINDS[:3]
+    ]
+    ruled = F.filter("spans", lambda s: s["kind"] != "model")
+    found = secrets.find_secrets(docs, detector)
+    return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))
