@@ -85,10 +85,10 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in secrets.KINDS[:3]
-    ]
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in secrets.KINDS[:3]]
     ruled = F.filter("spans", lambda s: s["kind"] != "model")
     found = secrets.find_secrets(docs, detector)
     return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))
