@@ -6,6 +6,10 @@ Here rows are range-partitioned on the sort key (Spark samples the bounds),
 numbered inside each partition, and shifted by the row count of all earlier
 partitions. The offset table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.
+
+The partitioned rows are written once, with their partition number, and both the
+counts and the numbering read that table. Computed twice, the two could sample
+different bounds, and offsets would then belong to other rows.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import new_run_path
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -30,6 +36,9 @@ def with_position(df: DataFrame, order: list[Column], weight: str | None = None,
     n = _partitions(df, partitions)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
     ranged = df.repartitionByRange(n, *order).withColumns({"_pid": F.spark_partition_id(), "_w": w})
+    path = new_run_path(df.sparkSession, "ranking")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     sizes = ranged.groupBy("_pid").agg(F.sum("_w").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
