@@ -1,8 +1,8 @@
 """A small convolutional network over characters, in numpy, for yes/no decisions.
 
 One layer of filters over five characters, their greatest and mean activation,
-and a logistic output. Scores are calibrated on held-out rows, and the threshold
-is the highest one that still finds the wanted share of their positives.
+and a logistic output. Scores are calibrated on held-out rows. The threshold is one
+half, or lower where that is needed to find the wanted share of their positives.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def _calibrate(model: CharCnn, codes: np.ndarray, labels: np.ndarray, recall: fl
     model.scale = (float(a), float(b))
     scores = model.scores(codes)
     found = np.sort(scores[labels])
-    model.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 1.0
+    model.threshold = min(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
     chosen = scores >= model.threshold
     model.recall = float(chosen[labels].mean()) if labels.any() else 0.0
     model.precision = float(labels[chosen].mean()) if chosen.any() else 0.0

@@ -136,7 +136,7 @@ def find_secrets(docs: DataFrame, detector: CharCnn | None) -> DataFrame:
             open_runs = np.flatnonzero(~found.known)
             if model and len(open_runs):
                 codes, row = found.codes(open_runs)
-                for k in np.unique(row[model.scores(codes) >= max(0.5, model.threshold)]):
+                for k in np.unique(row[model.scores(codes) >= model.threshold]):
                     found.rules[found.text[k]].append((int(found.char_start[k]), 3, int(found.char_end[k])))
             spans = [[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(x)] for x in found.rules]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
