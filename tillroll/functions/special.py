@@ -44,5 +44,5 @@ def hyp2f1(a, b, c, z, tol: float = 1e-14, max_terms: int = 100_000) -> np.ndarr
         term = term * (a + k) * (b + k) / ((c + k) * (k + 1.0)) * z
         total = total + term
         if not np.any(np.abs(term) > tol * np.abs(total)):
-            break
-    return total
+            return total
+    raise ArithmeticError(f"the series has not converged after {max_terms} terms; z is too close to 1")

@@ -200,7 +200,7 @@ def revenue_reconciliation(tx: DataFrame, orders: DataFrame, customers: DataFram
     parts = [("transactions", tx, "revenue"), ("orders", orders, "order_revenue"), ("customers", customers, "lifetime_revenue")]
     out = None
     for name, df, col in parts:
-        one = df.agg(F.sum(col).cast(MONEY).alias("_t")).select(F.lit(name).alias("table_name"), "_t")
+        one = df.agg(F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias("_t")).select(F.lit(name).alias("table_name"), "_t")
         out = one if out is None else out.unionByName(one)
     everything = Window.partitionBy()
     spread = F.max("_t").over(everything) - F.min("_t").over(everything)

@@ -69,7 +69,10 @@ HIGH_VALUE_SEGMENTS = ("Champions", "Loyal Customers")
 
 
 def high_value_customers_card(seg: DataFrame, segments=HIGH_VALUE_SEGMENTS) -> DataFrame:
-    """Customer rows in the high value segments, their revenue and shares of all rows."""
+    """Customer rows in the high value segments, their revenue and shares of all rows.
+
+    `seg` should score recent buyers highest, or the segments hold customers long gone.
+    """
     v = F.round("ltv", 2)
     hv = F.col("segment").isin(list(segments))
     r = seg.agg(
@@ -186,7 +189,8 @@ FROM g GROUP BY 1"""
        CAST(count(*) AS BIGINT) AS customers,
        {half_up(f'count(*) FILTER (WHERE {hv})', 'count(*)', 2, 100)} AS high_value_share_pct,
        CAST(coalesce(sum(ltv) FILTER (WHERE {hv}), 0) AS DOUBLE) AS high_value_revenue,
-       {half_up(f'coalesce(sum(ltv) FILTER (WHERE {hv}), 0)', 'sum(ltv)', 2, 100)} AS revenue_share_pct FROM seg"""
+       {half_up(f'coalesce(sum(ltv) FILTER (WHERE {hv}), 0)', 'sum(ltv)', 2, 100)} AS revenue_share_pct FROM seg""",
+        intended=True,
     )
     out["dash_segment_table"] = segments_sql(
         f""", st AS (SELECT segment, count(*) AS c, sum(ltv) AS rev, sum(total_orders) AS o,

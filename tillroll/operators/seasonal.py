@@ -41,11 +41,9 @@ def revenue_seasonal_decomposition(orders: DataFrame, horizon: int = 6) -> DataF
         F.covar_pop("m", "trend").alias("_c"), F.var_pop("m").alias("_v"),
         F.avg("m").alias("_mx"), F.avg("trend").alias("_my"), F.max("m").alias("_last"),
     )
-    fit = fit.select(
-        (F.col("_c") / F.col("_v")).alias("slope"),
-        (F.col("_my") - F.col("_c") / F.col("_v") * F.col("_mx")).alias("intercept"),
-        F.col("_last"),
-    )
+    # A single month with a trend gives a flat one; none gives no forecast.
+    slope = F.coalesce(F.try_divide("_c", "_v"), F.lit(0.0))
+    fit = fit.select(slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"), F.col("_last"))
     hist = s.select(
         "m", "revenue", "trend", "seasonal",
         (F.col("revenue") - F.col("trend") - F.col("seasonal")).alias("remainder"),

@@ -40,10 +40,17 @@ def category_of(description: str = "description", rules=CATEGORY_RULES):
 
 
 def product_keyword_taxonomy(tx: DataFrame, rules=CATEGORY_RULES) -> DataFrame:
-    """Per category: products, lines, units, revenue and share of revenue."""
-    g = tx.groupBy(category_of(rules=rules).alias("category")).agg(
-        F.count_distinct("stock_code").alias("products"),
-        F.count(F.lit(1)).alias("lines"),
+    """Per category: products, lines, units, revenue and share of revenue.
+
+    A product has one category, by the description that most of its lines carry.
+    """
+    sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "revenue")]
+    spelled = tx.groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("lines"), *sums[1:])
+    usual = F.max_by("description", F.struct(F.col("description").isNotNull(), "lines", "description"))
+    products = spelled.groupBy("stock_code").agg(usual.alias("description"), *sums)
+    g = products.groupBy(category_of(rules=rules).alias("category")).agg(
+        F.count("stock_code").alias("products"),
+        F.sum("lines").alias("lines"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("revenue").cast(MONEY).alias("rev"),
     )

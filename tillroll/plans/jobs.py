@@ -79,6 +79,8 @@ def export_tables_csv_to(spark: SparkSession, base_dir: str, out_dir: str) -> Da
         "dateFormat": "yyyy-MM-dd",
         "quote": '"',
         "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
     parts = []
     for name, fn in _TABLE_QUERIES.items():

@@ -328,7 +328,7 @@ def dash_segment_cards(spark, base_dir):
 
 
 def high_value_customers_card(spark, base_dir):
-    return dashboard.high_value_customers_card(_segments(spark, base_dir))
+    return dashboard.high_value_customers_card(_segments(spark, base_dir, intended=True))
 
 
 def dash_segment_table(spark, base_dir):

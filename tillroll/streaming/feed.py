@@ -69,9 +69,11 @@ class FeedIngest:
         seen = self._ledger_before(spark, epoch)
         if seen is not None:
             months = lines.select("invoice_yearmonth").distinct()
-            prior = seen.join(F.broadcast(months), "invoice_yearmonth", "left_semi").select(*LINE_COLUMNS, "invoice_yearmonth")
+            prior = seen.join(F.broadcast(months), "invoice_yearmonth", "left_semi")
+            prior = prior.select(*LINE_COLUMNS, "invoice_yearmonth", "first_loaded_at")
             cond = _null_safe_keys(lines, prior, LINE_COLUMNS) & (lines["invoice_yearmonth"] == prior["invoice_yearmonth"])
-            lines = lines.join(prior, cond, "left_anti")
+            # A copy that landed earlier than the known one is kept, for its time.
+            lines = lines.join(prior, cond & (prior["first_loaded_at"] <= lines["first_loaded_at"]), "left_anti")
         judged = _with_charge_flag(lines, self.charge_codes).withColumn("reason", failing_step()).drop("_charge_code")
         judged = judged.withColumns(
             {
@@ -113,6 +115,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def accepted_lines(ledger: DataFrame) -> DataFrame:
     """Clean feed lines from the ledger, in the transactions layout (revenue DECIMAL)."""
     ok = ledger.filter(F.col("reason").isNull())
+    same = [c for c in ok.columns if c not in ("first_loaded_at", "epoch")]
+    ok = ok.groupBy(*same).agg(F.min("first_loaded_at").alias("first_loaded_at"))
     return ok.withColumn("customer_id", F.col("customer_id_clean")).select(*FEED_TX_COLUMNS)
 
 
