@@ -88,20 +88,20 @@ def test_expected_purchases_equals_direct_series():
 def test_odd_histories(spark):
     # Invented customers: one purchase only, two orders on one day, a zero-value repeat day.
     orders = spark.createDataFrame(
-        [(1, dt.date(2011, 1, 3), 10.0), (2, dt.date(2011, 2, 1), 5.0), (2, dt.date(2011, 2, 1), 7.0),
-         (2, dt.date(2011, 6, 1), 20.0), (3, dt.date(2010, 5, 1), 8.0), (3, dt.date(2010, 9, 1), 0.0),
-         (3, dt.date(2011, 11, 1), 30.0)],
-        "customer_id long, invoice_date_only date, order_revenue double",
+        [("007", dt.date(2011, 1, 3), 10.0), ("2", dt.date(2011, 2, 1), 5.0), ("2", dt.date(2011, 2, 1), 7.0),
+         ("2", dt.date(2011, 6, 1), 20.0), ("3", dt.date(2010, 5, 1), 8.0), ("3", dt.date(2010, 9, 1), 0.0),
+         ("3", dt.date(2011, 11, 1), 30.0)],
+        "customer_id string, invoice_date_only date, order_revenue double",
     )
     stats = {r.customer_id: r for r in clv.customer_stats(orders, END).collect()}
-    assert (stats[1].x, stats[1].t_x_days, stats[1].m) == (0, 0, 0.0)
-    assert (stats[2].x, stats[2].t_x_days, stats[2].m) == (1, 120, 20.0)
-    assert stats[3].x == 2 and stats[3].m == pytest.approx(15.0)
+    assert (stats["007"].x, stats["007"].t_x_days, stats["007"].m) == (0, 0, 0.0)
+    assert (stats["2"].x, stats["2"].t_x_days, stats["2"].m) == (1, 120, 20.0)
+    assert stats["3"].x == 2 and stats["3"].m == pytest.approx(15.0)
     bg = clv.BgNbd(r=0.5, alpha=4.0, a=0.8, b=2.0, log_likelihood=0.0)
     gg = clv.GammaGamma(p=3.0, q=4.0, gamma=20.0, log_likelihood=0.0)
     scored = {r.customer_id: r for r in clv.score(clv.customer_stats(orders, END), bg, gg).collect()}
-    assert scored[1].p_alive == 1.0
-    assert scored[1].expected_avg_value == pytest.approx(3.0 * 20.0 / 3.0)
+    assert scored["007"].p_alive == 1.0
+    assert scored["007"].expected_avg_value == pytest.approx(3.0 * 20.0 / 3.0)
     assert all(0 < r.p_alive <= 1 and r.clv > 0 for r in scored.values())
 
 
@@ -113,3 +113,5 @@ def test_probabilistic_clv_covers_every_customer(spark, small_dir):
     bad = out.filter(~((F.col("p_alive") > 0) & (F.col("p_alive") <= 1) & (F.col("clv") >= 0)
                        & F.col("expected_purchases").isNotNull()))
     assert bad.count() == 0
+    fitted = {r.model: r for r in spark.read.json(Q._wh(spark, small_dir).path_of("clv_parameters")).collect()}
+    assert set(fitted) == {"purchases", "value"} and all(r.converged for r in fitted.values())

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
-# Unit prices: up to six decimals read from the shortest text of the double.
-PRICE = DecimalType(18, 6)
+# Unit prices: up to ten decimals read from the shortest text of the double.
+PRICE = DecimalType(22, 10)
+QUANTITY = DecimalType(15, 0)
 RATE = DecimalType(7, 2)
 
 
@@ -28,7 +29,7 @@ def exact_price(c) -> Column:
 
 def line_revenue(quantity, price) -> Column:
     """quantity x price, exact, rounded half away from zero to cents."""
-    return F.round(_col(quantity).cast(DecimalType(20, 0)) * exact_price(price), 2).cast(MONEY)
+    return F.round(_col(quantity).cast(QUANTITY) * exact_price(price), 2).cast(MONEY)
 
 
 def ratio_dec(num, den, digits: int, factor: int = 1, num_scale: int = 3) -> Column:
@@ -57,8 +58,3 @@ def pct(num, den, digits: int) -> Column:
 def money(c) -> Column:
     """A decimal money value as DOUBLE for output."""
     return _col(c).cast("double")
-
-
-def round_half_up(c, digits: int) -> Column:
-    """Round a decimal column half away from zero, as DOUBLE."""
-    return F.round(_col(c), digits).cast("double")

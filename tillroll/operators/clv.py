@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,7 @@ class BgNbd:
     a: float
     b: float
     log_likelihood: float
+    converged: bool = True
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ class GammaGamma:
     q: float
     gamma: float
     log_likelihood: float
+    converged: bool = True
 
 
 def customer_stats(orders: DataFrame, observation_end: dt.date, unit_days: float = TIME_UNIT_DAYS) -> DataFrame:
@@ -160,6 +162,9 @@ def maximise(rows: DataFrame, row_ll, columns: tuple[str, ...], theta0, max_step
     the likelihood. The search stops once a step gains less than ``tol``
     relative to the log-likelihood, e.g. when a parameter drifts towards a
     boundary where the likelihood is flat.
+
+    Returns the parameters, their log-likelihood and whether the search ended
+    that way, rather than after ``max_steps`` or without finding a better point.
     """
     theta = np.asarray(theta0, dtype=float)
 
@@ -171,6 +176,7 @@ def maximise(rows: DataFrame, row_ll, columns: tuple[str, ...], theta0, max_step
         raise ValueError("log-likelihood is not finite at the starting point")
     g, H = _derivatives(theta, f)
     lam = 1e-3 * max(1.0, float(np.max(np.abs(np.diag(H)))))
+    converged = False
     for _ in range(max_steps):
         A = -H + lam * np.eye(len(theta))
         try:
@@ -187,12 +193,13 @@ def maximise(rows: DataFrame, row_ll, columns: tuple[str, ...], theta0, max_step
             g, H = _derivatives(theta, f)
             lam = max(lam / 10, 1e-12)
             if gain <= tol * (1.0 + abs(f[0])) or float(np.max(np.abs(step))) < 1e-6:
+                converged = True
                 break
         else:
             lam *= 10
             if lam > 1e12:
                 break
-    return np.exp(theta), f[0]
+    return np.exp(theta), f[0], converged
 
 
 def fit_bgnbd(stats: DataFrame, unit_days: float = TIME_UNIT_DAYS) -> BgNbd:
@@ -210,16 +217,16 @@ def fit_bgnbd(stats: DataFrame, unit_days: float = TIME_UNIT_DAYS) -> BgNbd:
         (F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mx"), (F.sum(F.col("n") * F.col("T")) / F.sum("n")).alias("mT")
     ).first()
     alpha0 = max(float(mean_T or 1.0), 1e-3) / max(float(mean_x or 0.0), 0.1)
-    params, ll = maximise(rows, _bgnbd_ll, ("x", "t_x", "T"), np.log([1.0, alpha0, 1.0, 1.0]))
-    return BgNbd(*[float(v) for v in params], log_likelihood=ll)
+    params, ll, converged = maximise(rows, _bgnbd_ll, ("x", "t_x", "T"), np.log([1.0, alpha0, 1.0, 1.0]))
+    return BgNbd(*[float(v) for v in params], log_likelihood=ll, converged=converged)
 
 
 def fit_gamma_gamma(stats: DataFrame) -> GammaGamma:
     """Fit Gamma-Gamma on customers with repeat purchases of positive value."""
     rows = stats.filter((F.col("x") > 0) & (F.col("m") > 0)).select("x", "m", F.lit(1).alias("n")).checkpoint()
     mean_m = rows.agg(F.avg("m")).first()[0] or 1.0
-    params, ll = maximise(rows, _gg_ll, ("x", "m"), np.log([1.0, 2.0, float(mean_m)]))
-    return GammaGamma(*[float(v) for v in params], log_likelihood=ll)
+    params, ll, converged = maximise(rows, _gg_ll, ("x", "m"), np.log([1.0, 2.0, float(mean_m)]))
+    return GammaGamma(*[float(v) for v in params], log_likelihood=ll, converged=converged)
 
 
 def p_alive(m: BgNbd, x, tx, T) -> np.ndarray:
@@ -250,7 +257,7 @@ def expected_value(gg: GammaGamma, x, mv) -> np.ndarray:
 
 
 SCORE_SCHEMA = (
-    "customer_id long, repeat_purchases long, recency_days int, age_days int, avg_repeat_value double, "
+    "customer_id string, repeat_purchases long, recency_days int, age_days int, avg_repeat_value double, "
     "p_alive double, expected_purchases double, expected_avg_value double, clv double"
 )
 
@@ -269,7 +276,7 @@ def score(stats: DataFrame, bg: BgNbd, gg: GammaGamma, horizon_days: float = HOR
             purchases = expected_purchases(bg, horizon, x, tx, T)
             value = expected_value(gg, x, mv)
             yield pd.DataFrame({
-                "customer_id": pdf["customer_id"].astype("int64"),
+                "customer_id": pdf["customer_id"],
                 "repeat_purchases": pdf["x"].astype("int64"),
                 "recency_days": pdf["t_x_days"].astype("int32"),
                 "age_days": pdf["T_days"].astype("int32"),
@@ -280,12 +287,23 @@ def score(stats: DataFrame, bg: BgNbd, gg: GammaGamma, horizon_days: float = HOR
                 "clv": purchases * value,
             })
 
-    return stats.select("customer_id", "x", "t_x_days", "T_days", "m").mapInPandas(per_batch, SCORE_SCHEMA)
+    return stats.select(F.col("customer_id").cast("string"), "x", "t_x_days", "T_days", "m").mapInPandas(per_batch, SCORE_SCHEMA)
 
 
 def probabilistic_clv(orders: DataFrame, observation_end: dt.date, horizon_days: float = HORIZON_DAYS,
-                      unit_days: float = TIME_UNIT_DAYS) -> DataFrame:
+                      unit_days: float = TIME_UNIT_DAYS, save_to: str | None = None) -> DataFrame:
+    """Fit both models and score every customer.
+
+    The fitted parameters, their log-likelihood and whether the fit converged are
+    written as JSON to ``save_to``, one row per model. A parameter near 0, such as
+    ``a`` where nobody seems to drop out, shows there.
+    """
     stats = customer_stats(orders, observation_end, unit_days).checkpoint()
     bg = fit_bgnbd(stats, unit_days)
     gg = fit_gamma_gamma(stats)
+    if save_to:
+        fitted = [(name, {k: float(v) for k, v in asdict(m).items() if k != "converged"}, m.converged)
+                  for name, m in (("purchases", bg), ("value", gg))]
+        schema = "model string, parameters map<string, double>, converged boolean"
+        orders.sparkSession.createDataFrame(fitted, schema).coalesce(1).write.mode("overwrite").json(save_to)
     return score(stats, bg, gg, horizon_days, unit_days)

@@ -8,7 +8,6 @@ machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,5 +58,8 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order; none if nothing does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])

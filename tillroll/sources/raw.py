@@ -2,11 +2,15 @@
 
 Every table is read against a declared schema. A file whose columns or types
 differ is rejected before any job runs, instead of being silently coerced:
-account numbers, invoice numbers and product codes must stay text.
+account numbers, invoice numbers and product codes must stay text. Headers may
+be spelled as exports spell them (`Customer ID`, `StockCode`).
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +43,9 @@ SHEET_NAMES = ("sheet_2009_2010", "sheet_2010_2011")
 FEED_NAME = "invoice_feed"
 CHARGE_CODES_NAME = "charge_codes"
 
+FOOTERS_AT_ONCE = 16
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
 
 class SchemaMismatch(ValueError):
     """A source file does not carry the declared columns and types."""
@@ -56,14 +63,66 @@ def check_schema(df: DataFrame, expected: T.StructType, where: str) -> DataFrame
     return df.select(*[f.name for f in expected.fields])
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet dataset and verify its footer schema (metadata only)."""
-    return check_schema(spark.read.parquet(path), schema, path)
+def standard_name(header: str) -> str:
+    """A header in snake case: `Customer ID` and `CustomerID` become `customer_id`."""
+    return re.sub(r"[^0-9A-Za-z]+|(?<=[a-z0-9])(?=[A-Z])", "_", header.strip()).strip("_").lower()
+
+
+def standardize_columns(df: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename columns to snake case; `names` maps headers for which that is not enough."""
+    names = names or {}
+    return df.toDF(*[names.get(c, standard_name(c)) for c in df.columns])
+
+
+def stored_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Path, length and modification time of the data files of datasets; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def source_state(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when files of the datasets are added, removed or replaced."""
+    files = stored_files(spark, *paths)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{state[0]}-{(state[1] or 0) & (2**64 - 1):016x}"
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a Parquet dataset and verify the footer of each of its files.
+
+    Spark takes the schema from one footer, and a column that another file lacks
+    would read as nulls. So the others are read too, some at a time.
+    """
+
+    def read(file: str) -> DataFrame:
+        return check_schema(standardize_columns(spark.read.parquet(file), names), schema, file)
+
+    files = [row.path for row in stored_files(spark, path).select("path").collect()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            list(pool.map(read, files))
+    return read(path)
+
+
+def read_delimited(
+    spark: SparkSession, path: str, schema: T.StructType, names: Mapping[str, str] | None = None, **options: str
+) -> DataFrame:
+    """Read CSV files with a header line, ids as text; another header or a value of another type fails.
+
+    `options` go to Spark's CSV reader, such as `sep` or `timestampNTZFormat`.
+    """
+    options = CSV_OPTIONS | options
+    names = names or {}
+    types = {f.name: f.dataType for f in schema.fields}
+    headers = spark.read.options(**options).csv(path).columns
+    declared = [T.StructField(h, types.get(names.get(h, standard_name(h)), T.StringType())) for h in headers]
+    df = spark.read.schema(T.StructType(declared)).options(**options, enforceSchema="false", mode="FAILFAST").csv(path)
+    return check_schema(standardize_columns(df, names), schema, path)
 
 
 @dataclass(frozen=True)
 class RetailSource:
-    """Location of the raw tables: one Parquet dataset per table name."""
+    """Location of the raw tables: one dataset per table name, Parquet or, with suffix `.csv`, CSV."""
 
     base_dir: str
     suffix: str = ".parquet"
@@ -72,13 +131,17 @@ class RetailSource:
         return f"{self.base_dir.rstrip('/')}/{name}{self.suffix}"
 
     def sheet(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_declared(spark, self.path(name), SHEET_SCHEMA)
+        return self._read(spark, name, SHEET_SCHEMA)
 
     def feed(self, spark: SparkSession) -> DataFrame:
-        return read_declared(spark, self.path(FEED_NAME), FEED_SCHEMA)
+        return self._read(spark, FEED_NAME, FEED_SCHEMA)
 
     def charge_codes(self, spark: SparkSession) -> DataFrame:
-        return read_declared(spark, self.path(CHARGE_CODES_NAME), CHARGE_CODE_SCHEMA)
+        return self._read(spark, CHARGE_CODES_NAME, CHARGE_CODE_SCHEMA)
+
+    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        reader = read_delimited if self.suffix == ".csv" else read_declared
+        return reader(spark, self.path(name), schema)
 
 
 def tag_and_union(parts: dict[str, DataFrame]) -> DataFrame:
