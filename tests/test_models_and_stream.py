@@ -142,11 +142,10 @@ def test_stream_restart_neither_loses_nor_repeats(spark, mid_dir):
 
 
 def test_merge_twice_changes_nothing(spark, mid_dir):
-    from tillroll.operators import feed
-    from tillroll.operators import tables as T
+    from tillroll.operators.feed import merge_feed_orders
 
     w = Q._wh(spark, mid_dir)
-    ftx = Q._feed_tx(spark, mid_dir)
-    once = feed.merge_feed_customers(w.customers, w.transactions, ftx, Q.FEED_REF_TIME)
-    twice = feed.merge_feed_customers(once, w.transactions, ftx, Q.FEED_REF_TIME)
-    assert sorted(T.customers_output(once).collect()) == sorted(T.customers_output(twice).collect())
+    once, customers = w.with_feed(Q.FEED_REF_TIME)
+    twice = merge_feed_orders(once, w.feed_transactions)
+    assert once.count() == twice.count() > w.orders.count() and once.exceptAll(twice).count() == 0
+    assert customers.count() > w.customers.count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.scalars import broadcast_if_small
+from tillroll.operators.tables import TX_COLUMNS, build_orders
 from tillroll.sources.raw import LINE_COLUMNS
 
 FEED_COLUMNS = LINE_COLUMNS + ["loaded_at", "batch_id"]
@@ -57,42 +57,15 @@ def feed_late_lines(feed: DataFrame, max_delay_hours: float = 24.0) -> DataFrame
 
 
 def merge_feed_orders(orders: DataFrame, feed_tx: DataFrame) -> DataFrame:
-    """Orders of the sheets plus the orders of the feed's clean lines.
+    """Orders with those of the feed's clean lines added, or replaced where the invoice is known.
 
-    Feed invoices never reuse a sheet invoice number, so the feed's orders are
-    appended.
+    Feed invoices never reuse a sheet's invoice number, so merging the same feed
+    again gives the same table, and late lines of an invoice update its order.
+    Customers over sheets and feed follow from the merged orders, without going
+    back to lines.
     """
-    from tillroll.operators.tables import TX_COLUMNS, build_orders
-
-    return orders.unionByName(build_orders(feed_tx.select(*TX_COLUMNS)))
-
-
-# Largest set of feed customers broadcast to the sheet lines in a merge.
-MAX_BROADCAST_KEYS = 500_000
-
-
-def merge_feed_customers(customers: DataFrame, tx: DataFrame, feed_tx: DataFrame, ref_time) -> DataFrame:
-    """Customers over sheet lines plus feed lines, as an upsert.
-
-    Rows of (customer, country) pairs without feed lines keep their measures
-    and only get recency measured to ``ref_time``. Pairs with feed lines are
-    rebuilt from their sheet lines plus their feed lines; distinct counts
-    (months, products) cannot simply be added. The function only reads its
-    inputs, so merging the same feed again gives the same table.
-    """
-    from tillroll.operators.tables import CUSTOMER_COLUMNS, TX_COLUMNS, build_customers, build_orders, recency_to
-
-    # The feed is incremental, so its customers are few next to the sheets':
-    # broadcast them (size checked) and the sheet lines are filtered in place,
-    # never shuffled on a customer key.
-    keys = broadcast_if_small(feed_tx.select("customer_id", "country").distinct(), MAX_BROADCAST_KEYS)
-    lines = tx.select(*TX_COLUMNS).join(keys, ["customer_id", "country"], "left_semi").unionByName(
-        feed_tx.select(*TX_COLUMNS)
-    )
-    rebuilt = build_customers(lines, build_orders(lines), ref_time)
-    kept = recency_to(customers.join(keys, ["customer_id", "country"], "left_anti"), ref_time)
-    cols = CUSTOMER_COLUMNS + ["last_purchase_at"]
-    return kept.select(*cols).unionByName(rebuilt.select(*cols))
+    new = build_orders(feed_tx.select(*TX_COLUMNS))
+    return orders.join(new.select("invoice").distinct(), "invoice", "left_anti").unionByName(new)
 
 
 def feed_new_customers(feed_tx: DataFrame, tx: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Product performance and top lists.
 
 Products (stock codes as written) are a bounded dimension: the catalogue does
-not grow with the line volume. Top lists use ``orderBy().limit()`` (Spark's
-distributed take-ordered); shares of all revenue divide by one total that is
-broadcast to the rows of the list.
+not grow with the line volume. A top list is chosen first, by the one measure
+that orders it (Spark's distributed take-ordered); the other measures, distinct
+counts among them, are taken over the lines of the listed products only.
+Shares of all revenue divide by one total, broadcast to the rows of the list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, exact_price, money, pct, ratio
@@ -27,7 +28,14 @@ def product_measures(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_lines"),
         F.count_distinct("customer_id").alias("distinct_customers"),
     )
-    return g.withColumn("avg_unit_price", ratio("_price_sum", "_lines", 2, num_scale=6)).drop("_price_sum", "_lines")
+    return g.withColumn("avg_unit_price", ratio("_price_sum", "_lines", 2, num_scale=10)).drop("_price_sum", "_lines")
+
+
+def _top_lines(tx: DataFrame, measure: Column, n: int) -> DataFrame:
+    """Lines of the n products with the greatest measure, ties by code; the list of n is broadcast."""
+    top = tx.groupBy("stock_code").agg(measure.alias("_by")).orderBy(F.col("_by").desc(), "stock_code").limit(n)
+    listed = F.broadcast(top.select(F.col("stock_code").alias("_code")))
+    return tx.join(listed, F.col("stock_code").eqNullSafe(F.col("_code")), "left_semi")
 
 
 def _ranked(df: DataFrame, order, n: int) -> DataFrame:
@@ -36,7 +44,7 @@ def _ranked(df: DataFrame, order, n: int) -> DataFrame:
 
 
 def product_performance(tx: DataFrame, n: int = 200) -> DataFrame:
-    m = product_measures(tx)
+    m = product_measures(_top_lines(tx, F.sum("revenue"), n))
     top = _ranked(m, [F.col("rev").desc(), F.col("stock_code").asc()], n)
     # Share of all revenue: one total, attached to the n rows of the top list.
     total = tx.agg(F.sum("revenue").cast(MONEY).alias("_all"))
@@ -48,7 +56,7 @@ def product_performance(tx: DataFrame, n: int = 200) -> DataFrame:
 
 
 def top_products_reach(tx: DataFrame, n: int = 20) -> DataFrame:
-    m = product_measures(tx)
+    m = product_measures(_top_lines(tx, F.count_distinct("customer_id"), n))
     top = _ranked(m, [F.col("distinct_customers").desc(), F.col("stock_code").asc()], n)
     return top.select(
         "rank", "stock_code", "description", "distinct_customers", "orders", "total_quantity",

@@ -23,11 +23,6 @@ def _tie():
     """Tie-breaker appended to every customer ordering."""
     return [F.col("customer_id").asc(), F.col("country").asc()]
 
-SEGMENT_ORDER = (
-    "Champions", "Loyal Customers", "Potential Loyalists", "New Customers", "Promising",
-    "Needs Attention", "About to Sleep", "At Risk", "Cannot Lose Them", "Hibernating", "Lost",
-)
-
 
 def rfm_scores(customers: DataFrame, recency_descending: bool = False) -> DataFrame:
     r_order = F.col("recency_days").desc() if recency_descending else F.col("recency_days").asc()

@@ -70,13 +70,18 @@ def build_orders(tx: DataFrame) -> DataFrame:
     ).select(*ORDER_COLUMNS, "last_line_at")
 
 
+def customer_products(tx: DataFrame) -> DataFrame:
+    """Distinct (customer_id, country, stock_code) of clean lines."""
+    return tx.select("customer_id", "country", "stock_code").distinct()
+
+
 def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) -> DataFrame:
     """One row per (customer_id, country), plus ``last_purchase_at`` (latest line time).
 
     Order-level measures come from the orders table (one row per order, far
-    fewer than lines); only the distinct product count needs the lines, taken
-    as a separate distinct projection so no multi-distinct Expand runs over
-    the line table.
+    fewer than lines); only the distinct product count needs ``tx``, the lines
+    or their ``customer_products``, taken as a separate distinct projection so
+    no multi-distinct Expand runs over the line table.
     """
     ref = ref_time.strftime("%Y-%m-%d %H:%M:%S")
     per_order = orders.groupBy("customer_id", "country").agg(
@@ -89,7 +94,7 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
         F.sum("order_revenue").cast(MONEY).alias("lifetime_revenue"),
     )
     products = (
-        tx.select("customer_id", "country", "stock_code").distinct()
+        customer_products(tx)
         .groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("total_products"))
     )
     out = per_order.join(products, ["customer_id", "country"], "inner")
@@ -102,14 +107,6 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
     return out.select(*CUSTOMER_COLUMNS, F.col("_last_at").alias("last_purchase_at"))
 
 
-def recency_to(customers: DataFrame, ref_time: dt.datetime) -> DataFrame:
-    """Customers with recency_days measured to another point in time."""
-    ref = ref_time.strftime("%Y-%m-%d %H:%M:%S")
-    return customers.withColumn(
-        "recency_days", F.expr(f"timestampdiff(DAY, last_purchase_at, TIMESTAMP_NTZ'{ref}')").cast("bigint")
-    )
-
-
 def transactions_output(tx: DataFrame) -> DataFrame:
     return tx.withColumn("revenue", money("revenue")).select(*TX_COLUMNS)
 

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio
+from tillroll.operators.scalars import attach_row
 from tillroll.plans import queries as Q
-from tillroll.session import scratch_path
+from tillroll.session import find_paths, scratch_path
+from tillroll.sources.raw import stored_files
 
 TABLES = ("transactions", "orders", "customers")
 # The nine published report datasets, in publication order.
@@ -60,11 +62,9 @@ def export_manifest_of(spark: SparkSession, out_dir: str) -> DataFrame:
     for name in (*TABLES, *REPORTS):
         df = spark.read.parquet(f"{out_dir}/{name}")
         rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
-        size = files.agg(F.sum("file_size").alias("bytes"))
+        size = stored_files(spark, f"{out_dir}/{name}").agg(F.sum("length").alias("bytes"))
         parts.append(
-            rows.withColumn("_k", F.lit(1)).join(size.withColumn("_k", F.lit(1)), "_k")
-            .select(F.lit(name).alias("dataset"), "rows", ratio("bytes", F.lit(1024), 1).alias("size_kb"))
+            attach_row(rows, size).select(F.lit(name).alias("dataset"), "rows", ratio("bytes", F.lit(1024), 1).alias("size_kb"))
         )
     return _stack(parts)
 
@@ -106,8 +106,10 @@ def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sizes of what the last refresh wrote; without one, refreshes first."""
     out = output_dir_for(spark, "refresh_reports", base_dir)
-    refresh_reports_to(spark, base_dir, out)
+    if not find_paths(spark, f"{out}/_manifest/_SUCCESS"):
+        refresh_reports_to(spark, base_dir, out)
     return export_manifest_of(spark, out)
 
 

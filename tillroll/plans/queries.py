@@ -31,7 +31,7 @@ def _wh(spark: SparkSession, base_dir: str, cfg: Config = DEFAULT):
 
 
 def _cells(spark, base_dir, cfg=DEFAULT) -> DataFrame:
-    return cohort.cohort_retention_full(_wh(spark, base_dir, cfg).orders)
+    return _wh(spark, base_dir, cfg).cohorts
 
 
 # --- sources, cleaning, tables -------------------------------------------------
@@ -58,13 +58,11 @@ def clean_dedup_cross_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = _wh(spark, base_dir)
-    return cleaning.cleaning_log_of(w.raw_groups)
+    return _wh(spark, base_dir).cleaning_log
 
 
 def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = _wh(spark, base_dir)
-    return cleaning.cleaning_rejects_of(w.raw_groups)
+    return _wh(spark, base_dir).rejects
 
 
 # --- cohorts ---------------------------------------------------------------------
@@ -346,8 +344,7 @@ FEED_REF_TIME = dt.datetime(2012, 4, 1, 0, 0, 0)
 
 
 def _feed_tx(spark, base_dir):
-    w = _wh(spark, base_dir)
-    return feed_stream.accepted_lines(feed_stream.ledger_of(spark, w.feed_out))
+    return _wh(spark, base_dir).feed_transactions
 
 
 def feed_load_audit(spark, base_dir):
@@ -371,9 +368,8 @@ def feed_new_customers(spark, base_dir):
 
 
 def merge_feed_customers(spark, base_dir, ref_time: dt.datetime = FEED_REF_TIME):
-    w = _wh(spark, base_dir)
-    merged = feed.merge_feed_customers(w.customers, w.transactions, _feed_tx(spark, base_dir), ref_time)
-    return T.customers_output(merged)
+    _, customers = _wh(spark, base_dir).with_feed(ref_time)
+    return T.customers_output(customers)
 
 
 # --- batch jobs (defined in plans.jobs) -----------------------------------------------
@@ -443,7 +439,8 @@ def probabilistic_clv(spark, base_dir, horizon_days: int = clv.HORIZON_DAYS):
 
     checkpoint_root(spark)
     end = (DEFAULT.ref_time - dt.timedelta(days=1)).date()
-    return clv.probabilistic_clv(_wh(spark, base_dir).orders, end, horizon_days)
+    w = _wh(spark, base_dir)
+    return clv.probabilistic_clv(w.orders, end, horizon_days, save_to=w.path_of("clv_parameters"))
 
 
 def revenue_seasonal_decomposition(spark, base_dir, horizon: int = 6):

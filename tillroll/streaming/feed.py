@@ -23,13 +23,14 @@ files. The streaming checkpoint records which files each micro-batch read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import add_date_features
 from tillroll.functions.numeric import MONEY, line_revenue
 from tillroll.functions.text import strip_ws
 from tillroll.operators.cleaning import _with_charge_flag, failing_step
+from tillroll.session import find_paths
 from tillroll.sources.raw import FEED_SCHEMA, LINE_COLUMNS
 
 FEED_TX_COLUMNS = [
@@ -57,21 +58,22 @@ class FeedIngest:
         self.monthly_dir = monthly_dir
 
     def _ledger_before(self, spark: SparkSession, epoch: int) -> DataFrame | None:
-        if not _exists(spark, self.ledger_dir):
+        if not find_paths(spark, self.ledger_dir):
             return None
         return spark.read.parquet(self.ledger_dir).filter(F.col("epoch") < epoch)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         # The stream runs in its own session; the overwrite mode goes on each write, not on a session.
         spark = batch.sparkSession
+        month = F.date_format("invoice_date", "yyyy-MM")
+        # A handful of values; as literals they select the ledger's partitions.
+        in_batch = _is_one_of("invoice_yearmonth", [r[0] for r in batch.select(month).distinct().collect()])
         lines = batch.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
         lines = add_date_features(lines)
         seen = self._ledger_before(spark, epoch)
         if seen is not None:
-            months = lines.select("invoice_yearmonth").distinct()
-            prior = seen.join(F.broadcast(months), "invoice_yearmonth", "left_semi")
-            prior = prior.select(*LINE_COLUMNS, "invoice_yearmonth", "first_loaded_at")
-            cond = _null_safe_keys(lines, prior, LINE_COLUMNS) & (lines["invoice_yearmonth"] == prior["invoice_yearmonth"])
+            prior = seen.where(in_batch).select(*LINE_COLUMNS, "first_loaded_at")
+            cond = _null_safe_keys(lines, prior, LINE_COLUMNS)
             # A copy that landed earlier than the known one is kept, for its time.
             lines = lines.join(prior, cond & (prior["first_loaded_at"] <= lines["first_loaded_at"]), "left_anti")
         judged = _with_charge_flag(lines, self.charge_codes).withColumn("reason", failing_step()).drop("_charge_code")
@@ -83,10 +85,13 @@ class FeedIngest:
             }
         )
         _replace_partitions(judged, ["invoice_yearmonth", "epoch"], self.ledger_dir)
-        touched = judged.filter(F.col("reason").isNull()).select("invoice_yearmonth").distinct()
-        accepted = accepted_lines(spark.read.parquet(self.ledger_dir))
-        in_touched = accepted.join(F.broadcast(touched), "invoice_yearmonth", "left_semi")
-        _replace_partitions(monthly_report(in_touched), ["period"], self.monthly_dir)
+        accepted = accepted_lines(spark.read.parquet(self.ledger_dir).where(in_batch))
+        _replace_partitions(monthly_report(accepted), ["period"], self.monthly_dir)
+
+
+def _is_one_of(column: str, values: list) -> Column:
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
 
 
 def _replace_partitions(df: DataFrame, keys: list[str], path: str) -> None:
@@ -105,13 +110,6 @@ def _split_landing(spark: SparkSession, landing: str):
     return landing, None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def accepted_lines(ledger: DataFrame) -> DataFrame:
     """Clean feed lines from the ledger, in the transactions layout (revenue DECIMAL)."""
     ok = ledger.filter(F.col("reason").isNull())
@@ -120,10 +118,6 @@ def accepted_lines(ledger: DataFrame) -> DataFrame:
     return ok.withColumn("customer_id", F.col("customer_id_clean")).select(*FEED_TX_COLUMNS)
 
 
-def rejected_lines(ledger: DataFrame) -> DataFrame:
-    return ledger.filter(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "first_loaded_at", "reason")
-
-
 def monthly_report(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.col("invoice_yearmonth").alias("period")).agg(
         F.count_distinct("invoice").alias("total_orders"),
