@@ -29,8 +29,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only_kept(docs, near_duplicates(docs))
+    """Keep one document of each group whose word shingles are similar by 80 % or more."""
+    return _only_kept(docs, near_duplicates(docs, percent=80))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

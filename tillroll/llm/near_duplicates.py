@@ -34,7 +34,7 @@ from tillroll.llm.words import Words, find_words, mix, runs, slices
 
 SHINGLE = 5
 BINS = 80
-BAND = 4  # at similarity 0.85 a pair misses all 20 bands once in some 2.5 million
+BAND = 4  # at similarity 0.85 a pair misses all 20 bands once in some 2.5 million, at 0.8 in some 38,000
 BLOCK = 128
 _UNSET = np.uint64(2**64 - 1)
 
