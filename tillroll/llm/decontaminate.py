@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.scratch import ROW, Scratch
 from tillroll.llm.words import Words, find_words, mix, powers, runs, slices
 
 #: Every ASCII character but digits and letters stands between words.
@@ -203,6 +203,11 @@ def find_benchmark_text(
 
 
 def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` that hold no benchmark window, with all their columns."""
-    hit = find_benchmark_text(docs, benchmark).where("hit is not null").select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].cast("long").eqNullSafe(hit["doc_id"]), "left_anti")
+    """The rows of `docs` that hold no benchmark window, with all their columns.
+
+    Each row is judged by its own text; a doc_id may be null or repeated.
+    """
+    rows = Scratch(docs.sparkSession, "benchmark-rows").number_rows(docs)
+    found = find_benchmark_text(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    hit = found.where("hit is not null").select(F.col("doc_id").alias("hit_row"))
+    return rows.join(hit, F.col(ROW) == F.col("hit_row"), "left_anti").drop(ROW)

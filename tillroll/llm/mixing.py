@@ -71,6 +71,7 @@ def mix_sources(
     shards: int = SHARDS,
     block_words: int = BLOCK_WORDS,
     seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Choose words of all documents so that each source comes near its target.
 
@@ -80,7 +81,8 @@ def mix_sources(
     give the same mix; rows that repeat a doc_id are chosen one by one.
 
     Returns one row per input row: doc_id, size, source_size, target, taken (words
-    taken, repeats counted) and pieces, an array of (shard, copy, from_word, n_words).
+    taken, repeats counted) and pieces, an array of (shard, copy, from_word, n_words),
+    then the columns of `docs` named in `keep`.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "mix")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -92,6 +94,7 @@ def mix_sources(
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             key.alias("key"),
             F.pmod(key, F.lit(_BINS)).cast("int").alias("bin"),
+            *keep,
         ),
     )
     bins = scratch.save("bins", sized.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
@@ -106,7 +109,7 @@ def mix_sources(
     places = places.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     places = places.withColumnRenamed("bin", "of_bin").drop("source", "bin_size")
     places = scratch.save("places", places)
-    inside = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("shift", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = placed.join(places, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("of_bin")))
     placed = placed.withColumn("start", F.col("bin_start") + F.col("shift"))
@@ -123,18 +126,19 @@ def mix_sources(
     pieces = F.flatten(F.transform(copies, lambda copy: F.transform(each, lambda shard: piece(copy, shard))))
     placed = placed.withColumn("pieces", F.filter(pieces, lambda x: x["n_words"] > 0))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, x: total + x["n_words"])
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces", *keep)
 
 
-def cut_pieces(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def cut_pieces(docs: DataFrame, mixed: DataFrame, on: str = "doc_id") -> DataFrame:
     """The mix as documents: the columns of `docs`, one row per piece taken.
 
     A piece that is a whole document has its text unchanged; others have the text
-    from their first to their last word. doc_id must name one row.
+    from their first to their last word. The column `on` of both tables must name one
+    row; null is a name too.
     """
-    pieces = mixed.select(F.col("doc_id").alias("of_doc"), F.col("size"), F.explode("pieces").alias("piece"))
+    pieces = mixed.select(F.col(on).alias("of_doc"), F.col("size"), F.explode("pieces").alias("piece"))
     pieces = pieces.select("of_doc", F.col("piece.from_word"), F.col("piece.n_words"), (F.col("piece.n_words") == F.col("size")).alias("whole"))
-    rows = docs.join(pieces, docs["doc_id"] == pieces["of_doc"]).drop("of_doc")
+    rows = docs.join(pieces, docs[on].eqNullSafe(pieces["of_doc"])).drop("of_doc")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,9 +8,13 @@ folder's own expiry rule removes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import new_run_path
 
+#: Column with a number of its own for each row, equal rows included.
+ROW = "__row__"
+
 
 class Scratch:
     def __init__(self, spark: SparkSession, job: str):
@@ -25,6 +29,10 @@ class Scratch:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def number_rows(self, df: DataFrame) -> DataFrame:
+        """`df` with the column ROW, written once, so that a row keeps its number when tasks run again."""
+        return self.save("numbered", df.withColumn(ROW, F.monotonically_increasing_id()))
+
     def drop(self, *names: str) -> None:
         """Delete tables that this run wrote."""
         for name in names:
