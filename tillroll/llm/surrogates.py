@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, phone, card and other long numbers, and people's
 names are replaced. A surrogate is drawn from a keyed hash of what it stands for, so
 one entity has one surrogate in all documents and spellings, and the original can't be
-found without the key. Letters replace letters and digits replace digits; a name
-becomes a name of the same gender and script.
+found without the key. Letters replace letters and digits replace digits; a given name
+becomes one of the same gender and language, a surname one of the same script.
 
 Surrogates are checked against each other and against all originals; whoever loses
 draws again, until every entity of the corpus has its own.
@@ -12,28 +12,89 @@ draws again, until every entity of the corpus has its own.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import Scratch
 
-#: Given names that mark a person, by script and gender.
+#: Given names that mark a person; each is replaced by another one of its group.
 GIVEN_NAMES = {
-    "latin_female": "Anna Emma Julia Laura Maria Marie Sarah Sofia".split(),
-    "latin_male": "David James John Michael Paul Peter Robert Thomas".split(),
-    "cyrillic_female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "cyrillic_male": "Александр Андрей Дмитрий Иван Михаил Николай Сергей Юрий".split(),
+    "female": "Anna Emma Julia Laura Maria Marie Sarah Sofia",
+    "male": "David James John Michael Paul Peter Robert Thomas",
+    "english_female": "Abigail Alexandra Alice Amanda Amy Angela Ashley Barbara Betty Brenda Carol Catherine Charlotte Chloe Christine Cynthia Deborah Diana Donna Dorothy Elizabeth Emily Ellen Evelyn Fiona Hannah Heather Helen Isabella Jacqueline Jane Janet Jennifer Jessica Joan Joyce Judith Karen Kathleen Kelly Kimberly Linda Lisa Lucy Margaret Mary Megan Melissa Michelle Nancy Nicole Olivia Pamela Patricia Rachel Rebecca Ruth Samantha Sandra Sharon Shirley Sophie Stephanie Susan Theresa Victoria Virginia",
+    "english_male": "Aaron Adam Alan Albert Alexander Andrew Anthony Arthur Benjamin Brandon Brian Bruce Carl Charles Christopher Daniel Dennis Donald Douglas Edward Eric Ethan Eugene Frank Gary George Gerald Gregory Graham Harold Harry Howard Hugh Ian Henry Jack Jacob Jason Jeffrey Jeremy Jerry Joe Jonathan Joseph Joshua Justin Keith Kenneth Kevin Larry Lawrence Leonard Liam Logan Louis Mark Matthew Neil Nathan Nicholas Noah Oliver Oscar Patrick Philip Ralph Raymond Richard Roger Ronald Roy Ryan Samuel Scott Simon Stephen Steven Stuart Timothy Tyler Vincent Walter Wayne William",
+    "german_female": "Andrea Angelika Anja Anke Annette Antje Astrid Barbara Beate Bettina Birgit Brigitte Carola Christa Claudia Cornelia Doris Elke Erika Eva Franziska Frieda Gabriele Gisela Greta Heike Helga Ilse Ines Ingrid Johanna Jutta Karin Katharina Katja Katrin Kerstin Kirsten Lena Leonie Lieselotte Manuela Marion Marlene Martina Mathilda Melanie Mia Miriam Monika Nadine Nina Petra Renate Sabine Sigrid Silke Simone Stefanie Susanne Tanja Ulrike Ursula Ute Vanessa Waltraud",
+    "german_male": "Andreas Anton August Axel Benedikt Bernd Bernhard Björn Christian Dieter Dietmar Dirk Eberhard Egon Emil Erich Ernst Erwin Fabian Felix Florian Friedrich Fritz Georg Gerhard Günter Günther Hans Heinrich Heinz Helmut Herbert Hermann Holger Horst Jan Jens Joachim Johannes Jonas Jörg Jürgen Karl Klaus Kurt Lars Leon Lothar Ludwig Lukas Manfred Markus Martin Matthias Maximilian Moritz Niklas Norbert Olaf Otto Rainer Ralf Rolf Rüdiger Sebastian Stefan Sven Tobias Thorsten Torsten Udo Ulrich Uwe Volker Werner Wilhelm Wolfgang",
+    "french_female": "Adèle Agnès Amélie Anaïs Anne Aurélie Béatrice Brigitte Camille Caroline Cécile Céline Chantal Claire Clémence Corinne Delphine Dominique Élise Élodie Émilie Florence Françoise Geneviève Hélène Inès Isabelle Jeanne Juliette Léa Louise Lucie Madeleine Manon Margaux Martine Mathilde Monique Nathalie Odile Pauline Sandrine Simone Solène Sylvie Valérie Véronique Virginie",
+    "french_male": "Alain André Antoine Arnaud Baptiste Benoît Bernard Bruno Cédric Christophe Claude Clément Denis Didier Émile Éric Étienne Fabrice François Frédéric Gérard Gilles Guillaume Henri Hugo Jacques Jean Jérôme Julien Laurent Luc Lucas Marc Marcel Mathieu Maxime Michel Nicolas Olivier Pascal Philippe Pierre Quentin Raphaël Rémi René Romain Sébastien Serge Stéphane Théo Thierry Xavier Yves",
+    "spanish_female": "Alba Alejandra Alicia Ana Ángela Beatriz Blanca Carla Carmen Carolina Catalina Concepción Cristina Daniela Dolores Elena Esperanza Esther Fernanda Gabriela Gloria Guadalupe Inés Irene Isabel Josefa Juana Julieta Lourdes Lucía Luisa Marina Marta María Mercedes Montserrat Natalia Nuria Paula Pilar Raquel Rocío Rosa Sara Silvia Sofía Teresa Valentina Verónica Ximena Yolanda",
+    "spanish_male": "Adrián Agustín Alberto Alejandro Alfonso Álvaro Andrés Ángel Antonio Arturo Carlos César Cristian Diego Eduardo Emilio Enrique Ernesto Esteban Federico Felipe Fernando Francisco Gabriel Gonzalo Guillermo Gustavo Héctor Ignacio Iván Jaime Javier Jesús Joaquín Jorge José Juan Julio Luis Manuel Marcos Mario Mateo Miguel Óscar Pablo Pedro Rafael Ramón Raúl Ricardo Roberto Rodrigo Salvador Santiago Sergio Tomás Vicente Víctor",
+    "russian_female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
+    "russian_male": "Александр Андрей Дмитрий Иван Михаил Николай Сергей Юрий",
+    "more_russian_female": "Алина Алла Анастасия Валентина Валерия Вера Виктория Галина Дарья Евгения Екатерина Елизавета Жанна Зинаида Ксения Лариса Лидия Любовь Людмила Маргарита Марина Надежда Нина Оксана Полина Раиса Софья Тамара Юлия",
+    "more_russian_male": "Алексей Анатолий Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Павел Пётр Роман Руслан Степан Тимофей Фёдор",
 }
 SYLLABLES = {"latin": "ba den fer gar hol kin lor mar nel pon ros sen tal ver wil zan".split()}
 SYLLABLES["cyrillic"] = "бар вел гор дол зим кор лан мир нов пол рос сан тар фед шук яков".split()
-_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """Pattern of the given words that shares their beginnings, so that a mismatch shows early."""
+    rests: dict[str, set[str]] = {}
+    for word in words:
+        rests.setdefault(word[:1], set()).add(word[1:])
+    parts = [first + (_any_of(rest) if rest != {""} else "") for first, rest in sorted(rests.items(), reverse=True)]
+    return parts[0] if len(parts) == 1 else f"(?:{'|'.join(parts)})"
+
 
 EMAIL = r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+#: Without a country code: French, Spanish and Russian groups, then an area code with its 0.
+NATIONAL = "|".join(
+    rf"(?<![\w+.,]){digits}(?![\w]|[.,]\d)"
+    for digits in (
+        r"0[1-9](?:[ .-]?\d{2}){4}",
+        r"[6-9]\d{2}(?:(?:[ .-]\d{3}){2}|(?:[ .-]\d{2}){3})",
+        r"9\d[ .-]\d{3}[ .-]\d{2}[ .-]\d{2}",
+        r"8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{2}[ -]?\d{2}",
+        r"(?:\(0\d{2,4}\)|0\d{2,4})[ /-]{1,3}\d{3,8}(?:[ -]\d{2,5})?",
+        r"0[1-9]\d{8,10}",
+    )
+)
 NUMBER = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\w)"
-PERSON = rf"(?<!\p{{L}})(?:{_NAMES})[ ]\p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
-ENTITY = "|".join((EMAIL, IP, PHONE, NUMBER, PERSON))
+ENTITY = "|".join((EMAIL, IP, PHONE, NUMBER, NATIONAL))
+
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
+_GIVEN = _any_of(name for names in GIVEN_NAMES.values() for name in names.split())
+_SECOND = r"(?:[ ](?:y[ ])?(?:\p{Lu}\p{Ll}+[eé]z|Garc[ií]a|Ruiz|D[ií]az|Torres|Romero|Moreno|Navarro|Ramos|Castro|Ortega|Rubio|Molina|Silva|Flores|Vargas|Reyes|Cruz)(?!\p{L}))?"
+_SURNAME = rf"(?:(?:van|von|der|den|de|del|la|las|los|di|da|dos|du|le|zu)[ ]){{0,3}}{NAME}(?:-{NAME})?{_SECOND}(?!\p{{L}})"
+#: Titles, and phrases with which people give their name.
+LEAD = (
+    r"(?:(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Señorita|Sra?|Srta|Doña|[Гг]осподин|[Гг]оспожа|г-н|г-жа)\.?|M\."
+    r"|[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут)[ ])+"
+)
+_OFFICE = r"(?!(?:President|Chairman|Speaker|Minister|Präsident|Président|Presidente|Bundeskanzler|Doktor|Professor)\p{L}*)"
+PERSON = rf"(?<!\p{{L}})(?:{_GIVEN}(?:[ -](?:{_GIVEN}|\p{{Lu}}\.))*[ ]{_SURNAME}|{LEAD}{_OFFICE}(?:(?:{NAME}|\p{{Lu}}\.)[ -])?{_SURNAME})"
+
+
+def person_names(text: Column) -> Column:
+    """Given names and surnames of all people found in a text, word by word."""
+    people = F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda m: F.regexp_replace(m, f"^{LEAD}", ""))
+    return F.array_distinct(F.flatten(F.transform(people, lambda m: F.regexp_extract_all(m, F.lit(rf"{NAME}(?!\.)"), F.lit(0)))))
+
+
+def other_given_names(key: str) -> dict[str, str]:
+    """Another given name of the same group for each, by a keyed order: no two share one."""
+    others: dict[str, str] = {}
+    for names in GIVEN_NAMES.values():
+        own = [name for name in names.split() if name not in others]
+        own.sort(key=lambda name: hashlib.sha256(f"{key}\n{name}".encode()).digest())
+        others |= dict(zip(own, own[1:] + own[:1]))
+    return others
 
 
 def _kind(entity: Column) -> Column:
@@ -75,15 +136,8 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     name, top = F.regexp_extract(host, r"^(.*)(\.[^.]*)$", 1), F.regexp_extract(host, r"^(.*)(\.[^.]*)$", 2)
     email = F.concat(_same_format(F.substring_index(entity, "@", 1), whole), F.lit("@"), _same_format(name, digest(host)), top)
     ip = F.concat_ws(".", *[(_draw(whole, i, 223) + 1).cast("string") for i in range(4)])
-    person = F.lit(None).cast("string")
-    given = F.substring_index(entity, " ", 1)
-    for group, names in GIVEN_NAMES.items():
-        parts = F.array(*map(F.lit, SYLLABLES[group.split("_")[0]]))
-        family = F.concat(*[F.get(parts, _draw(whole, i, 16)) for i in range(1, 4 + attempt)])
-        choice = F.array(*map(F.lit, names))
-        other = F.pmod(F.array_position(choice, given).cast("int") + _draw(whole, 0, len(names) - 1), F.lit(len(names)))
-        drawn = F.concat(F.get(choice, other), F.lit(" "), F.initcap(family))
-        person = F.when(given.isin(names), drawn).otherwise(person)
+    parts = F.when(entity.rlike(r"^\p{IsCyrillic}"), F.array(*map(F.lit, SYLLABLES["cyrillic"]))).otherwise(F.array(*map(F.lit, SYLLABLES["latin"])))
+    person = F.initcap(F.concat(*[F.get(parts, _draw(whole, i, 16)) for i in range(1, 4 + attempt)]))
     number = F.concat(F.substring(entity, 1, 1), _same_format(F.substring(entity, 2, 99), whole))
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", person).otherwise(number)
 
@@ -121,25 +175,37 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     `docs` needs doc_id and text; other columns are ignored. Texts without entities,
     null and empty ones included, stay as they are. Repeated rows are replaced alike.
+    A person is found by a known given name, a title or a phrase such as "my name is";
+    each of the person's names is then replaced wherever the document has it as a word.
+    Names next to each other count as one replacement.
     `key` is a secret; the same key gives the same surrogates for the same corpus.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    mentions = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("mention"))
+    found = F.concat(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))), person_names(F.col("text")))
+    mentions = texts.select("row", F.explode(found).alias("mention"))
     mentions = mentions.select("row", "mention", _kind(F.col("mention")).alias("kind"), identity(F.col("mention")).alias("entity"))
     mentions = scratch.save("mentions", mentions.distinct())
-    entities = scratch.save("entities", mentions.select("kind", "entity").distinct())
-    new = mentions.join(_assign(scratch, entities, key), ["kind", "entity"])
+    others = F.create_map(*[F.lit(x) for pair in other_given_names(key).items() for x in pair])
+    given = F.when(F.col("kind") == "person", F.element_at(others, F.col("entity")))
+    entities = scratch.save("entities", mentions.where(given.isNull()).select("kind", "entity").distinct())
+    new = mentions.join(_assign(scratch, entities, key), ["kind", "entity"], "left").withColumn("new", F.coalesce(given, "new"))
     pair = F.struct("mention", _written_like(F.col("mention"), F.col("new")).alias("new"))
-    swaps = scratch.save("swaps", new.groupBy(F.col("row").alias("of_row")).agg(F.map_from_entries(F.collect_list(pair)).alias("swaps")))
-    joined = texts.join(swaps, F.col("row") == F.col("of_row"), "left")
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    between = F.split("text", ENTITY, -1)
-    replaced = F.zip_with(between, F.transform(found, lambda m: F.element_at("swaps", m)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    some = F.col("swaps").isNotNull()
+    names = F.array_join(F.collect_set(F.when(F.col("kind") == "person", F.col("mention"))), "|").alias("names")
+    swaps = new.groupBy(F.col("row").alias("of_row")).agg(F.map_from_entries(F.collect_list(pair)).alias("swaps"), names)
+    joined = texts.join(scratch.save("swaps", swaps), F.col("row") == F.col("of_row"), "left")
+    name = F.concat(F.lit("(?:"), "names", F.lit(r")(?!\p{L})"))
+    one = F.concat(F.lit(ENTITY + r"|(?<!\p{L})"), name)
+    several = F.concat(one, F.lit("(?:[ -]"), name, F.lit(")*"))
+
+    def replaced(pattern: Column) -> Column:
+        new = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda m: F.coalesce(F.element_at("swaps", m), m))
+        return F.array_join(F.zip_with(F.split("text", pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    some, named = F.col("swaps").isNotNull(), F.col("names") != ""
     return joined.select(
         "doc_id",
-        F.when(some, F.array_join(replaced, "")).otherwise(F.col("text")).alias("text"),
-        F.when(some, F.size(found)).otherwise(0).cast("long").alias("n_replaced"),
+        F.when(named, replaced(one)).when(some, replaced(F.lit(ENTITY))).otherwise(F.col("text")).alias("text"),
+        F.when(named, F.regexp_count("text", several)).when(some, F.regexp_count("text", F.lit(ENTITY))).otherwise(0).cast("long").alias("n_replaced"),
     )
