@@ -66,6 +66,10 @@ NATIONAL = "|".join(
     )
 )
 NUMBER = r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\w)"
+#: What stands before a phone number's national part: a country code, or the digit dialled inside the country.
+BEFORE_NATIONAL = (
+    r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})\D*0?|0|8(?=(?:\D*\d){10}$))"
+)
 ENTITY = "|".join((EMAIL, IP, PHONE, NUMBER, NATIONAL))
 
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
@@ -103,8 +107,9 @@ def _kind(entity: Column) -> Column:
 
 
 def identity(entity: Column) -> Column:
-    """What all spellings of an entity share: digits of a number, an address in lower case."""
-    number = F.regexp_replace(entity, r"\D", "")
+    """What all spellings of an entity share: a phone's national number, other numbers' digits, an address in lower case."""
+    phone = F.regexp_replace(entity, BEFORE_NATIONAL, "")
+    number = F.regexp_replace(F.when(entity.rlike(f"^(?:{NUMBER})$"), entity).otherwise(phone), r"\D", "")
     return F.when(_kind(entity) == "email", F.lower(entity)).when(_kind(entity) == "number", number).otherwise(entity)
 
 
@@ -159,12 +164,13 @@ def _assign(scratch: Scratch, entities: DataFrame, key: str) -> DataFrame:
 
 
 def _written_like(mention: Column, new: Column) -> Column:
-    """Put the digits of `new` where the mention of a number has its own."""
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+    """Put the digits of `new` where the mention of a number has its last ones; a country code before them stays."""
+    before = F.length(F.regexp_replace(mention, r"\D", "")) - F.length(new)
+    start = F.struct(F.lit("").alias("text"), (1 - before).alias("at"))
 
     def put(state: Column, c: Column) -> Column:
         digit = c.rlike("[0-9]")
-        text = F.concat(state["text"], F.when(digit, F.substring(new, state["at"], F.lit(1))).otherwise(c))
+        text = F.concat(state["text"], F.when(digit & (state["at"] > 0), F.substring(new, state["at"], F.lit(1))).otherwise(c))
         return F.struct(text.alias("text"), (state["at"] + digit.cast("int")).alias("at"))
 
     return F.when(_kind(mention) == "number", F.aggregate(F.split(mention, ""), start, put, lambda s: s["text"])).otherwise(new)
