@@ -31,7 +31,8 @@ CONSISTENCY = 1.487
 #: Squared distance; four normal variables exceed it once in some 10**10 cases.
 CUTOFF = 52.0
 STEPS = 3
-MIN_GROUP = 200
+#: Documents at which a group's own estimate weighs as much as that of the wider group.
+EVEN_WEIGHT = 200
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,14 +92,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _groups(stats: DataFrame) -> DataFrame:
-    """Group number of each language and source; small ones are pooled by language, then all together."""
-    sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own = F.col("n") >= MIN_GROUP
-    of_lang = F.sum(F.when(~own, F.col("n"))).over(Window.partitionBy("lang")) >= MIN_GROUP
+def _groups() -> list[Column]:
+    """Numbers of a document's groups: its language and source, its language, all documents."""
     lang, source = ([F.isnull(c), F.col(c)] for c in ("lang", "source"))
-    group = F.when(own, F.xxhash64(*lang, *source)).when(of_lang, F.xxhash64(*lang)).otherwise(F.lit(0))
-    return sizes.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), group.alias("group"))
+    return [F.xxhash64(*lang, *source), F.xxhash64(*lang), F.lit(0).cast("long")]
 
 
 def _distance(means: list[Column]) -> Column:
@@ -145,7 +142,7 @@ def _with_distance(stats: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def _next_estimate(stats: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Mean and covariance of the nearest documents of each group."""
+    """Size of each group, and mean and covariance of its nearest documents."""
     bins = F.floor(16 * F.log2(F.col("distance") + 0.01)).alias("bin")
     size = range(len(STATS))
     sums = [F.sum(STATS[i]).alias(f"s_{i}") for i in size]
@@ -154,14 +151,31 @@ def _next_estimate(stats: DataFrame, estimate: DataFrame) -> DataFrame:
     group = Window.partitionBy("group")
     before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
     near = near.withColumn("before", before).withColumn("all", F.sum("n").over(group)).where(F.col("before") < NEAREST * F.col("all"))
-    total = near.groupBy("group").agg(*[F.sum(c).alias(c) for c in near.columns if c == "n" or c.startswith("s_")])
+    total = near.groupBy("group").agg(F.max("all").alias("size"), *[F.sum(c).alias(c) for c in near.columns if c == "n" or c.startswith("s_")])
     means = [(F.col(f"s_{i}") / F.col("n")).alias(f"mean_{i}") for i in size]
     covs = [
         (CONSISTENCY * (F.col(f"s_{i}_{j}") / F.col("n") - F.col(f"s_{i}") * F.col(f"s_{j}") / F.col("n") ** 2)).alias(f"cov_{i}_{j}")
         for i in size
         for j in range(i + 1)
     ]
-    return _factors(total.select("group", *means, *covs))
+    return total.select("group", "size", *means, *covs)
+
+
+def _shrunk(groups: DataFrame, moments: DataFrame) -> DataFrame:
+    """Estimate of each language and source, drawn to its language's and that to the one of all, the more the smaller it is."""
+    values = [c for c in moments.columns if c not in ("group", "size")]
+    for level in ("group", "wider", "widest"):
+        own = moments.select(F.col("group").alias("of_group"), *[F.col(c).alias(f"{level}_{c}") for c in ["size", *values]])
+        groups = groups.join(own, F.col(level) == F.col("of_group")).drop("of_group")
+
+    def between(narrow: Column, wide: Column, size: str) -> Column:
+        return (F.col(size) * narrow + EVEN_WEIGHT * wide) / (F.col(size) + EVEN_WEIGHT)
+
+    def shrunk(c: str) -> Column:
+        wide = between(F.col(f"wider_{c}"), F.col(f"widest_{c}"), "wider_size")
+        return between(F.col(f"group_{c}"), wide, "group_size").alias(c)
+
+    return _factors(groups.select("group", *map(shrunk, values)))
 
 
 def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -171,7 +185,8 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     runs of characters other than ASCII white space. A document fails the base rules
     with under 20 words, as null and empty texts do, or with over 30 % of its words in
     repeated runs of eight. The others are judged within their language and source,
-    where null is a value of its own; groups of under 200 documents are pooled.
+    where null is a value of its own; the fewer documents these have, the more the
+    language's estimate counts.
 
     Returns, per input row: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, distance (null if base_failed) and kept.
@@ -187,14 +202,16 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         F.sqrt(F.col("n_repeat_words") / words),
     ]
     passed = rows.where("not base_failed")
-    groups = _groups(passed)
-    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    passed = passed.join(groups, same).select(*base, "group", *[v.alias(x) for v, x in zip(values, STATS)])
-    passed = scratch.save("passed", passed)
-    estimate = scratch.save("estimate-0", _first_estimate(passed))
+    levels = [g.alias(name) for g, name in zip(_groups(), ("group", "wider", "widest"))]
+    passed = scratch.save("passed", passed.select(*base, *levels, *[v.alias(x) for v, x in zip(values, STATS)]))
+    members = passed.select(F.explode(F.array("group", "wider", "widest")).alias("group"), *STATS)
+    estimate = scratch.save("estimate-0", _first_estimate(members))
     for step in range(1, STEPS + 1):
-        estimate = scratch.save(f"estimate-{step}", _next_estimate(passed, estimate))
+        moments = scratch.save(f"moments-{step}", _next_estimate(members, estimate))
+        estimate = _factors(moments)
+    groups = passed.select("group", "wider", "widest").distinct()
+    estimate = scratch.save("estimate", _shrunk(groups, moments))
     judged = _with_distance(passed, estimate).select(*base, "distance")
     judged = judged.union(rows.where("base_failed").select(*base, F.lit(None).cast("double")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
