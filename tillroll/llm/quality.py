@@ -1,7 +1,7 @@
 """Quality rules: base rules, then robust multivariate outliers.
 
-Each document is described by four transformed statistics: mean word length,
-symbols per word, repeated lines and repeated words. For every language and
+Each document is described by five transformed statistics: mean word length,
+symbols per word, repeated lines, repeated passages and words said twice in a row. For every language and
 source a minimum-covariance-determinant estimate describes ordinary documents:
 starting from medians, each step keeps the three quarters of documents nearest to
 the estimate and fits mean and covariance to them, which never raises the
@@ -22,14 +22,14 @@ from tillroll.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]++"
 SYMBOL = r"[#*$%&|<>]"
-STATS = ["x0", "x1", "x2", "x3"]
+STATS = ["x0", "x1", "x2", "x3", "x4"]
 #: Least standard deviation of each statistic: differences below it are never odd.
-LEAST_SPREAD = [0.08, 0.5, 0.12, 0.12]
+LEAST_SPREAD = [0.08, 0.5, 0.12, 0.12, 0.08]
 NEAREST = 0.75
-#: Makes the covariance of the nearest 75 % consistent for four normal variables.
-CONSISTENCY = 1.487
-#: Squared distance; four normal variables exceed it once in some 10**10 cases.
-CUTOFF = 52.0
+#: Makes the covariance of the nearest 75 % consistent for five normal variables.
+CONSISTENCY = 1.412
+#: Squared distance; five normal variables exceed it once in some 10**10 cases.
+CUTOFF = 56.0
 STEPS = 3
 #: Documents at which a group's own estimate weighs as much as that of the wider group.
 EVEN_WEIGHT = 200
@@ -77,6 +77,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
+            F.size(F.filter(words, lambda word, i: F.get(words, i - 1) == word)).cast("long").alias("n_again"),
         )
 
     measured = docs.select(
@@ -88,7 +89,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"))).alias("l"),
     )
     return measured.select(
-        "doc_id", "lang", "source", "m.n_words", "m.word_chars", "n_symbols", F.col("l.dup").alias("n_dup_lines"), "m.n_repeat_words", F.col("l.n").alias("n_lines")
+        "doc_id", "lang", "source", "m.n_words", "m.word_chars", "n_symbols", F.col("l.dup").alias("n_dup_lines"), "m.n_repeat_words", "m.n_again", F.col("l.n").alias("n_lines")
     )
 
 
@@ -200,6 +201,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
         F.log1p(100 * F.col("n_symbols") / words),
         F.sqrt(F.col("n_dup_lines") / F.col("n_lines")),
         F.sqrt(F.col("n_repeat_words") / words),
+        F.sqrt(F.col("n_again") / words),
     ]
     passed = rows.where("not base_failed")
     base = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
