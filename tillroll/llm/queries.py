@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: each reads `documents` and returns one row per document.
+"""Corpus jobs over a folder of tables: each reads `documents` or `embeddings` and returns rows for each of its rows.
 
 The operators return texts, spans and pieces; these jobs condense them to counts
 and digests, which is what a run is compared and monitored by.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, line_dedup, mixing, passage_dedup, quality, secrets, sharding, surrogates
+from tillroll.llm import vector_links, whitening
 from tillroll.llm import near_duplicates as near
 
 
@@ -92,3 +93,14 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     ruled = F.filter("spans", lambda s: s["kind"] != "model")
     found = secrets.find_secrets(docs, detector)
     return found.select("doc_id", *counts, F.sha2(listed(ruled), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector along the four main components of all, at unit variance; null deviations are beyond a long."""
+    found = whitening.whiten(spark.read.parquet(f"{base_dir}/embeddings.parquet"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near duplicates of each vector among those of its label, and the one vector of each component that stays."""
+    return vector_links.link_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
