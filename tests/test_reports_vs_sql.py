@@ -7,11 +7,15 @@ they run on DuckDB over the same Parquet tables.
 import pytest
 
 from conftest import compare_with_sql, duck
-from tillroll.operators import audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, tables, timeseries
+from tillroll.operators import (
+    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm, tables, timeseries,
+)
 from tillroll.plans import queries as Q
 from tillroll.streaming import feed as feed_stream
 
-MODULES = [audit, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, tables, timeseries, feed_stream]
+MODULES = [
+    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm, tables, timeseries, feed_stream,
+]
 
 
 def _cases():

@@ -46,3 +46,8 @@ def hyp2f1(a, b, c, z, tol: float = 1e-14, max_terms: int = 100_000) -> np.ndarr
         if not np.any(np.abs(term) > tol * np.abs(total)):
             return total
     raise ArithmeticError(f"the series has not converged after {max_terms} terms; z is too close to 1")
+
+
+def chi_square_tail(x) -> np.ndarray:
+    """Probability that a chi-square variable with one degree of freedom is at least x; NaN stays NaN."""
+    return np.array([math.erfc(math.sqrt(max(v, 0.0) / 2)) if v == v else math.nan for v in np.asarray(x, dtype=float)])

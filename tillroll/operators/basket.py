@@ -1,18 +1,27 @@
 """Market-basket analysis: frequent product sets and pair association rules.
 
 A basket is the set of distinct stock codes on one invoice. Frequent sets
-are mined with Spark ML's parallel FP-Growth, which never enumerates the
-pairs of a basket explicitly; pair rules are read off the frequent sets of
-size one and two.
+are mined with Spark ML's parallel FP-Growth. Pair rules need no larger sets:
+tasks count the pairs of frequent products as matrix products over many baskets,
+so no row is made for any pair of a basket. Recommendations follow from the rules.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.scalars import attach_row
+from tillroll.operators.scalars import attach_row, broadcast_if_small
+
+MIN_SUPPORT = 0.01
+PRODUCT_BLOCK = 2048  # products whose pairs a task counts in one matrix
+MAX_BROADCAST_RULES = 500_000
 
 # FP-Growth keeps a set when count >= ceil(minSupport * B); the mining
 # threshold is lowered by this factor and the exact test applied afterwards,
@@ -50,30 +59,124 @@ def frequent_itemsets(tx: DataFrame, min_support: float = 0.02) -> DataFrame:
     )
 
 
-def market_basket_pairs(tx: DataFrame, min_support: float = 0.01) -> DataFrame:
-    sets, _ = _mine(tx, min_support)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("code"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.col("items")[0].alias("a"), F.col("items")[1].alias("b"), F.col("freq").alias("both"), "_b"
+def _pair_counter(blocks: int, size: int):
+    """Count pairs of product numbers over baskets: one matrix product for many baskets, no row for any pair.
+
+    With more than one block of products, a basket comes once for each pair of
+    blocks it touches, and a task holds the counts of one such pair at a time.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, current = None, None
+
+        def found() -> pa.RecordBatch:
+            left, right = np.nonzero(np.triu(counts, 1) if current // blocks == current % blocks else counts)
+            columns = [left + current // blocks * size, right + current % blocks * size, counts[left, right].astype(np.int64)]
+            return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "both"])
+
+        for batch in batches:
+            parts = batch.column("part").to_numpy()
+            for part in np.unique(parts):
+                own = batch.filter(pa.array(parts == part))
+                if part != current:
+                    if counts is not None:
+                        yield found()
+                    counts, current = np.zeros((size, size)), part
+                for start in range(0, own.num_rows, 2048):
+                    items = own.column("items").slice(start, 2048)
+                    number = items.flatten().to_numpy()
+                    basket = np.repeat(np.arange(len(items)), pc.list_value_length(items).to_numpy())
+                    sides = []
+                    for block in (part // blocks, part % blocks):
+                        inside = number // size == block
+                        side = np.zeros((len(items), size), np.float32)
+                        side[basket[inside], number[inside] % size] = 1
+                        sides.append(side)
+                    counts += sides[0].T @ sides[1]
+        if counts is not None:
+            yield found()
+
+    return count
+
+
+def pair_counts(tx: DataFrame, min_support: float, block: int = PRODUCT_BLOCK) -> DataFrame:
+    """Product pairs (a < b) in at least `min_support` of the baskets: both, n_a, n_b and the basket count.
+
+    Only products that are frequent themselves can form such a pair. Their supports
+    add up to less than the mean basket size, so there are at most that many
+    divided by `min_support`, however large the data.
+    """
+    lines = tx.select("invoice", "stock_code").distinct().checkpoint()
+    baskets = lines.agg(F.count_distinct("invoice")).first()[0]
+    products = lines.groupBy("stock_code").agg(F.count("*").alias("n"))
+    frequent = products.where(F.col("n") / F.lit(baskets) >= F.lit(float(min_support))).orderBy("stock_code").collect()
+    codes = tx.sparkSession.createDataFrame(
+        [(i, row.stock_code, row.n) for i, row in enumerate(frequent)], "number long, stock_code string, n long"
     )
-    both_ways = pairs.select(
-        F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "both", "_b"
-    ).unionByName(pairs.select(F.col("b").alias("antecedent"), F.col("a").alias("consequent"), "both", "_b"))
-    ante = singles.select(F.col("code").alias("antecedent"), F.col("n").alias("n_ante"))
-    cons = singles.select(F.col("code").alias("consequent"), F.col("n").alias("n_cons"))
-    r = both_ways.join(F.broadcast(ante), "antecedent").join(F.broadcast(cons), "consequent")
-    support = F.col("both") / F.col("_b")
-    confidence = F.col("both") / F.col("n_ante")
-    return r.select(
-        "antecedent", "consequent", F.col("both").cast("bigint").alias("baskets"), support.alias("support"),
-        confidence.alias("confidence"), (confidence / (F.col("n_cons") / F.col("_b"))).alias("lift"),
+    blocks = max(1, -(-len(frequent) // block))
+    size = min(block, max(1, len(frequent)))
+    items = lines.join(F.broadcast(codes), "stock_code").groupBy("invoice").agg(F.collect_list("number").alias("items"))
+    items = items.where(F.size("items") > 1)
+    if blocks == 1:
+        items = items.select("items", F.lit(0).alias("part"))
+    else:
+        own = F.array_distinct(F.transform("items", lambda i: F.floor(i / size)))
+        pairs = F.flatten(F.transform(own, lambda i: F.transform(F.filter(own, lambda j: j >= i), lambda j: (i * blocks + j).cast("int"))))
+        items = items.select("items", F.explode(pairs).alias("part"))
+        items = items.repartition("part", F.pmod(F.hash("items"), F.lit(8))).sortWithinPartitions("part")
+    counted = items.mapInArrow(_pair_counter(blocks, size), "a long, b long, both long")
+    counted = counted.groupBy("a", "b").agg(F.sum("both").alias("both")).where(F.col("both") / F.lit(baskets) >= F.lit(float(min_support)))
+    a, b = (codes.select(F.col("number").alias(k), F.col("stock_code").alias(f"code_{k}"), F.col("n").alias(f"n_{k}")) for k in "ab")
+    return counted.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select(
+        F.col("code_a").alias("a"), F.col("code_b").alias("b"), "both", "n_a", "n_b", F.lit(baskets).alias("baskets")
     )
 
 
-def _pairs_sql() -> str:
+def pair_rules(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair: (antecedent, consequent) with the counts their measures come from."""
+    kept = F.col("both"), F.col("baskets")
+    there = pairs.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), F.col("n_a").alias("n"), F.col("n_b").alias("m"), *kept)
+    back = pairs.select(F.col("b").alias("antecedent"), F.col("a").alias("consequent"), F.col("n_b").alias("n"), F.col("n_a").alias("m"), *kept)
+    return there.unionByName(back)
+
+
+def market_basket_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    confidence = F.col("both") / F.col("n")
+    return pair_rules(pair_counts(tx, min_support)).select(
+        "antecedent", "consequent", F.col("both").alias("baskets"), (F.col("both") / F.col("baskets")).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("m") / F.col("baskets"))).alias("lift"),
+    )
+
+
+def cross_sell_recommendations(bought: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+    """The `n` best products for each customer that go with what they bought and that they haven't bought.
+
+    `bought` has distinct (customer_id, stock_code), `rules` comes from
+    `pair_rules`. A product counts with the strongest rule that leads to it, ties by
+    antecedent; products rank by confidence, ties by code. Confidences are
+    compared as decimals of 19 places, which tell apart all ratios of up to three
+    billion baskets.
+    """
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    rules = rules.select(
+        "antecedent", "consequent", (F.col("both") / F.col("n")).alias("confidence"), (whole("both") / whole("n")).alias("exact")
+    )
+    rules = broadcast_if_small(rules, MAX_BROADCAST_RULES)
+    # The strongest rule is the least struct: highest confidence first, then the lowest antecedent.
+    reason = F.struct((-F.col("exact")).alias("order"), F.col("antecedent").alias("because_of"), "confidence")
+    found = bought.withColumnRenamed("stock_code", "antecedent").join(rules, "antecedent")
+    found = found.groupBy("customer_id", F.col("consequent").alias("stock_code")).agg(F.min(reason).alias("reason"))
+    found = found.join(bought, ["customer_id", "stock_code"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy("reason.order", "stock_code")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "customer_id", "rank", "stock_code", "reason.confidence", "reason.because_of"
+    )
+
+
+def _pairs_sql() -> tuple[str, str]:
     from tillroll.functions.sqltext import with_clean_tables
 
-    return with_clean_tables(
+    pairs = with_clean_tables(
         """
 , bi AS (SELECT DISTINCT invoice, stock_code FROM tx),
 nb AS (SELECT count(DISTINCT invoice) AS b FROM bi),
@@ -85,7 +188,19 @@ SELECT pr.antecedent, pr.consequent, CAST(pr.both AS BIGINT) AS baskets, pr.both
 FROM pr, nb, cnt ca, cnt cc
 WHERE ca.stock_code = pr.antecedent AND cc.stock_code = pr.consequent AND pr.both / nb.b >= 0.01"""
     )
+    advice = with_clean_tables(
+        f"""
+, rules AS ({pairs}),
+own AS (SELECT DISTINCT customer_id, stock_code FROM tx),
+led AS (SELECT own.customer_id, r.consequent AS stock_code, r.confidence, r.antecedent,
+               row_number() OVER (PARTITION BY own.customer_id, r.consequent ORDER BY r.confidence DESC, r.antecedent) AS i
+        FROM own JOIN rules r ON r.antecedent = own.stock_code),
+new AS (SELECT led.*, row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, stock_code) AS rank
+        FROM led ANTI JOIN own USING (customer_id, stock_code) WHERE i = 1)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, stock_code, confidence, antecedent AS because_of FROM new WHERE rank <= 5"""
+    )
+    return pairs, advice
 
 
-# Reference SQL (DuckDB): all co-occurring pairs counted by a self-join.
-MARKET_BASKET_PAIRS_SQL = _pairs_sql()
+# Reference SQL (DuckDB): all co-occurring pairs counted by a self-join, and what they recommend.
+MARKET_BASKET_PAIRS_SQL, CROSS_SELL_RECOMMENDATIONS_SQL = _pairs_sql()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numeric import MONEY, money, pct
 from tillroll.operators.tables import TX_COLUMNS, build_orders
 from tillroll.sources.raw import LINE_COLUMNS
 
@@ -56,6 +57,35 @@ def feed_late_lines(feed: DataFrame, max_delay_hours: float = 24.0) -> DataFrame
     )
 
 
+def restate_closed_months(feed_tx: DataFrame, close_delay_hours: float = 24.0) -> DataFrame:
+    """Each month as it was reported when its books closed, against all lines known now.
+
+    A month closes `close_delay_hours` after its end. Lines carry the time they were
+    first delivered, so a later copy of a line that was on time changes nothing.
+    Orders are added up first: a month of a single huge order is still one row.
+    """
+    month_end = F.expr("add_months(trunc(invoice_date, 'MONTH'), 1)").cast("timestamp_ntz")
+    closed = month_end + F.expr(f"INTERVAL {round(close_delay_hours * 3600)} SECONDS")
+    on_time = F.col("first_loaded_at") <= F.col("closed_at")
+    orders = feed_tx.withColumn("closed_at", closed).groupBy(F.col("invoice_yearmonth").alias("period"), "closed_at", "invoice").agg(
+        F.count_if(on_time).alias("on_time"),
+        F.count_if(~on_time).alias("late"),
+        F.sum(F.when(on_time, F.col("revenue"))).alias("reported"),
+        F.sum("revenue").alias("final"),
+    )
+    months = orders.groupBy("period", "closed_at").agg(
+        F.count_if((F.col("on_time") > 0) & F.col("invoice").isNotNull()).alias("reported_orders"),
+        F.coalesce(F.sum("reported"), F.lit(0)).cast(MONEY).alias("reported"),
+        F.sum("late").alias("late_lines"),
+        F.count("invoice").alias("final_orders"),
+        F.sum("final").cast(MONEY).alias("final"),
+    )
+    return months.select(
+        "period", "closed_at", "reported_orders", money("reported").alias("reported_revenue"), "late_lines", "final_orders",
+        money("final").alias("final_revenue"), pct(F.col("final") - F.col("reported"), "reported", 2).alias("change_pct"),
+    )
+
+
 def merge_feed_orders(orders: DataFrame, feed_tx: DataFrame) -> DataFrame:
     """Orders with those of the feed's clean lines added, or replaced where the invoice is known.
 
@@ -115,6 +145,24 @@ FROM ftx WHERE customer_id NOT IN (SELECT customer_id FROM tx) GROUP BY customer
 )
 
 
+def _restate_sql() -> str:
+    from tillroll.functions.sqltext import half_up
+
+    on_time = "first_loaded_at <= closed_at"
+    return _with_feed(
+        f"""
+, dated AS (SELECT *, date_trunc('month', invoice_date) + INTERVAL 1 MONTH + INTERVAL 24 HOUR AS closed_at FROM ftx),
+months AS (SELECT invoice_yearmonth AS period, closed_at, count(DISTINCT invoice) FILTER (WHERE {on_time}) AS reported_orders,
+                  coalesce(sum(revenue) FILTER (WHERE {on_time}), 0) AS reported, count(*) FILTER (WHERE NOT {on_time}) AS late_lines,
+                  count(DISTINCT invoice) AS final_orders, sum(revenue) AS final FROM dated GROUP BY 1, 2)
+SELECT period, closed_at, reported_orders, CAST(reported AS DOUBLE) AS reported_revenue, late_lines, final_orders,
+       CAST(final AS DOUBLE) AS final_revenue, {half_up('final - reported', 'reported', 2, 100)} AS change_pct FROM months"""
+    )
+
+
+RESTATE_CLOSED_MONTHS_SQL = _restate_sql()
+
+
 def _merge_sql() -> str:
     from tillroll.functions.sqltext import half_up
 

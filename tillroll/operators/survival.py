@@ -1,4 +1,4 @@
-"""Kaplan-Meier survival of customers per acquisition cohort.
+"""Survival of customers per acquisition cohort: Kaplan-Meier curves and the log-rank test.
 
 A customer's lifetime ends at the month number of its last active month; it
 counts as lapsed then unless that month is the last month of the data (then
@@ -8,10 +8,13 @@ cohort x month grid, which is bounded by the calendar, not by the data.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillroll.functions.calendar import month_index, month_label
+from tillroll.functions.special import chi_square_tail
 from tillroll.operators.cohort import customer_months
 from tillroll.operators.scalars import attach_row
 
@@ -27,11 +30,13 @@ def customer_lifetimes(orders: DataFrame) -> DataFrame:
     )
 
 
+def _lifetime_counts(orders: DataFrame) -> DataFrame:
+    """Customers (n) and lapsed ones (l) by cohort and month number of the last activity."""
+    return customer_lifetimes(orders).groupBy("cohort", "d").agg(F.count(F.lit(1)).alias("n"), F.count_if("lapsed").alias("l"))
+
+
 def cohort_survival_curve(orders: DataFrame) -> DataFrame:
-    life = customer_lifetimes(orders)
-    counts = life.groupBy("cohort", "d").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("lapsed").alias("l")
-    )
+    counts = _lifetime_counts(orders)
     grid = counts.groupBy("cohort").agg(F.max("d").alias("_max")).select(
         "cohort", F.explode(F.sequence(F.lit(0), F.col("_max"))).alias("t")
     )
@@ -55,6 +60,46 @@ def cohort_survival_curve(orders: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(DoubleType())
+def _tail(x: pd.Series) -> pd.Series:
+    return pd.Series(chi_square_tail(x))
+
+
+def cohort_logrank_test(orders: DataFrame) -> DataFrame:
+    """Log-rank test of equal survival for each pair of cohorts.
+
+    Works on customers at risk and lapsed per cohort and month number, a table
+    bounded by the calendar, as are its pairs.
+    """
+    counts = _lifetime_counts(orders)
+    cohorts = counts.groupBy("cohort").agg(F.max("d").alias("last"))
+    months = attach_row(cohorts, cohorts.agg(F.max("last").alias("longest")))
+    grid = months.select("cohort", F.explode(F.sequence(F.lit(0), "longest")).alias("t"))
+    cells = grid.join(counts.withColumnRenamed("d", "t"), ["cohort", "t"], "left").fillna(0, ["n", "l"])
+    later = Window.partitionBy("cohort").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.select("cohort", "t", F.sum("n").over(later).cast("double").alias("risk"), "l")
+    a, b = (cells.select("t", *(F.col(c).alias(f"{c}_{k}") for c in ("cohort", "risk", "l"))) for k in "ab")
+    both = a.join(b, (a["t"] == b["t"]) & (a["cohort_a"] < b["cohort_b"])).drop(b["t"])
+    n, k = F.col("risk_a") + F.col("risk_b"), F.col("l_a") + F.col("l_b")
+    both = both.withColumns(
+        {
+            "expected": F.when(n > 0, k * F.col("risk_a") / n).otherwise(0.0),
+            "spread": F.when(n >= 2, k * F.col("risk_a") * F.col("risk_b") * (n - k) / (n * n * (n - 1))).otherwise(0.0),
+        }
+    )
+    # Added up by month number, so that a run gives the same last digits as the one before.
+    in_order = lambda c: F.aggregate(F.array_sort(F.collect_list(F.struct("t", c))), F.lit(0.0), lambda s, x: s + x[c])
+    tests = both.groupBy("cohort_a", "cohort_b").agg(
+        F.sum("l_a").alias("observed_a"), in_order("expected").alias("expected_a"), in_order("spread").alias("variance")
+    )
+    gap = F.col("observed_a") - F.col("expected_a")
+    tests = tests.withColumn("chi_square", F.when(F.col("variance") > 0, gap * gap / F.col("variance")))
+    return tests.select(
+        month_label("cohort_a").alias("cohort_a"), month_label("cohort_b").alias("cohort_b"), "observed_a", "expected_a",
+        "variance", "chi_square", F.when(F.col("chi_square").isNotNull(), _tail("chi_square")).alias("p_value"),
+    )
+
+
 def _survival_sql() -> str:
     from tillroll.functions.sqltext import with_clean_tables
 

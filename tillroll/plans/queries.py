@@ -14,8 +14,8 @@ from tillroll.config import Config
 import datetime as dt
 
 from tillroll.operators import (
-    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, product, rfm, seasonal,
-    survival, taxonomy, timeseries,
+    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm,
+    seasonal, survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
 from tillroll.operators import tables as T
@@ -65,6 +65,10 @@ def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).rejects
 
 
+def match_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return returns.match_cancellations(returns.sales_and_cancellations(_wh(spark, base_dir).raw_groups))
+
+
 # --- cohorts ---------------------------------------------------------------------
 
 def cohort_retention_full(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,6 +371,10 @@ def feed_new_customers(spark, base_dir):
     return feed.feed_new_customers(_feed_tx(spark, base_dir), _wh(spark, base_dir).transactions)
 
 
+def restate_closed_months(spark, base_dir, close_delay_hours: float = 24.0):
+    return feed.restate_closed_months(_feed_tx(spark, base_dir), close_delay_hours)
+
+
 def merge_feed_customers(spark, base_dir, ref_time: dt.datetime = FEED_REF_TIME):
     _, customers = _wh(spark, base_dir).with_feed(ref_time)
     return T.customers_output(customers)
@@ -416,10 +424,20 @@ def market_basket_pairs(spark, base_dir, min_support: float = 0.01):
     return basket.market_basket_pairs(_wh(spark, base_dir).transactions, min_support)
 
 
+def cross_sell_recommendations(spark, base_dir, n: int = 5):
+    w = _wh(spark, base_dir)
+    rules = basket.pair_rules(basket.pair_counts(w.transactions, basket.MIN_SUPPORT))
+    return basket.cross_sell_recommendations(w.customer_products.select("customer_id", "stock_code").distinct(), rules, n)
+
+
 def cohort_survival_curve(spark, base_dir):
     return survival.cohort_survival_curve(_wh(spark, base_dir).orders)
 
 
+def cohort_logrank_test(spark, base_dir):
+    return survival.cohort_logrank_test(_wh(spark, base_dir).orders)
+
+
 # Churn: features before the cutoff, label from the following horizon.
 CHURN_CUTOFF = dt.datetime(2011, 9, 1, 0, 0, 0)
 CHURN_HORIZON_DAYS = 90
