@@ -217,3 +217,21 @@ def test_ledger_gives_the_filter_chain_lines(spark, cross_source):
     assert a.columns == b.columns
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_feed_lines_of_a_known_invoice_join_its_order(spark):
+    from tillroll.operators.feed import merge_feed_orders
+
+    old = [line("1", "10001", 2, ts(2011, 12, 8, 9), 1.0, "7"), line("2", "10001", 1, ts(2011, 12, 8, 9), 1.0, "8")]
+    new = [line("1", "10001", 1, ts(2011, 12, 8, 10), 1.5, "7"), line("1", "10002", 1, ts(2011, 12, 8, 10), 3.0, "7")]
+    w, _ = wh(spark, old, [])
+    feed_w, _ = wh(spark, new, [])
+    both, _ = wh(spark, old + new, [])
+    merged = merge_feed_orders(w.orders, w.transactions, feed_w.transactions)
+    assert sorted(map(str, merged.select(both.orders.columns).collect())) == sorted(map(str, both.orders.collect()))
+
+
+def test_lines_without_quantity_or_price_are_rejected(spark):
+    w, _ = wh(spark, [line("1", "10001", None, ts(2010, 1, 4), 1.0, "7"), line("2", "10001", 1, ts(2010, 1, 4), None, "7")], [])
+    assert {r.invoice: r.reason for r in w.rejects.collect()} == {"1": "quantity", "2": "price"}
+    assert w.transactions.count() == 0

@@ -12,9 +12,11 @@ from tillroll.operators import (
 )
 from tillroll.plans import queries as Q
 from tillroll.streaming import feed as feed_stream
+from tillroll.streaming import monthly_table
 
 MODULES = [
     audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm, tables, timeseries, feed_stream,
+    monthly_table,
 ]
 
 

@@ -1,5 +1,7 @@
 """Raw files of other spellings and formats, bad files among good ones, and sources that change."""
 
+import random
+
 import pytest
 from frames import CHARGE_CODES, line, ts, write_source
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from tillroll.functions.numeric import line_revenue
 from tillroll.plans import jobs
 from tillroll.plans import queries as Q
 from tillroll.sources.raw import (
-    CHARGE_CODE_SCHEMA, SHEET_SCHEMA, RetailSource, SchemaMismatch, load_raw_sheets, read_declared, standard_name,
+    CHARGE_CODE_SCHEMA, SHEET_SCHEMA, RetailSource, SchemaMismatch, import_exports, load_raw_sheets, read_declared,
+    standard_name, write_delimited,
 )
 
 EXPORT_HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
@@ -83,3 +86,31 @@ def test_revenue_uses_all_decimals_of_a_price(spark):
 def test_charge_codes_are_text(spark, tmp_path):
     spark.createDataFrame(CHARGE_CODES, CHARGE_CODE_SCHEMA).write.parquet(str(tmp_path / "charge_codes.parquet"))
     assert RetailSource(str(tmp_path)).charge_codes(spark).where(F.col("code") == "POST").count() == 1
+
+
+def test_exports_come_back_unchanged_in_any_column_order(spark, tmp_path):
+    rng, pieces = random.Random(4), ['"', "\\", ",", "\n", "\r\n", "\r", " ", "\t", "é", "nan", "007", "#", "'", '""', ";", "x"]
+
+    def text():
+        return rng.choice([None, "", "".join(rng.choice(pieces) for _ in range(rng.randint(1, 6)))])
+
+    rows = [
+        (str(i), text() or "1", text(), rng.randint(-9, 2**40), ts(2010, 1, 4, 9, i % 60, 1, i), rng.choice([0.1, 1e-7, -3.0]), text(), "x")
+        for i in range(400)
+    ]
+    sheet = spark.createDataFrame(rows + rows[:5], SHEET_SCHEMA).toDF(*EXPORT_HEADERS)
+    files = {"first": str(tmp_path / "a"), "second": str(tmp_path / "b")}
+    write_delimited(sheet, files["first"])
+    write_delimited(sheet.select(*reversed(EXPORT_HEADERS)), files["second"])
+    found = import_exports(spark, files)
+    assert found.columns == [f.name for f in SHEET_SCHEMA.fields] + ["source_sheet"]
+    for name in files:
+        got = [tuple(r)[:8] for r in found.where(F.col("source_sheet") == name).collect()]
+        assert sorted(got, key=repr) == sorted(rows + rows[:5], key=repr)
+
+
+def test_an_export_without_a_heading_is_refused(spark, tmp_path):
+    sheet = spark.createDataFrame(LINES, SHEET_SCHEMA).toDF(*EXPORT_HEADERS)
+    write_delimited(sheet.drop("Customer ID"), str(tmp_path / "a"))
+    with pytest.raises(SchemaMismatch):
+        import_exports(spark, {"a": str(tmp_path / "a")})

@@ -1,7 +1,7 @@
 """The six-step cleaning pipeline, its ledger and its quarantine.
 
 Steps, in order: (1) drop exact repeats, (2) cancellations, (3) guest or blank
-accounts (after stripping whitespace), (4) quantity <= 0, (5) price <= 0,
+accounts (after stripping whitespace), (4) quantity <= 0 or null, (5) price <= 0 or null,
 (6) charge lines (postage, discounts, bank fees, ...).
 
 ``clean_lines`` is the plain filter chain: Catalyst pushes the row filters into
@@ -66,8 +66,8 @@ def failing_step(charge_col: str = "_charge_code") -> Column:
     return (
         F.when(is_cancellation("invoice"), F.lit("cancellations"))
         .when(~is_real_customer(strip_ws("customer_id")), F.lit("missing_customer"))
-        .when(~(F.col("quantity") > 0), F.lit("quantity"))
-        .when(~(F.col("price") > 0), F.lit("price"))
+        .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("quantity"))
+        .when(~F.coalesce(F.col("price") > 0, F.lit(False)), F.lit("price"))
         .when(F.col(charge_col).isNotNull(), F.lit("non_product"))
     )
 
@@ -183,8 +183,8 @@ def _ledger_sql() -> str:
     steps = [
         ("cancellations", "starts_with(upper(invoice), 'C')"),
         ("missing_customer", f"coalesce({strip('customer_id')} IN ('', 'nan', 'NaN', 'None'), true)"),
-        ("quantity", "quantity <= 0"),
-        ("price", "price <= 0"),
+        ("quantity", "coalesce(quantity, 0) <= 0"),
+        ("price", "coalesce(price, 0) <= 0"),
         ("non_product", f"upper({strip('stock_code')}) IN (SELECT code FROM charge_codes)"),
     ]
     case = "CASE " + " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in steps) + " END"

@@ -6,10 +6,13 @@ cohort, customer and segment reports, all of which are small.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, pct, ratio
+from tillroll.operators.cohort import cohort_size_by_year
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.scalars import attach_row
 
@@ -110,6 +113,62 @@ def dash_segment_table(seg: DataFrame) -> DataFrame:
     )
 
 
+# Each visual of the dashboard with the columns that name its rows.
+VISUAL_KEYS = {
+    "kpi_cards": [],
+    "dash_revenue_by_year": ["year"],
+    "dash_growth_label_mix": ["growth_label"],
+    "dash_cohort_size_by_year": ["acquisition_year"],
+    "dash_new_returning_by_year": ["year", "customer_type"],
+    "dash_new_returning_total": ["customer_type"],
+    "dash_one_time_share": [],
+    "dash_segment_cards": [],
+    "dash_segment_table": ["segment"],
+}
+
+
+def kpi_cards(monthly: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Headline cards; revenue comes from the months, where each line counts once."""
+    total = monthly.agg(F.coalesce(F.sum(F.col("total_revenue").cast(MONEY)), F.lit(0)).cast("double").alias("total_revenue"))
+    return attach_row(
+        kpis.select("total_customers", "total_orders", "avg_order_value", "repeat_purchase_rate_pct"), total
+    )
+
+
+def one_time_share_of(frequency: DataFrame) -> DataFrame:
+    """`dash_one_time_share` from the frequency report, whose first bucket holds customers with one order."""
+    once = F.col("frequency_bucket").startswith("1 ")
+    total = frequency.agg(
+        F.coalesce(F.sum(F.when(once, F.col("customers"))), F.lit(0)).alias("one_time_rows"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("all_rows"),
+    )
+    return total.select("one_time_rows", "all_rows", pct("one_time_rows", "all_rows", 2).alias("one_time_share_pct"))
+
+
+def dashboard_visuals(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every visual of the dashboard, from the published report datasets alone."""
+    segments = reports["rfm_segments"].withColumn("ltv", F.col("lifetime_revenue").cast(MONEY))
+    monthly, by_type = reports["monthly_revenue"], reports["new_vs_returning"]
+    return {
+        "kpi_cards": kpi_cards(monthly, reports["kpi_summary"]),
+        "dash_revenue_by_year": dash_revenue_by_year(monthly),
+        "dash_growth_label_mix": dash_growth_label_mix(monthly),
+        "dash_cohort_size_by_year": cohort_size_by_year(reports["cohort_retention"]),
+        "dash_new_returning_by_year": dash_new_returning_by_year(by_type),
+        "dash_new_returning_total": dash_new_returning_total(by_type),
+        "dash_one_time_share": one_time_share_of(reports["customer_frequency"]),
+        "dash_segment_cards": dash_segment_cards(segments),
+        "dash_segment_table": dash_segment_table(segments),
+    }
+
+
+def long_form(visual: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of a report: (visual, item, measure, value), `item` joining the row's keys with '|'."""
+    item = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]) if keys else F.lit("")
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in keys]
+    return df.select(F.lit(visual).alias("visual"), item.alias("item"), F.inline(F.array(*values)))
+
+
 def ltv_histogram(customers: DataFrame, bins: int = 60, cap_fraction: float = 0.95) -> DataFrame:
     """Counts of lifetime revenue up to its exact P95 in equal-width bins.
 

@@ -86,16 +86,16 @@ def restate_closed_months(feed_tx: DataFrame, close_delay_hours: float = 24.0) -
     )
 
 
-def merge_feed_orders(orders: DataFrame, feed_tx: DataFrame) -> DataFrame:
-    """Orders with those of the feed's clean lines added, or replaced where the invoice is known.
+def merge_feed_orders(orders: DataFrame, tx: DataFrame, feed_tx: DataFrame) -> DataFrame:
+    """Orders over the lines ``tx`` and the feed's clean lines, from the ``orders`` over ``tx``.
 
-    Feed invoices never reuse a sheet's invoice number, so merging the same feed
-    again gives the same table, and late lines of an invoice update its order.
-    Customers over sheets and feed follow from the merged orders, without going
-    back to lines.
+    Invoices with feed lines are built anew from their lines in both; all other
+    orders stay. Merging the same feed again gives the same table. Customers over
+    sheets and feed follow from the merged orders.
     """
-    new = build_orders(feed_tx.select(*TX_COLUMNS))
-    return orders.join(new.select("invoice").distinct(), "invoice", "left_anti").unionByName(new)
+    touched = feed_tx.select("invoice").distinct()
+    lines = tx.select(*TX_COLUMNS).join(touched, "invoice", "left_semi").unionByName(feed_tx.select(*TX_COLUMNS))
+    return orders.join(touched, "invoice", "left_anti").unionByName(build_orders(lines))
 
 
 def feed_new_customers(feed_tx: DataFrame, tx: DataFrame) -> DataFrame:

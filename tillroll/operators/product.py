@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, exact_price, money, pct, ratio
-from tillroll.functions.sqltext import half_up, with_clean_tables
+from tillroll.functions.sqltext import half_up, strip, with_clean_tables
+from tillroll.functions.text import charge_key, strip_ws
 from tillroll.operators.scalars import attach_row
 
 
@@ -31,6 +32,76 @@ def product_measures(tx: DataFrame) -> DataFrame:
     return g.withColumn("avg_unit_price", ratio("_price_sum", "_lines", 2, num_scale=10)).drop("_price_sum", "_lines")
 
 
+def build_products(tx: DataFrame, customer_products: DataFrame) -> DataFrame:
+    """Product master: one row per product, whatever case and white space its code and text were keyed in.
+
+    The name is the plain form (upper case, single spaces) that most lines carry,
+    ties by the smallest. Lines are first added up by spelling, so the choice of a
+    name works on a catalogue, not on lines. Revenue is DECIMAL.
+    """
+    code = charge_key("stock_code").alias("product_code")
+    spelled = tx.groupBy(code, "description").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("invoice_date_only").alias("first_sold"),
+        F.max("invoice_date_only").alias("last_sold"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("revenue").alias("revenue"),
+    )
+    plain = F.nullif(strip_ws(F.regexp_replace(F.upper("description"), r"\s+", " ")), F.lit(""))
+    named = spelled.groupBy("product_code", plain.alias("plain")).agg(
+        F.count("description").alias("spellings"), F.sum("lines").alias("lines"), F.min("first_sold").alias("first_sold"),
+        F.max("last_sold").alias("last_sold"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        F.sum("revenue").alias("revenue"),
+    )
+    most = F.min(F.when(F.col("plain").isNotNull(), F.struct((-F.col("lines")).alias("order"), "plain")))
+    products = named.groupBy("product_code").agg(
+        most["plain"].alias("name"),
+        F.sum("spellings").alias("spellings"),
+        F.sum("lines").alias("lines"),
+        F.min("first_sold").alias("first_sold"),
+        F.max("last_sold").alias("last_sold"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+    reach = customer_products.select(code, "customer_id").distinct().groupBy(F.col("product_code").alias("code"))
+    reach = reach.agg(F.count("customer_id").alias("customers"))
+    return products.join(reach, F.col("product_code").eqNullSafe(F.col("code")), "left").select(
+        "product_code", "name", "spellings", "lines", F.coalesce("customers", F.lit(0)).alias("customers"),
+        "first_sold", "last_sold", "min_price", "max_price", "revenue",
+    )
+
+
+def revenue_change_by_product(tx: DataFrame, year_before: int = 2010, year_after: int = 2011) -> DataFrame:
+    """Why a product's revenue changed between two years: units sold, price, or entering or leaving the range.
+
+    The three effects of a row add up to its change, to the cent.
+    """
+    def of(year, value, kind):
+        return F.coalesce(F.sum(F.when(F.col("invoice_year") == year, F.col(value))), F.lit(0)).cast(kind)
+
+    sold = tx.where(F.col("invoice_year").isin(year_before, year_after))
+    years = sold.groupBy(charge_key("stock_code").alias("product_code")).agg(
+        of(year_before, "quantity", "bigint").alias("units_before"),
+        of(year_after, "quantity", "bigint").alias("units_after"),
+        of(year_before, "revenue", MONEY).alias("before"),
+        of(year_after, "revenue", MONEY).alias("after"),
+    )
+    both = (F.col("units_before") > 0) & (F.col("units_after") > 0)
+    change = F.col("after") - F.col("before")
+    # In whole cents times units, halves away from zero: the quotient is exact however many units there are.
+    gained = "CAST(before * 100 AS DECIMAL(18,0)) * CAST(units_after - units_before AS DECIMAL(15,0))"
+    cents = F.expr(f"sign({gained}) * ((2 * abs({gained}) + units_before) div (2 * units_before))")
+    years = years.withColumn("volume", F.when(both, (cents.cast("decimal(16,0)") / 100).cast(MONEY)).otherwise(F.lit(0).cast(MONEY)))
+    return years.select(
+        "product_code", "units_before", "units_after", money("before").alias("revenue_before"), money("after").alias("revenue_after"),
+        money("volume").alias("volume_effect"),
+        money(F.when(both, change - F.col("volume")).otherwise(0)).alias("price_effect"),
+        money(F.when(both, 0).otherwise(change)).alias("range_effect"),
+    )
+
+
 def _top_lines(tx: DataFrame, measure: Column, n: int) -> DataFrame:
     """Lines of the n products with the greatest measure, ties by code; the list of n is broadcast."""
     top = tx.groupBy("stock_code").agg(measure.alias("_by")).orderBy(F.col("_by").desc(), "stock_code").limit(n)
@@ -112,3 +183,35 @@ SELECT invoice_yearmonth AS period, stock_code, max(description) AS description,
        CAST(count(DISTINCT invoice) AS BIGINT) AS orders, CAST(sum(revenue) AS DOUBLE) AS monthly_revenue
 FROM tx WHERE stock_code IN (SELECT stock_code FROM top) GROUP BY 1, 2"""
 )
+
+
+_CODE = f"upper({strip('stock_code')})"
+
+# Reference SQL (DuckDB) of the product master and of the change between two years.
+BUILD_PRODUCTS_SQL = with_clean_tables(
+    f"""
+, plain AS (SELECT {_CODE} AS product_code, *,
+                   nullif(trim(regexp_replace(upper(description), '\\s+', ' ', 'g')), '') AS plain FROM tx),
+names AS (SELECT product_code, plain, row_number() OVER (PARTITION BY product_code ORDER BY count(*) DESC, plain) AS i
+          FROM plain WHERE plain IS NOT NULL GROUP BY 1, 2)
+SELECT p.product_code, any_value(n.plain) AS name, CAST(count(DISTINCT p.description) AS BIGINT) AS spellings,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT p.customer_id) AS BIGINT) AS customers,
+       min(p.invoice_date_only) AS first_sold, max(p.invoice_date_only) AS last_sold, min(p.price) AS min_price,
+       max(p.price) AS max_price, CAST(sum(p.revenue) AS DOUBLE) AS revenue
+FROM plain p LEFT JOIN names n ON n.product_code = p.product_code AND n.i = 1 GROUP BY p.product_code"""
+)
+REVENUE_CHANGE_BY_PRODUCT_SQL = with_clean_tables(
+    f"""
+, y AS (SELECT {_CODE} AS product_code,
+               CAST(coalesce(sum(quantity) FILTER (WHERE invoice_year = 2010), 0) AS BIGINT) AS u0,
+               CAST(coalesce(sum(quantity) FILTER (WHERE invoice_year = 2011), 0) AS BIGINT) AS u1,
+               coalesce(sum(revenue) FILTER (WHERE invoice_year = 2010), 0) AS r0,
+               coalesce(sum(revenue) FILTER (WHERE invoice_year = 2011), 0) AS r1
+        FROM tx WHERE invoice_year IN (2010, 2011) GROUP BY 1),
+v AS (SELECT *, u0 > 0 AND u1 > 0 AS kept, CAST({half_up('r0 * (u1 - u0)', 'u0', 2)} AS DECIMAL(18,2)) AS volume FROM y)
+SELECT product_code, u0 AS units_before, u1 AS units_after, CAST(r0 AS DOUBLE) AS revenue_before, CAST(r1 AS DOUBLE) AS revenue_after,
+       CASE WHEN kept THEN CAST(volume AS DOUBLE) ELSE 0.0 END AS volume_effect,
+       CASE WHEN kept THEN CAST(r1 - r0 - volume AS DOUBLE) ELSE 0.0 END AS price_effect,
+       CASE WHEN kept THEN 0.0 ELSE CAST(r1 - r0 AS DOUBLE) END AS range_effect
+FROM v"""
+)

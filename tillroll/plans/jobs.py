@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import ratio
+from tillroll.operators.dashboard import VISUAL_KEYS, dashboard_visuals, long_form
 from tillroll.operators.scalars import attach_row
 from tillroll.plans import queries as Q
+from tillroll.plans.warehouse import warehouse
 from tillroll.session import find_paths, scratch_path
 from tillroll.sources.raw import stored_files
 
@@ -101,16 +103,43 @@ def output_dir_for(spark: SparkSession, job: str, base_dir: str) -> str:
     return scratch_path(spark, "jobs", job, digest)
 
 
-def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refresh_reports_to(spark, base_dir, output_dir_for(spark, "refresh_reports", base_dir))
+def _reports_dir(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the reports over the source as it is now; a changed source has another."""
+    return warehouse(spark, base_dir).path_of("reports")
 
 
-def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sizes of what the last refresh wrote; without one, refreshes first."""
-    out = output_dir_for(spark, "refresh_reports", base_dir)
+def _refreshed(spark: SparkSession, base_dir: str) -> str:
+    """Folder of a finished refresh over the present source; refreshes if there is none."""
+    out = _reports_dir(spark, base_dir)
     if not find_paths(spark, f"{out}/_manifest/_SUCCESS"):
         refresh_reports_to(spark, base_dir, out)
-    return export_manifest_of(spark, out)
+    return out
+
+
+def refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh_reports_to(spark, base_dir, _reports_dir(spark, base_dir))
+
+
+def export_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sizes of what the last refresh wrote."""
+    return export_manifest_of(spark, _refreshed(spark, base_dir))
+
+
+def refresh_dashboard_from(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """All figures of the dashboard, from the nine report datasets below ``reports_dir`` and nothing else.
+
+    Returns visual, item, measure, value. Fails if a report dataset is missing or unfinished.
+    """
+    reports_dir = reports_dir.rstrip("/")
+    missing = [name for name in REPORTS if not find_paths(spark, f"{reports_dir}/{name}/_SUCCESS")]
+    if missing:
+        raise FileNotFoundError(f"no finished report dataset in {reports_dir}: {', '.join(missing)}")
+    visuals = dashboard_visuals({name: spark.read.parquet(f"{reports_dir}/{name}") for name in REPORTS})
+    return _stack([long_form(name, df, VISUAL_KEYS[name]) for name, df in visuals.items()])
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh_dashboard_from(spark, _refreshed(spark, base_dir))
 
 
 def export_tables_csv(spark: SparkSession, base_dir: str) -> DataFrame:

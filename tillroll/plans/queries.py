@@ -15,9 +15,10 @@ import datetime as dt
 
 from tillroll.operators import (
     approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm,
-    seasonal, survival, taxonomy, timeseries,
+    seasonal, summaries, survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
+from tillroll.streaming import monthly_table
 from tillroll.operators import tables as T
 from tillroll.plans.warehouse import warehouse
 from tillroll.session import scratch_path
@@ -52,6 +53,10 @@ def build_customers(spark: SparkSession, base_dir: str, cfg: Config = DEFAULT) -
     return T.customers_output(_wh(spark, base_dir, cfg).customers)
 
 
+def build_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _wh(spark, base_dir).products.withColumn("revenue", F.col("revenue").cast("double"))
+
+
 def clean_dedup_cross_source(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
     return T.transactions_output(T.transactions_of(w.raw_groups, cross_source=True))
@@ -269,6 +274,10 @@ def product_performance(spark, base_dir, cfg: Config = DEFAULT):
     return product.product_performance(_wh(spark, base_dir).transactions, cfg.product_top_n)
 
 
+def revenue_change_by_product(spark, base_dir, year_before: int = 2010, year_after: int = 2011):
+    return product.revenue_change_by_product(_wh(spark, base_dir).transactions, year_before, year_after)
+
+
 def top_products_revenue(spark, base_dir, cfg: Config = DEFAULT):
     return product.product_performance(_wh(spark, base_dir).transactions, cfg.top_n)
 
@@ -371,6 +380,11 @@ def feed_new_customers(spark, base_dir):
     return feed.feed_new_customers(_feed_tx(spark, base_dir), _wh(spark, base_dir).transactions)
 
 
+def update_monthly_transactions(spark, base_dir):
+    """Brings the table stored by month up to date; returns what each load added to which month."""
+    return monthly_table.load_report(_wh(spark, base_dir).monthly_transactions())
+
+
 def restate_closed_months(spark, base_dir, close_delay_hours: float = 24.0):
     return feed.restate_closed_months(_feed_tx(spark, base_dir), close_delay_hours)
 
@@ -388,6 +402,12 @@ def refresh_reports(spark, base_dir):
     return jobs.refresh_reports(spark, base_dir)
 
 
+def dashboard_refresh(spark, base_dir):
+    from tillroll.plans import jobs
+
+    return jobs.dashboard_refresh(spark, base_dir)
+
+
 def export_manifest(spark, base_dir):
     from tillroll.plans import jobs
 
@@ -414,6 +434,14 @@ def approx_product_reach(spark, base_dir):
     return approx.approx_product_reach(_wh(spark, base_dir).transactions)
 
 
+def returning_between_months(spark, base_dir):
+    return summaries.returning_between_months(_wh(spark, base_dir).month_summaries)
+
+
+def price_percentiles_by_range(spark, base_dir):
+    return summaries.price_percentiles_by_range(_wh(spark, base_dir).month_summaries)
+
+
 # --- baskets, survival, models -----------------------------------------------------------
 
 def frequent_itemsets(spark, base_dir, min_support: float = 0.02):

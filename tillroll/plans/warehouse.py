@@ -22,16 +22,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import Config
+from tillroll.operators import summaries
 from tillroll.operators import tables as T
 from tillroll.operators.cleaning import cleaning_log_of, cleaning_rejects_of, grouped_raw
 from tillroll.operators.cohort import cohort_retention_full
 from tillroll.operators.feed import merge_feed_orders
+from tillroll.operators.product import build_products
 from tillroll.session import find_paths, scratch_path
 from tillroll.sources.raw import CHARGE_CODES_NAME, FEED_NAME, SHEET_NAMES, RetailSource, load_raw_sheets, source_state
+from tillroll.streaming import monthly_table
 from tillroll.streaming.feed import accepted_lines, ledger_of, run_feed_to_end
 
 #: Part of the folder name; raise it when a table's columns or rules change.
-TABLES_VERSION = 1
+TABLES_VERSION = 2
 
 _LOCK = threading.Lock()
 _MEMO: dict[tuple, "Warehouse"] = {}
@@ -119,6 +122,12 @@ class Warehouse:
         with self._lock:
             return self._persist("customers", T.build_customers(self.customer_products, self.orders, self.cfg.ref_time))
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """The product master: one name and code per product."""
+        with self._lock:
+            return self._persist("products", build_products(self.transactions, self.customer_products))
+
     @cached_property
     def cohorts(self) -> DataFrame:
         """Retention of every acquisition cohort in every month."""
@@ -146,6 +155,25 @@ class Warehouse:
                 self._feed_state = state
         return out
 
+    def monthly_transactions(self) -> DataFrame:
+        """Clean lines of sheets and feed, stored by month; loads that have landed since are added first."""
+        with self._lock:
+            started = find_paths(self.spark, self.path_of("by-month-*/_SUCCESS"))
+            path = started[0].removesuffix("/_SUCCESS") if started else self.path_of(f"by-month-{uuid.uuid4().hex[:12]}")
+            if not started:
+                monthly_table.write_by_month(monthly_table.sheet_rows(self.transactions), path)
+            monthly_table.add_loads(self.spark, path, self.feed, self.charge_codes)
+            return self.spark.read.parquet(path)
+
+    @cached_property
+    def month_summaries(self) -> DataFrame:
+        """A small summary of each month's clean lines, written once."""
+        with self._lock:
+            path = self.path_of("month-summaries")
+            if not find_paths(self.spark, f"{path}/_SUCCESS"):
+                summaries.write_summaries(self.transactions, path)
+            return summaries.read_summaries(self.spark, path)
+
     @property
     def feed_transactions(self) -> DataFrame:
         return accepted_lines(ledger_of(self.spark, self.feed_out))
@@ -155,7 +183,7 @@ class Warehouse:
         lines = self.feed_transactions
         with self._lock:
             state = self._feed_state
-            orders = self._persist(f"orders-with-feed-{state}", merge_feed_orders(self.orders, lines))
+            orders = self._persist(f"orders-with-feed-{state}", merge_feed_orders(self.orders, self.transactions, lines))
             products = self.customer_products.union(T.customer_products(lines))
             merged = T.build_customers(products, orders, ref_time)
             return orders, self._persist(f"customers-with-feed-{state}-{ref_time:%Y%m%d%H%M%S}", merged)

@@ -44,7 +44,16 @@ FEED_NAME = "invoice_feed"
 CHARGE_CODES_NAME = "charge_codes"
 
 FOOTERS_AT_ONCE = 16
-CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+# What the reader takes a field without quotes or content for, so that a quoted empty text stays a text.
+NO_VALUE = "\ue000null\ue000"
 
 
 class SchemaMismatch(ValueError):
@@ -111,7 +120,7 @@ def read_delimited(
 
     `options` go to Spark's CSV reader, such as `sep` or `timestampNTZFormat`.
     """
-    options = CSV_OPTIONS | options
+    options = CSV_OPTIONS | {"nullValue": NO_VALUE} | options
     names = names or {}
     types = {f.name: f.dataType for f in schema.fields}
     headers = spark.read.options(**options).csv(path).columns
@@ -120,6 +129,21 @@ def read_delimited(
     return check_schema(standardize_columns(df, names), schema, path)
 
 
+def write_delimited(df: DataFrame, path: str, **options: str) -> None:
+    """Write CSV that `read_delimited` reads back unchanged: null is nothing, an empty text is `""`."""
+    df.write.options(**CSV_OPTIONS | options).csv(path)
+
+
+def import_exports(spark: SparkSession, files: Mapping[str, str], **options: str) -> DataFrame:
+    """Raw lines of delimited exports, one file or folder for each sheet name.
+
+    Columns are found by their headings, in any order. Values are taken as they
+    are: ids stay text, 'nan' is a text, spaces and line breaks survive. A missing
+    heading or a value that doesn't fit its column fails the import.
+    """
+    return tag_and_union({name: read_delimited(spark, path, SHEET_SCHEMA, **options) for name, path in files.items()})
+
+
 @dataclass(frozen=True)
 class RetailSource:
     """Location of the raw tables: one dataset per table name, Parquet or, with suffix `.csv`, CSV."""
