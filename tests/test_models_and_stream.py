@@ -146,6 +146,6 @@ def test_merge_twice_changes_nothing(spark, mid_dir):
 
     w = Q._wh(spark, mid_dir)
     once, customers = w.with_feed(Q.FEED_REF_TIME)
-    twice = merge_feed_orders(once, w.feed_transactions)
+    twice = merge_feed_orders(once, w.transactions, w.feed_transactions)
     assert once.count() == twice.count() > w.orders.count() and once.exceptAll(twice).count() == 0
     assert customers.count() > w.customers.count()
