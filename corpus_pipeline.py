@@ -15,7 +15,7 @@ from tillroll.llm.decontaminate import drop_benchmark_text
 from tillroll.llm.mixing import cut_pieces, mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.quality import quality_verdicts
-from tillroll.llm.scratch import ROW, Scratch
+from tillroll.llm.scratch import ROW, Scratch, dropped_at_end
 from tillroll.llm.sharding import shard_documents
 
 
@@ -75,6 +75,7 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents in `base_dir`."""
     scratch, docs = Scratch(spark, "pipeline"), spark.read.parquet(f"{base_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):
-        docs = scratch.save(f"stage-{i}", stage(spark, docs, base_dir))
+        with dropped_at_end():
+            docs = scratch.save(f"stage-{i}", stage(spark, docs, base_dir))
         scratch.drop(f"stage-{i - 1}")
     return docs

@@ -45,3 +45,36 @@ def test_stages_judge_rows_with_null_and_repeated_ids_one_by_one(spark, tmp_path
     dealt = rows_of(corpus_pipeline.shard(spark, table(spark, repeated), ""))
     assert Counter((r["doc_id"], r["text"]) for r in dealt) == Counter(repeated)
     assert len({(r["shard"], r["slot"]) for r in dealt}) == len(repeated)
+
+
+def test_run_keeps_all_columns_and_leaves_one_written_table(spark, tmp_path):
+    rng = random.Random(5)
+    leaked = prose(rng, 60)
+    texts = [prose(rng, 60) for _ in range(30)] + [leaked, "too short", None]
+    rows = [(i, text, "en", "a", 7, "", "") for i, text in enumerate(texts + texts[:9])]
+    docs = spark.createDataFrame(rows, SCHEMA.replace("n_chars", "n_words")).withColumnRenamed("kept", "whole")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    made = []
+
+    class Watched(corpus_pipeline.Scratch):
+        def __init__(self, *args):
+            super().__init__(*args)
+            made.append(self)
+
+    corpus_pipeline.Scratch, plain = Watched, corpus_pipeline.Scratch
+    try:
+        result = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        corpus_pipeline.Scratch = plain
+    found = rows_of(result)
+    assert set(docs.columns) < set(result.columns) and {r["n_words"] for r in found} == {7}
+    assert {r["text"] for r in found if len(words(r["text"])) == 60} <= set(texts[:30])
+    assert abs(sum(len(words(r["text"])) for r in found) - 1.5 * 60 * 30) <= 32
+    assert [sorted(s.written) for s in made if s.written] == [["stage-4"]]
+
+
+def test_run_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -3,12 +3,13 @@
 Targets are tokens per source: shares of a budget by weight, where no source
 gives more than `passes` times its size and the rest is shared again by weight.
 
-Tokens are handed out in blocks of equal size. The k-th block of a source with
-target t has the quotient t / (2k - 1), and the blocks with the highest quotients
-are taken, down to the threshold at which a block is worth its tokens. How many
-of a source's blocks lie above a threshold has a closed form, so quotas need no
-ranking of blocks. Every output shard takes the next range of quotients, which
-gives it whole blocks of every source in nearly the mix's own proportions.
+Tokens are handed out in blocks of equal size, as many as the budget holds. The
+k-th block of a source with target t has the quotient t / (2k - 1), and the blocks
+with the highest quotients of all sources are taken. A source has
+floor(t / d + 1/2) blocks with a quotient of d / 2 or more, so quotas need no ranking
+of blocks: a search finds the divisor d at which they add up to the wanted number.
+Every output shard takes the next range of quotients, which gives it whole blocks
+of every source in nearly the mix's own proportions.
 
 Then a source's documents are laid end to end in a seeded random order, and its
 quotas are consecutive stretches of that line, which starts again at its end.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +60,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, pa
     )
 
 
-def blocks_before(target, shard, shards: int, block_words: int):
-    """Blocks of a source among the highest quotients given to shards before `shard`."""
-    return F.floor(target * shard / (shards * block_words) + 0.5)
+def find_divisors(claims: DataFrame, totals: Sequence[int]) -> list[float]:
+    """For each total, the divisor at which the rounded quotients of column `claim` add up to it.
+
+    Every step counts the blocks at many divisors in one pass over the sources.
+    """
+    facts = claims.agg(F.count("*"), F.sum("claim"), F.max("claim")).first()
+    low = np.array([facts[1] / (n + facts[0]) for n in totals])  # enough blocks here
+    high = np.full(len(totals), 2.0 * facts[2] + 1)  # none here
+    wanted = np.array(totals, np.float64)
+    found = np.where(wanted > 0, np.nan, np.inf)
+
+    for _ in range(12):
+        if not np.isnan(found).any():
+            break
+        tried = low[:, None] + (high - low)[:, None] * np.linspace(0, 1, 65)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(tried.shape)
+            for batch in batches:
+                for claim in np.array_split(batch.column("claim").to_numpy(), batch.num_rows // 512 + 1):
+                    total += np.floor(claim[:, None, None] / tried + 0.5).sum(axis=0)
+            yield pa.record_batch([pa.array([total.reshape(-1)])], names=["blocks"])
+
+        parts = claims.select("claim").mapInArrow(count, "blocks array<double>").collect()
+        blocks = np.sum([part.blocks for part in parts], axis=0).reshape(tried.shape)
+        for j in range(len(totals)):
+            at = int(np.searchsorted(-blocks[j], -wanted[j], "right"))  # first divisor with too few blocks
+            if blocks[j, at - 1] == wanted[j]:
+                found[j] = tried[j, at - 1]
+            low[j], high[j] = tried[j, at - 1], tried[j, min(at, 64)]
+    return [float(x) for x in np.where(np.isnan(found), high, found)]
 
 
 def mix_sources(
@@ -77,7 +107,8 @@ def mix_sources(
 
     `docs` needs doc_id, source and text; other columns are ignored. Words are runs
     of characters other than ASCII white space; texts without words, null included,
-    have size 0. A null source is a source of its own. Equal rows and seeds always
+    have size 0. A null source is a source of its own. `block_words` is the most words
+    of a block; small sources make blocks smaller. Equal rows and seeds always
     give the same mix; rows that repeat a doc_id are chosen one by one.
 
     Returns one row per input row: doc_id, size, source_size, target, taken (words
@@ -99,13 +130,23 @@ def mix_sources(
     )
     bins = scratch.save("bins", sized.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
     targets = source_targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights, budget, passes)
+    # Sources of equal claim would get their blocks all at once; a trace of their name's hash parts them.
+    trace = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / float(1 << 50)
+    targets = scratch.save("targets", targets.withColumn("claim", F.col("target") * (1 + trace)))
+    whole = targets.where("target > 0").agg(F.sum("target").alias("all"), F.min("target").alias("least")).first()
+    # The smallest source gets its share to a few per cent.
+    block = max(1, min(block_words, int((whole["least"] or 0) // 16)))
+    divisors = [float("inf")] * (shards + 1)
+    if whole["all"]:
+        totals = [round(whole["all"] * j / (shards * block)) for j in range(shards + 1)]
+        divisors = find_divisors(targets, totals)
     bounds = F.transform(
-        F.sequence(F.lit(0), F.lit(shards)),
-        lambda j: F.least(blocks_before(F.col("target"), j, shards, block_words) * block_words, F.col("source_size") * passes),
+        F.array(*map(F.lit, divisors)),
+        lambda d: F.least(F.floor(F.col("claim") / d + 0.5) * block, F.col("source_size") * passes),
     )
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     places = bins.withColumn("bin_start", F.coalesce(F.sum("bin_size").over(before), F.lit(0)))
-    targets = targets.withColumn("bounds", bounds).withColumnRenamed("source", "of_source")
+    targets = targets.withColumn("bounds", bounds).drop("claim").withColumnRenamed("source", "of_source")
     places = places.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
     places = places.withColumnRenamed("bin", "of_bin").drop("source", "bin_size")
     places = scratch.save("places", places)
@@ -136,15 +177,18 @@ def cut_pieces(docs: DataFrame, mixed: DataFrame, on: str = "doc_id") -> DataFra
     from their first to their last word. The column `on` of both tables must name one
     row; null is a name too.
     """
-    pieces = mixed.select(F.col(on).alias("of_doc"), F.col("size"), F.explode("pieces").alias("piece"))
-    pieces = pieces.select("of_doc", F.col("piece.from_word"), F.col("piece.n_words"), (F.col("piece.n_words") == F.col("size")).alias("whole"))
-    rows = docs.join(pieces, docs[on].eqNullSafe(pieces["of_doc"])).drop("of_doc")
+    # Names that no table has: all columns of the documents pass through.
+    of_doc, cuts = "__of_doc__", ["__from_word__", "__n_words__", "__whole__"]
+    pieces = mixed.select(F.col(on).alias(of_doc), F.col("size"), F.explode("pieces").alias("piece"))
+    values = F.col("piece.from_word"), F.col("piece.n_words"), F.col("piece.n_words") == F.col("size")
+    pieces = pieces.select(of_doc, *(value.alias(name) for value, name in zip(values, cuts)))
+    rows = docs.join(pieces, docs[on].eqNullSafe(pieces[of_doc])).drop(of_doc)
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, texts = find_words(part.column("text")), part.column("text").to_pylist()
-            for i, (begin, count, whole) in enumerate(zip(*(part.column(c).to_pylist() for c in ("from_word", "n_words", "whole")))):
+            for i, (begin, count, whole) in enumerate(zip(*(part.column(c).to_pylist() for c in cuts))):
                 if not whole:
                     first = words.first[i] + begin
                     texts[i] = words.data[words.start[first] : words.end[first + count - 1]].tobytes().decode()

@@ -7,6 +7,10 @@ folder's own expiry rule removes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,26 @@ from tillroll.session import new_run_path
 #: Column with a number of its own for each row, equal rows included.
 ROW = "__row__"
 
+_OPENED: ContextVar[list[Scratch] | None] = ContextVar("opened", default=None)
+
+
+@contextmanager
+def dropped_at_end() -> Iterator[None]:
+    """Delete, on leaving, the tables of every Scratch made inside; what is read later must be saved elsewhere."""
+    opened: list[Scratch] = []
+    before = _OPENED.set(opened)
+    try:
+        yield
+    finally:
+        _OPENED.reset(before)
+        for scratch in opened:
+            scratch.drop(*list(scratch.written))
+
 
 class Scratch:
     def __init__(self, spark: SparkSession, job: str):
+        if (opened := _OPENED.get()) is not None:
+            opened.append(self)
         self.spark = spark
         self.root = new_run_path(spark, job)
         self.written: set[str] = set()
