@@ -15,10 +15,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.scratch import Scratch
+from tillroll.llm.scratch import ROW, Scratch
+
+ATTEMPTS = 8
 
 #: Given names that mark a person; each is replaced by another one of its group.
 GIVEN_NAMES = {
@@ -88,7 +90,23 @@ PERSON = rf"(?<!\p{{L}})(?:{_GIVEN}(?:[ -](?:{_GIVEN}|\p{{Lu}}\.))*[ ]{_SURNAME}
 def person_names(text: Column) -> Column:
     """Given names and surnames of all people found in a text, word by word."""
     people = F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda m: F.regexp_replace(m, f"^{LEAD}", ""))
-    return F.array_distinct(F.flatten(F.transform(people, lambda m: F.regexp_extract_all(m, F.lit(rf"{NAME}(?!\.)"), F.lit(0)))))
+    names = F.array_distinct(F.flatten(F.transform(people, lambda m: F.regexp_extract_all(m, F.lit(rf"{NAME}(?!\.)"), F.lit(0)))))
+    nouns = F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}}){BEFORE_NOUN}[ ]({NAME})(?!\p{{L}})"), F.lit(1))
+    return F.when(F.size(names) > 0, F.array_except(names, nouns)).otherwise(names)
+
+
+#: Names that are also words. On their own, they count as names only inside a sentence.
+ALSO_WORDS = (
+    "Baker Banks Bell Berry Bill Bishop Black Brooks Brown Bush Carpenter Carter Chase Cook Cross Day Dean Drew Fields Fisher Ford Forest "
+    "Fox Frank Gold Good Grace Grant Gray Green Hall Heath Hill Hope Hunt Hunter Iris Ivy Jack Joy King Knight Lake Lane Lily Little Long "
+    "Love March Mark Marsh Mason Miller Moon Page Park Parks Pike Pollen Pope Porter Price Ray Read Rich Rivers Robin Rock Rose Sharp Short "
+    "Silver Smith Snow Stone Strong Summer Summers Taylor Walker Ward Waters Weaver Wells West White Will Winter Wise Wolf Wood Woods Young"
+).split()
+#: German words before a noun. A capitalised word that a text uses after one of them is a noun, not a surname.
+BEFORE_NOUN = (
+    r"(?:[Dd](?:er|ie|as|en|em|es)|(?:[Ee]|[Kk]e|[Mm]e|[Dd]e|[Ss]e)in(?:e[mnrs]?)?|[Ii]hre?[mnrs]?|[Uu]nsere?[mnrs]?"
+    r"|[Ii]m|[Aa]m|[Zz]u[mr]|[Vv]om|[Bb]eim|[Ii]ns|[Dd]iese[mnrs]?|[Vv]iele|[Aa]lle|[Ee]inige|[Mm]ehr|[Oo]hne)"
+)
 
 
 def other_given_names(key: str) -> dict[str, str]:
@@ -147,10 +165,20 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", person).otherwise(number)
 
 
+def _format(kind: Column, entity: Column) -> Column:
+    """What entities share that can be swapped for each other."""
+    plain = F.regexp_replace(F.regexp_replace(entity, "[0-9]", "0"), "[a-z]", "a")
+    return F.when(kind == "ip", "").otherwise(plain)
+
+
 def _assign(scratch: Scratch, entities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each (kind, entity), distinct from all others and from all entities."""
+    """One surrogate for each (kind, entity), distinct from all others and from all entities.
+
+    Where so many entities share a format that draws keep colliding, the entities of
+    that format are handed round among each other in a keyed order instead.
+    """
     left, given = entities, None
-    for attempt in range(64):
+    for attempt in range(ATTEMPTS):
         drawn = left.withColumn("new", surrogate(F.col("entity"), F.col("kind"), key, attempt))
         first = drawn.groupBy("kind", "new").agg(F.min("entity").alias("entity"))
         taken = entities.select("kind", F.col("entity").alias("new"))
@@ -160,7 +188,13 @@ def _assign(scratch: Scratch, entities: DataFrame, key: str) -> DataFrame:
         left = scratch.save(f"left-{attempt}", left.join(won, ["kind", "entity"], "left_anti"))
         if left.isEmpty():
             return given
-    raise ValueError("more entities of one format than the format has values")
+    form = _format(F.col("kind"), F.col("entity")).alias("form")
+    full = left.select("kind", form).distinct()
+    order = Window.partitionBy("kind", "form").orderBy(F.sha2(F.concat_ws("\n", F.lit(key), "entity"), 256))
+    everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    turned = entities.withColumn("form", form).join(full, ["kind", "form"], "left_semi")
+    turned = turned.withColumn("new", F.coalesce(F.lead("entity").over(order), F.first("entity").over(everyone)))
+    return given.withColumn("form", form).join(full, ["kind", "form"], "left_anti").drop("form").union(turned.select("kind", "entity", "new"))
 
 
 def _written_like(mention: Column, new: Column) -> Column:
@@ -183,14 +217,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     null and empty ones included, stay as they are. Repeated rows are replaced alike.
     A person is found by a known given name, a title or a phrase such as "my name is";
     each of the person's names is then replaced wherever the document has it as a word.
+    Names that are words too (Brown, Mark) are left where they begin a sentence,
+    and what a text uses as a German noun is no surname.
     Names next to each other count as one replacement.
     `key` is a secret; the same key gives the same surrogates for the same corpus.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     found = F.concat(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))), person_names(F.col("text")))
-    mentions = texts.select("row", F.explode(found).alias("mention"))
+    # Every text is searched and written once; only those with mentions are touched again.
+    texts = scratch.number_rows(texts.withColumn("mentions", F.coalesce(found, F.array().cast("array<string>"))))
+    some = texts.where(F.size("mentions") > 0)
+    mentions = some.select(F.col(ROW).alias("row"), F.explode("mentions").alias("mention"))
     mentions = mentions.select("row", "mention", _kind(F.col("mention")).alias("kind"), identity(F.col("mention")).alias("entity"))
     mentions = scratch.save("mentions", mentions.distinct())
     others = F.create_map(*[F.lit(x) for pair in other_given_names(key).items() for x in pair])
@@ -198,10 +236,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     entities = scratch.save("entities", mentions.where(given.isNull()).select("kind", "entity").distinct())
     new = mentions.join(_assign(scratch, entities, key), ["kind", "entity"], "left").withColumn("new", F.coalesce(given, "new"))
     pair = F.struct("mention", _written_like(F.col("mention"), F.col("new")).alias("new"))
-    names = F.array_join(F.collect_set(F.when(F.col("kind") == "person", F.col("mention"))), "|").alias("names")
-    swaps = new.groupBy(F.col("row").alias("of_row")).agg(F.map_from_entries(F.collect_list(pair)).alias("swaps"), names)
-    joined = texts.join(scratch.save("swaps", swaps), F.col("row") == F.col("of_row"), "left")
-    name = F.concat(F.lit("(?:"), "names", F.lit(r")(?!\p{L})"))
+
+    def listed(also_words: bool) -> Column:
+        chosen = (F.col("kind") == "person") & (F.col("mention").isin(ALSO_WORDS) == also_words)
+        return F.array_join(F.collect_set(F.when(chosen, F.col("mention"))), "|")
+
+    swaps = new.groupBy(F.col("row").alias("of_row")).agg(
+        F.map_from_entries(F.collect_list(pair)).alias("swaps"), listed(False).alias("names"), listed(True).alias("words")
+    )
+    joined = some.join(scratch.save("swaps", swaps), F.col(ROW) == F.col("of_row"))
+    # A name that is a word too stands for a person next to another name, or inside a sentence.
+    every = F.concat_ws("|", *(F.nullif(F.col(c), F.lit("")) for c in ("names", "words")))
+    beside = F.concat(F.lit(r"(?:(?<=(?<!\p{L})(?:"), every, F.lit(r")[ -])|(?=\p{L}+[ -](?:"), every, F.lit(r")(?!\p{L}))|(?<=[\p{L},][ ]))(?:"))
+    word = F.when(F.col("words") != "", F.concat(beside, "words", F.lit(")")))
+    plain = F.when(F.col("names") != "", F.concat(F.lit("(?:"), "names", F.lit(")")))
+    name = F.concat(F.lit("(?:"), F.concat_ws("|", plain, word), F.lit(r")(?!\p{L})"))
     one = F.concat(F.lit(ENTITY + r"|(?<!\p{L})"), name)
     several = F.concat(one, F.lit("(?:[ -]"), name, F.lit(")*"))
 
@@ -209,9 +258,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         new = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda m: F.coalesce(F.element_at("swaps", m), m))
         return F.array_join(F.zip_with(F.split("text", pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
-    some, named = F.col("swaps").isNotNull(), F.col("names") != ""
-    return joined.select(
+    named = every != ""
+    changed = joined.select(
         "doc_id",
-        F.when(named, replaced(one)).when(some, replaced(F.lit(ENTITY))).otherwise(F.col("text")).alias("text"),
-        F.when(named, F.regexp_count("text", several)).when(some, F.regexp_count("text", F.lit(ENTITY))).otherwise(0).cast("long").alias("n_replaced"),
+        F.when(named, replaced(one)).otherwise(replaced(F.lit(ENTITY))).alias("text"),
+        F.when(named, F.regexp_count("text", several)).otherwise(F.regexp_count("text", F.lit(ENTITY))).cast("long").alias("n_replaced"),
     )
+    return changed.union(texts.where(F.size("mentions") == 0).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")))
