@@ -1,8 +1,8 @@
 """Chat data of many layouts as one training format.
 
 Instruction, prompt and message tables name and nest the same things differently.
-The nested field paths of a table's schema are hashed, and the hash selects a
-declarative mapping, written in SQL, to canonical turns of role and text.
+The nested field paths of a table's schema that can hold turns are hashed, and the
+hash selects a declarative mapping, written in SQL, to canonical turns of role and text.
 
 The template marks turns with control strings. Control strings inside texts are
 broken up reversibly, so a formatted conversation always reads back exactly.
@@ -42,32 +42,54 @@ def _pair(user: str, assistant: str) -> str:
 
 _NAMED = "CASE lower(m.from) WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END"
 _ASKED = "concat_ws('\\n\\n', instruction, nullif(input, ''))"
-#: Field paths of a layout, and the SQL that gives its turns. Rows of a turn table are gathered first.
+#: Field paths of a layout, and the SQL that gives its turns.
 LAYOUTS = {
     ("messages[].content", "messages[].role"): "transform(messages, m -> struct(m.role, m.content AS text))",
     ("conversations[].from", "conversations[].value"): f"transform(conversations, m -> struct({_NAMED} AS role, m.value AS text))",
     ("input", "instruction", "output"): _pair(_ASKED, "output"),
     ("instruction", "output"): _pair("instruction", "output"),
+    ("input", "output"): _pair("input", "output"),
     ("completion", "prompt"): _pair("prompt", "completion"),
     ("prompt", "response"): _pair("prompt", "response"),
     ("answer", "question"): _pair("question", "answer"),
-    ("role", "text", "turn"): "transform(array_sort(collect_list(struct(turn, role, text))), m -> struct(m.role, m.text))",
 }
-MAPPINGS = {fingerprint(list(paths)): mapping for paths, mapping in LAYOUTS.items()}
+#: Fields that any of these may have besides, and the turns they put first.
+BEFORE = {
+    "system": "filter(array(struct('system' AS role, system AS text)), s -> s.text != '')",
+    "history[][]": "coalesce(flatten(transform(history, h -> " + _pair("get(h, 0)", "get(h, 1)") + ")), array())",
+}
+#: A table with a row for each turn; its rows are gathered first.
+TURN_TABLE = {("role", "text", "turn"): "transform(array_sort(collect_list(struct(turn, role, text))), m -> struct(m.role, m.text))"}
+
+
+def _mappings() -> dict[str, str]:
+    found = {fingerprint(list(paths)): mapping for paths, mapping in TURN_TABLE.items()}
+    for paths, mapping in LAYOUTS.items():
+        for extra in ([], ["system"], ["history[][]"], ["system", "history[][]"]):
+            parts = [f"CAST({part} AS {TURNS})" for part in (*(BEFORE[e] for e in extra), mapping)]
+            found[fingerprint([*paths, *extra])] = f"concat({', '.join(parts)})"
+    return found
+
+
+MAPPINGS = _mappings()
+#: All field paths that hold turns in some layout; others are taken for metadata.
+TURN_FIELDS = {path for paths in (*LAYOUTS, *TURN_TABLE) for path in paths} | set(BEFORE)
 
 
 def canonical_turns(chats: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """Conversations as rows (conv_id, turns); turns are structs of role and text.
 
-    The first layout all of whose fields are there is taken; other columns are ignored. In a table with a row per turn, rows of one id, null included, are one
+    The table's field paths that can hold turns are hashed, and the hash selects the
+    mapping. So a system prompt or a history is never lost: if the fields form no known
+    layout, ValueError names them; drop those that hold no turns. All other columns are
+    ignored. In a table with a row per turn, rows of one id, null included, are one
     conversation in order of turn, then role and text; repeated rows repeat. A null
-    list of messages has no turns. An unknown layout raises ValueError.
+    list of messages has no turns.
     """
-    have = set(field_paths(chats.schema))
-    marks = (fingerprint([path for path in paths if path in have]) for paths in LAYOUTS)
-    mapping = next((MAPPINGS[mark] for mark in marks if mark in MAPPINGS), None)
+    held = [path for path in field_paths(chats.schema) if path in TURN_FIELDS and path != id_column.lower()]
+    mapping = MAPPINGS.get(fingerprint(held))
     if mapping is None:
-        raise ValueError(f"no mapping for the fields {sorted(have)}")
+        raise ValueError(f"no mapping for the fields {held} of {chats.columns}")
     turns = F.coalesce(F.expr(mapping).cast(TURNS), F.array().cast(TURNS)).alias("turns")
     if "collect_list" in mapping:
         return chats.groupBy(F.col(id_column).alias("conv_id")).agg(turns)
