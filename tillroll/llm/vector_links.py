@@ -56,8 +56,8 @@ def _cells(pivots: dict[str, np.ndarray], reach: float, radius: dict[str, np.nda
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spaces = np.array(batch.column("space").to_pylist(), object)
-            for space in set(spaces):
+            spaces = np.array([s if s in pivots else "" for s in batch.column("space").to_pylist()], object)
+            for space in set(spaces):  # all spaces of one cell go together, however many there are
                 part = batch.filter(pa.array(spaces == space))
                 angles = np.zeros((part.num_rows, 1))
                 if space in pivots:
