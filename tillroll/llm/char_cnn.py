@@ -41,11 +41,18 @@ class CharCnn:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * logits + self.scale[1], -30, 30)))
 
 
-def train(codes: np.ndarray, labels: np.ndarray, recall: float, epochs: int = 12, seed: int = 0) -> CharCnn:
-    """Fit on four fifths of the rows; calibrate and set the threshold on the rest."""
+def train(
+    codes: np.ndarray, labels: np.ndarray, recall: float, finding: np.ndarray | None = None, epochs: int = 12, seed: int = 0
+) -> CharCnn:
+    """Fit on four fifths of the findings; calibrate and set the threshold on the rest.
+
+    `finding` numbers what each row shows, so that views of one finding stay on one side; by default each row is its own.
+    """
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(codes))
-    held, fit = order[: len(order) // 5], order[len(order) // 5 :]
+    finding = np.arange(len(codes)) if finding is None else finding
+    numbers = rng.permutation(finding.max() + 1)
+    out = np.isin(finding, numbers[: len(numbers) // 5])
+    held, fit = np.flatnonzero(out), np.flatnonzero(~out)
     model = CharCnn(
         rng.normal(0, 0.1, (WIDTH, CODES, FILTERS)).astype(np.float32),
         np.zeros(FILTERS, np.float32),
@@ -68,7 +75,10 @@ def train(codes: np.ndarray, labels: np.ndarray, recall: float, epochs: int = 12
             down *= active > 0
             slopes = [np.zeros_like(model.table), down.sum(axis=(0, 1)), pooled.T @ error]
             for k in range(WIDTH):
-                np.add.at(slopes[0][k], x[:, k : k + places].reshape(-1), down.reshape(-1, FILTERS))
+                seen = x[:, k : k + places].reshape(-1)
+                order = np.argsort(seen, kind="stable")
+                codes_seen, begins = np.unique(seen[order], return_index=True)
+                slopes[0][k][codes_seen] = np.add.reduceat(down.reshape(-1, FILTERS)[order], begins)
             for w, slope, m, v in zip(weights, slopes, first, second):  # Adam
                 m += 0.1 * (slope - m)
                 v += 0.001 * (slope * slope - v)
