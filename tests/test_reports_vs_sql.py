@@ -8,14 +8,16 @@ import pytest
 
 from conftest import compare_with_sql, duck
 from tillroll.operators import (
-    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm, tables, timeseries,
+    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, migration, product, returns, rfm, stock,
+    tables, timeseries,
 )
 from tillroll.plans import queries as Q
 from tillroll.streaming import feed as feed_stream
 from tillroll.streaming import monthly_table
 
 MODULES = [
-    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm, tables, timeseries, feed_stream,
+    audit, basket, cleaning, cohort, dashboard, feed, geo, kpi, lifecycle, migration, product, returns, rfm, stock,
+    tables, timeseries, feed_stream,
     monthly_table,
 ]
 

@@ -14,8 +14,8 @@ from tillroll.config import Config
 import datetime as dt
 
 from tillroll.operators import (
-    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, product, returns, rfm,
-    seasonal, summaries, survival, taxonomy, timeseries,
+    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, migration, product, returns,
+    rfm, seasonal, stock, summaries, survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
 from tillroll.streaming import monthly_table
@@ -268,6 +268,10 @@ def absolute_recency_flag(spark, base_dir, threshold_days: int = 90):
     return rfm.absolute_recency_flag(_segments(spark, base_dir, intended=True), threshold_days)
 
 
+def segment_migration(spark, base_dir):
+    return migration.segment_migration(_wh(spark, base_dir).orders)
+
+
 # --- products and countries ---------------------------------------------------------
 
 def product_performance(spark, base_dir, cfg: Config = DEFAULT):
@@ -458,6 +462,14 @@ def cross_sell_recommendations(spark, base_dir, n: int = 5):
     return basket.cross_sell_recommendations(w.customer_products.select("customer_id", "stock_code").distinct(), rules, n)
 
 
+def stock_levels(spark, base_dir):
+    """Stock levels; their loss and that of repeating the recent units are kept beside the clean tables."""
+    w = _wh(spark, base_dir)
+    levels = stock.stock_levels(stock.sold_lines(w.raw_groups))
+    stock.forecast_losses(levels).write.mode("overwrite").json(w.path_of("stock_level_losses"))
+    return levels
+
+
 def cohort_survival_curve(spark, base_dir):
     return survival.cohort_survival_curve(_wh(spark, base_dir).orders)
 
