@@ -14,7 +14,7 @@ from tillroll.config import Config
 import datetime as dt
 
 from tillroll.operators import (
-    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, kpi, lifecycle, migration, product, returns,
+    approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, intervals, kpi, lifecycle, migration, product, returns,
     rfm, seasonal, stock, summaries, survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
@@ -272,6 +272,10 @@ def segment_migration(spark, base_dir):
     return migration.segment_migration(_wh(spark, base_dir).orders)
 
 
+def segment_share_intervals(spark, base_dir):
+    return intervals.segment_share_intervals(_segments(spark, base_dir))
+
+
 # --- products and countries ---------------------------------------------------------
 
 def product_performance(spark, base_dir, cfg: Config = DEFAULT):
