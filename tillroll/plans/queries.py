@@ -15,7 +15,7 @@ import datetime as dt
 
 from tillroll.operators import (
     approx, audit, basket, churn, cleaning, clv, cohort, dashboard, feed, geo, intervals, kpi, lifecycle, migration, product, returns,
-    rfm, seasonal, stock, summaries, survival, taxonomy, timeseries,
+    rfm, seasonal, summaries, survival, taxonomy, timeseries,
 )
 from tillroll.streaming import feed as feed_stream
 from tillroll.streaming import monthly_table
@@ -468,10 +468,7 @@ def cross_sell_recommendations(spark, base_dir, n: int = 5):
 
 def stock_levels(spark, base_dir):
     """Stock levels; their loss and that of repeating the recent units are kept beside the clean tables."""
-    w = _wh(spark, base_dir)
-    levels = stock.stock_levels(stock.sold_lines(w.raw_groups))
-    stock.forecast_losses(levels).write.mode("overwrite").json(w.path_of("stock_level_losses"))
-    return levels
+    return _wh(spark, base_dir).stock_levels
 
 
 def cohort_survival_curve(spark, base_dir):

@@ -28,6 +28,7 @@ from tillroll.operators.cleaning import cleaning_log_of, cleaning_rejects_of, gr
 from tillroll.operators.cohort import cohort_retention_full
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import build_products
+from tillroll.operators.stock import forecast_losses, sold_lines, stock_levels
 from tillroll.session import find_paths, scratch_path
 from tillroll.sources.raw import CHARGE_CODES_NAME, FEED_NAME, SHEET_NAMES, RetailSource, load_raw_sheets, source_state
 from tillroll.streaming import monthly_table
@@ -128,6 +129,14 @@ class Warehouse:
         with self._lock:
             return self._persist("products", build_products(self.transactions, self.customer_products))
 
+    @cached_property
+    def stock_levels(self) -> DataFrame:
+        """Units of each product to keep in stock; what they cost is recorded with them."""
+        with self._lock:
+            levels = self._persist("stock_levels", stock_levels(sold_lines(self.raw_groups)))
+            self._persist("stock_level_losses", forecast_losses(levels))
+            return levels
+
     @cached_property
     def cohorts(self) -> DataFrame:
         """Retention of every acquisition cohort in every month."""
