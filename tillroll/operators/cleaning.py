@@ -6,8 +6,7 @@ accounts (after stripping whitespace), (4) quantity <= 0 or null, (5) price <= 0
 
 ``clean_lines`` is the plain filter chain: Catalyst pushes the row filters into
 the Parquet scan and below the de-duplication. The ledger and the quarantine
-are answered from one grouped pass over the raw rows (identical rows collapse
-map-side, so even a huge group of copies costs one row per task).
+are answered from one grouped pass over the raw rows.
 """
 
 from __future__ import annotations
@@ -45,6 +44,16 @@ def drop_charge_lines(df: DataFrame, charge_codes: DataFrame) -> DataFrame:
     return df.withColumn("_ck", charge_key("stock_code")).join(codes, on="_ck", how="left_anti").drop("_ck")
 
 
+def deal_out(lines: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """Lines shuffled by ``keys`` before they are grouped by these and more columns.
+
+    Where few lines fall together, grouping them where they are read saves no
+    traffic and holds nearly all lines of a scan task in memory. ``tasks`` bounds
+    what a task gets; without it the session's setting counts.
+    """
+    return lines.repartition(tasks, *keys) if tasks else lines.repartition(*keys)
+
+
 def dedupe_exact(raw: DataFrame, cross_source: bool = False) -> DataFrame:
     """Step 1: one copy of each identical row (source_sheet in the key unless cross_source)."""
     if not cross_source:
@@ -72,16 +81,19 @@ def failing_step(charge_col: str = "_charge_code") -> Column:
     )
 
 
-def grouped_raw(raw: DataFrame, charge_codes: DataFrame) -> DataFrame:
+def grouped_raw(raw: DataFrame, charge_codes: DataFrame, tasks: int | None = None) -> DataFrame:
     """The line ledger: distinct raw rows with their verdict.
 
     Columns: the raw columns, ``_copies`` (identical rows), ``_is_charge``
     (the stock code is a charge code) and ``reason`` (first of steps 2-6 the
-    row fails, NULL for a clean line). One shuffle on the full row serves the
+    row fails, NULL for a clean line). One shuffle of the lines serves the
     cleaning ledger, the rejects, the duplicate and quality audits and the
     clean lines themselves.
+
+    An invoice's lines, dealt out together, take less room in the shuffle and in
+    the files.
     """
-    g = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    g = deal_out(raw.select(*RAW_COLUMNS), ["invoice"], tasks).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     g = _with_charge_flag(g, charge_codes)
     return g.withColumns({"reason": failing_step(), "_is_charge": F.col("_charge_code").isNotNull()}).drop("_charge_code")
 
@@ -92,15 +104,15 @@ def clean_lines_of(groups: DataFrame) -> DataFrame:
     return ok.withColumn("customer_id", strip_ws("customer_id")).select(*RAW_COLUMNS)
 
 
-def clean_lines_cross_source_of(groups: DataFrame) -> DataFrame:
+def clean_lines_cross_source_of(groups: DataFrame, tasks: int | None = None) -> DataFrame:
     """``clean_lines(cross_source=True)`` from the line ledger.
 
     A row's verdict does not depend on its sheet, so the accepted distinct
     rows are collapsed over the sheet afterwards (keeping the smallest tag);
     the shuffle moves distinct clean rows, not raw rows.
     """
-    ok = groups.filter(F.col("reason").isNull())
-    one = ok.groupBy(*LINE_COLUMNS).agg(F.min("source_sheet").alias("source_sheet"))
+    ok = groups.filter(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    one = deal_out(ok, ["invoice"], tasks).groupBy(*LINE_COLUMNS).agg(F.min("source_sheet").alias("source_sheet"))
     return one.withColumn("customer_id", strip_ws("customer_id")).select(*RAW_COLUMNS)
 
 

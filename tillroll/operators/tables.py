@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import add_date_features
 from tillroll.functions.numeric import MONEY, line_revenue, money, ratio
-from tillroll.operators.cleaning import clean_lines, clean_lines_cross_source_of, clean_lines_of
+from tillroll.operators.cleaning import clean_lines, clean_lines_cross_source_of, clean_lines_of, deal_out
 
 TX_COLUMNS = [
     "invoice", "stock_code", "description", "quantity", "price", "revenue", "invoice_date",
     "invoice_date_only", "invoice_year", "invoice_month", "invoice_yearmonth", "day_of_week",
     "customer_id", "country",
 ]
-ORDER_KEYS = [
-    "invoice", "customer_id", "country", "invoice_date_only", "invoice_year", "invoice_month",
-    "invoice_yearmonth", "day_of_week",
-]
+ORDER_KEYS = ["invoice", "customer_id", "country", "invoice_date_only"]
 ORDER_COLUMNS = [
     "invoice", "customer_id", "country", "invoice_date", "invoice_date_only", "invoice_year",
     "invoice_month", "invoice_yearmonth", "day_of_week", "line_item_count", "distinct_products",
@@ -47,35 +44,37 @@ def build_transactions(raw: DataFrame, charge_codes: DataFrame, cross_source: bo
     return add_line_fields(clean_lines(raw, charge_codes, cross_source))
 
 
-def transactions_of(groups: DataFrame, cross_source: bool = False) -> DataFrame:
+def transactions_of(groups: DataFrame, cross_source: bool = False, tasks: int | None = None) -> DataFrame:
     """``build_transactions`` from the line ledger of ``cleaning.grouped_raw``."""
     if cross_source:
-        return add_line_fields(clean_lines_cross_source_of(groups))
+        return add_line_fields(clean_lines_cross_source_of(groups, tasks))
     return add_line_fields(clean_lines_of(groups))
 
 
-def build_orders(tx: DataFrame) -> DataFrame:
+def build_orders(tx: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per (invoice, customer, country, date) group of clean lines.
 
     Carries ``last_line_at`` (latest line time) besides the published columns
     so customer recency can be taken from orders instead of lines.
     """
-    return tx.groupBy(*ORDER_KEYS).agg(
+    lines = tx.select(*ORDER_KEYS, "invoice_date", "stock_code", "quantity", "revenue")
+    orders = deal_out(lines, ["invoice"], tasks).groupBy(*ORDER_KEYS).agg(
         F.min("invoice_date").alias("invoice_date"),
         F.max("invoice_date").alias("last_line_at"),
         F.count(F.lit(1)).alias("line_item_count"),
         F.count_distinct("stock_code").alias("distinct_products"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("revenue").cast(MONEY).alias("order_revenue"),
-    ).select(*ORDER_COLUMNS, "last_line_at")
+    )
+    return add_date_features(orders).select(*ORDER_COLUMNS, "last_line_at")
 
 
-def customer_products(tx: DataFrame) -> DataFrame:
+def customer_products(tx: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct (customer_id, country, stock_code) of clean lines."""
-    return tx.select("customer_id", "country", "stock_code").distinct()
+    return deal_out(tx.select("customer_id", "country", "stock_code"), ["customer_id", "stock_code"], tasks).distinct()
 
 
-def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) -> DataFrame:
+def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime, tasks: int | None = None) -> DataFrame:
     """One row per (customer_id, country), plus ``last_purchase_at`` (latest line time).
 
     Order-level measures come from the orders table (one row per order, far
@@ -94,7 +93,7 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime) ->
         F.sum("order_revenue").cast(MONEY).alias("lifetime_revenue"),
     )
     products = (
-        customer_products(tx)
+        customer_products(tx, tasks)
         .groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("total_products"))
     )
     out = per_order.join(products, ["customer_id", "country"], "inner")

@@ -37,6 +37,9 @@ from tillroll.streaming.feed import accepted_lines, ledger_of, run_feed_to_end
 #: Part of the folder name; raise it when a table's columns or rules change.
 TABLES_VERSION = 2
 
+#: Raw lines dealt to one task when lines are grouped, so that a task's memory doesn't grow with the source.
+LINES_A_TASK = 250_000
+
 _LOCK = threading.Lock()
 _MEMO: dict[tuple, "Warehouse"] = {}
 
@@ -80,11 +83,16 @@ class Warehouse:
     def charge_codes(self) -> DataFrame:
         return self.source.charge_codes(self.spark)
 
+    @cached_property
+    def tasks(self) -> int:
+        """Number of tasks that lines are dealt out to; counting the raw lines reads no column."""
+        return max(self.spark.sparkContext.defaultParallelism, -(-self.raw.count() // LINES_A_TASK))
+
     @cached_property
     def raw_groups(self) -> DataFrame:
         """The line ledger: distinct raw rows, their copy count and verdict."""
         with self._lock:
-            return self._persist("raw_groups", grouped_raw(self.raw, self.charge_codes))
+            return self._persist("raw_groups", grouped_raw(self.raw, self.charge_codes, self.tasks))
 
     @cached_property
     def cleaning_log(self) -> DataFrame:
@@ -110,18 +118,19 @@ class Warehouse:
     @cached_property
     def orders(self) -> DataFrame:
         with self._lock:
-            return self._persist("orders", T.build_orders(self.transactions))
+            return self._persist("orders", T.build_orders(self.transactions, self.tasks))
 
     @cached_property
     def customer_products(self) -> DataFrame:
         """Which products each customer has bought, once each."""
         with self._lock:
-            return self._persist("customer_products", T.customer_products(self.transactions))
+            return self._persist("customer_products", T.customer_products(self.transactions, self.tasks))
 
     @cached_property
     def customers(self) -> DataFrame:
         with self._lock:
-            return self._persist("customers", T.build_customers(self.customer_products, self.orders, self.cfg.ref_time))
+            customers = T.build_customers(self.customer_products, self.orders, self.cfg.ref_time, self.tasks)
+            return self._persist("customers", customers)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -194,7 +203,7 @@ class Warehouse:
             state = self._feed_state
             orders = self._persist(f"orders-with-feed-{state}", merge_feed_orders(self.orders, self.transactions, lines))
             products = self.customer_products.union(T.customer_products(lines))
-            merged = T.build_customers(products, orders, ref_time)
+            merged = T.build_customers(products, orders, ref_time, self.tasks)
             return orders, self._persist(f"customers-with-feed-{state}-{ref_time:%Y%m%d%H%M%S}", merged)
 
 
