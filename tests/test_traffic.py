@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from frames import CHARGE_CODES, frame, line, ts
 
+from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
 
@@ -45,3 +46,14 @@ def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, ste
     keys, below = exchanges(found, capsys)
     assert keys == [key] and "Aggregate" not in below
     assert found.count() == rows
+
+
+def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
+    bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
+    rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]
+    rules = spark.createDataFrame(rules, "antecedent string, consequent string, both long, n long, baskets long")
+    found = cross_sell_recommendations(bought, rules, tasks=3)
+    keys, _ = exchanges(found, capsys)
+    assert [k for k in keys if k == "customer_id"] == ["customer_id"] and set(keys) <= {"customer_id", "antecedent"}
+    got = {(r.customer_id, r.rank, r.stock_code, r.because_of) for r in found.collect()}
+    assert got == {("c", 1, "x", "b"), ("d", 1, "b", "a"), ("d", 2, "x", "a")}

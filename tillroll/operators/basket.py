@@ -17,7 +17,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import deal_out
 from tillroll.operators.scalars import attach_row, broadcast_if_small
+from tillroll.session import new_run_path
 
 MIN_SUPPORT = 0.01
 PRODUCT_BLOCK = 2048  # products whose pairs a task counts in one matrix
@@ -99,14 +101,16 @@ def _pair_counter(blocks: int, size: int):
     return count
 
 
-def pair_counts(tx: DataFrame, min_support: float, block: int = PRODUCT_BLOCK) -> DataFrame:
+def pair_counts(tx: DataFrame, min_support: float, block: int = PRODUCT_BLOCK, tasks: int | None = None) -> DataFrame:
     """Product pairs (a < b) in at least `min_support` of the baskets: both, n_a, n_b and the basket count.
 
     Only products that are frequent themselves can form such a pair. Their supports
     add up to less than the mean basket size, so there are at most that many
     divided by `min_support`, however large the data.
     """
-    lines = tx.select("invoice", "stock_code").distinct().checkpoint()
+    path = new_run_path(tx.sparkSession, "baskets")
+    deal_out(tx.select("invoice", "stock_code"), ["invoice"], tasks).distinct().write.parquet(path)
+    lines = tx.sparkSession.read.parquet(path)
     baskets = lines.agg(F.count_distinct("invoice")).first()[0]
     products = lines.groupBy("stock_code").agg(F.count("*").alias("n"))
     frequent = products.where(F.col("n") / F.lit(baskets) >= F.lit(float(min_support))).orderBy("stock_code").collect()
@@ -148,27 +152,33 @@ def market_basket_pairs(tx: DataFrame, min_support: float = MIN_SUPPORT) -> Data
     )
 
 
-def cross_sell_recommendations(bought: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+def cross_sell_recommendations(bought: DataFrame, rules: DataFrame, n: int = 5, tasks: int | None = None) -> DataFrame:
     """The `n` best products for each customer that go with what they bought and that they haven't bought.
 
-    `bought` has distinct (customer_id, stock_code), `rules` comes from
+    `bought` has (customer_id, stock_code), `rules` comes from
     `pair_rules`. A product counts with the strongest rule that leads to it, ties by
     antecedent; products rank by confidence, ties by code. Confidences are
     compared as decimals of 19 places, which tell apart all ratios of up to three
     billion baskets.
+
+    What a customer bought is brought together first. The many products that rules
+    lead to, and those among them that the customer has, stay in that task.
     """
     whole = lambda c: F.col(c).cast("decimal(18,0)")
     rules = rules.select(
         "antecedent", "consequent", (F.col("both") / F.col("n")).alias("confidence"), (whole("both") / whole("n")).alias("exact")
-    )
-    rules = broadcast_if_small(rules, MAX_BROADCAST_RULES)
+    ).checkpoint()
+    # A product leads to itself without a reason: so a customer's own products are known.
+    itself = rules.select(F.col("consequent").alias("antecedent"), "consequent").distinct()
+    rules = broadcast_if_small(rules.unionByName(itself, allowMissingColumns=True), MAX_BROADCAST_RULES)
     # The strongest rule is the least struct: highest confidence first, then the lowest antecedent.
     reason = F.struct((-F.col("exact")).alias("order"), F.col("antecedent").alias("because_of"), "confidence")
-    found = bought.withColumnRenamed("stock_code", "antecedent").join(rules, "antecedent")
-    found = found.groupBy("customer_id", F.col("consequent").alias("stock_code")).agg(F.min(reason).alias("reason"))
-    found = found.join(bought, ["customer_id", "stock_code"], "left_anti")
+    found = deal_out(bought.withColumnRenamed("stock_code", "antecedent"), ["customer_id"], tasks).join(rules, "antecedent")
+    found = found.groupBy("customer_id", F.col("consequent").alias("stock_code")).agg(
+        F.min(F.when(F.col("exact").isNotNull(), reason)).alias("reason"), F.max(F.col("exact").isNull()).alias("own")
+    )
     best = Window.partitionBy("customer_id").orderBy("reason.order", "stock_code")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+    return found.where(~F.col("own")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "customer_id", "rank", "stock_code", "reason.confidence", "reason.because_of"
     )
 

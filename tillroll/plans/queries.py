@@ -462,8 +462,8 @@ def market_basket_pairs(spark, base_dir, min_support: float = 0.01):
 
 def cross_sell_recommendations(spark, base_dir, n: int = 5):
     w = _wh(spark, base_dir)
-    rules = basket.pair_rules(basket.pair_counts(w.transactions, basket.MIN_SUPPORT))
-    return basket.cross_sell_recommendations(w.customer_products.select("customer_id", "stock_code").distinct(), rules, n)
+    rules = basket.pair_rules(basket.pair_counts(w.transactions, basket.MIN_SUPPORT, tasks=w.tasks))
+    return basket.cross_sell_recommendations(w.customer_products.select("customer_id", "stock_code"), rules, n, w.tasks)
 
 
 def stock_levels(spark, base_dir):
