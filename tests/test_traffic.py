@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from frames import CHARGE_CODES, frame, line, ts
 
+from tillroll.operators.audit import duplicate_count_of
 from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
@@ -37,8 +38,9 @@ def test_raw_lines_are_grouped_after_one_shuffle(groups, capsys):
     [
         (lambda g: build_orders(transactions_of(g), 3), "invoice", 20),
         (lambda g: customer_products(transactions_of(g), 3), "customer_id", 50),
+        (lambda g: duplicate_count_of(g, 3), "invoice", 1),
     ],
-    ids=["orders", "customer_products"],
+    ids=["orders", "customer_products", "duplicate_count"],
 )
 def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, step, key, rows):
     groups.write.parquet(str(tmp_path / "groups"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, money, pct
 from tillroll.functions.text import is_cancellation
-from tillroll.operators.cleaning import RAW_COLUMNS, _with_charge_flag, grouped_raw
+from tillroll.operators.cleaning import RAW_COLUMNS, _with_charge_flag, deal_out, grouped_raw
 from tillroll.operators.ranking import exact_percentiles
 from tillroll.operators.scalars import combine_rows, fail_unless
 from tillroll.sources.raw import LINE_COLUMNS
@@ -43,11 +43,13 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
     return duplicate_count_of(raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
 
 
-def duplicate_count_of(g9: DataFrame) -> DataFrame:
-    """``duplicate_count`` from distinct raw rows with their ``_copies`` (the line ledger)."""
-    g8 = g9.groupBy(*LINE_COLUMNS).agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"),
-        F.count_distinct("source_sheet").alias("_sheets"),
+def duplicate_count_of(g9: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``duplicate_count`` from distinct raw rows with their ``_copies`` (the line ledger).
+
+    As rows are distinct, those of a line each have another sheet.
+    """
+    g8 = deal_out(g9.select(*RAW_COLUMNS, "_copies"), ["invoice"], tasks).groupBy(*LINE_COLUMNS).agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"), F.count("source_sheet").alias("_sheets")
     )
     return g8.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),

@@ -119,7 +119,8 @@ def null_audit(spark, base_dir):
 
 
 def duplicate_count(spark, base_dir):
-    return audit.duplicate_count_of(_wh(spark, base_dir).raw_groups)
+    w = _wh(spark, base_dir)
+    return audit.duplicate_count_of(w.raw_groups, w.tasks)
 
 
 def cancellation_audit(spark, base_dir):
