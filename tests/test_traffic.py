@@ -8,6 +8,7 @@ from frames import CHARGE_CODES, frame, line, ts
 from tillroll.operators.audit import duplicate_count_of
 from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
+from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
 
 
@@ -38,9 +39,10 @@ def test_raw_lines_are_grouped_after_one_shuffle(groups, capsys):
     [
         (lambda g: build_orders(transactions_of(g), 3), "invoice", 20),
         (lambda g: customer_products(transactions_of(g), 3), "customer_id", 50),
+        (lambda g: sold_lines(g, 3), "invoice", 60),
         (lambda g: duplicate_count_of(g, 3), "invoice", 1),
     ],
-    ids=["orders", "customer_products", "duplicate_count"],
+    ids=["orders", "customer_products", "sold_lines", "duplicate_count"],
 )
 def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, step, key, rows):
     groups.write.parquet(str(tmp_path / "groups"))

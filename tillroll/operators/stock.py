@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sqltext import strip
 from tillroll.functions.text import charge_key, is_cancellation
+from tillroll.operators.cleaning import deal_out
 from tillroll.operators.scalars import attach_row
 from tillroll.sources.raw import LINE_COLUMNS
 
@@ -23,10 +24,10 @@ HORIZON_DAYS = 56
 SERVICE = 0.9
 
 
-def sold_lines(groups: DataFrame) -> DataFrame:
+def sold_lines(groups: DataFrame, tasks: int | None = None) -> DataFrame:
     """Sold product lines of all buyers, guests too, each line of both sheets once, from the line ledger."""
     sold = ~is_cancellation("invoice") & (F.col("quantity") > 0) & (F.col("price") > 0) & ~F.col("_is_charge")
-    return groups.where(sold).select(*LINE_COLUMNS).distinct()
+    return deal_out(groups.where(sold).select(*LINE_COLUMNS), ["invoice"], tasks).distinct()
 
 
 def stock_levels(

@@ -142,7 +142,7 @@ class Warehouse:
     def stock_levels(self) -> DataFrame:
         """Units of each product to keep in stock; what they cost is recorded with them."""
         with self._lock:
-            levels = self._persist("stock_levels", stock_levels(sold_lines(self.raw_groups)))
+            levels = self._persist("stock_levels", stock_levels(sold_lines(self.raw_groups, self.tasks)))
             self._persist("stock_level_losses", forecast_losses(levels))
             return levels
 
