@@ -41,8 +41,9 @@ def test_raw_lines_are_grouped_after_one_shuffle(groups, capsys):
         (lambda g: customer_products(transactions_of(g), 3), "customer_id", 50),
         (lambda g: sold_lines(g, 3), "invoice", 60),
         (lambda g: duplicate_count_of(g, 3), "invoice", 1),
+        (lambda g: transactions_of(g, cross_source=True, tasks=3), "invoice", 60),
     ],
-    ids=["orders", "customer_products", "sold_lines", "duplicate_count"],
+    ids=["orders", "customer_products", "sold_lines", "duplicate_count", "cross_source"],
 )
 def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, step, key, rows):
     groups.write.parquet(str(tmp_path / "groups"))

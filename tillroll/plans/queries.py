@@ -59,7 +59,7 @@ def build_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_dedup_cross_source(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
-    return T.transactions_output(T.transactions_of(w.raw_groups, cross_source=True))
+    return T.transactions_output(T.transactions_of(w.raw_groups, cross_source=True, tasks=w.tasks))
 
 
 def cleaning_log(spark: SparkSession, base_dir: str) -> DataFrame:
