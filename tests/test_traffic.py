@@ -1,4 +1,4 @@
-"""Lines are dealt out before they are grouped, so no task holds all it reads."""
+"""Lines are dealt out before they are grouped, so no task holds all it reads; text files stay small enough for one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
+from tillroll.sources import raw as sources
 
 
 def exchanges(df, capsys) -> tuple[list[str], str]:
@@ -62,3 +63,10 @@ def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     assert [k for k in keys if k == "customer_id"] == ["customer_id"] and set(keys) <= {"customer_id", "antecedent"}
     got = {(r.customer_id, r.rank, r.stock_code, r.because_of) for r in found.collect()}
     assert got == {("c", 1, "x", "b"), ("d", 1, "b", "a"), ("d", 2, "x", "a")}
+
+
+def test_text_files_have_a_bounded_number_of_lines(spark, tmp_path, monkeypatch):
+    table = spark.range(95).coalesce(1)
+    monkeypatch.setattr(sources, "LINES_A_FILE", 10)
+    sources.write_delimited(table, str(tmp_path / "sheet"))
+    assert len(list((tmp_path / "sheet").glob("part-*"))) == 10

@@ -52,6 +52,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Quoted line breaks keep a file from being split, so one task reads all of it: no file gets more lines than this.
+LINES_A_FILE = 250_000
 # What the reader takes a field without quotes or content for, so that a quoted empty text stays a text.
 NO_VALUE = "\ue000null\ue000"
 
@@ -131,7 +133,7 @@ def read_delimited(
 
 def write_delimited(df: DataFrame, path: str, **options: str) -> None:
     """Write CSV that `read_delimited` reads back unchanged: null is nothing, an empty text is `""`."""
-    df.write.options(**CSV_OPTIONS | options).csv(path)
+    df.write.options(**CSV_OPTIONS | {"maxRecordsPerFile": str(LINES_A_FILE)} | options).csv(path)
 
 
 def import_exports(spark: SparkSession, files: Mapping[str, str], **options: str) -> DataFrame:
