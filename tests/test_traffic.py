@@ -10,6 +10,7 @@ from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
+from tillroll.plans import jobs
 from tillroll.sources import raw as sources
 
 
@@ -70,3 +71,8 @@ def test_text_files_have_a_bounded_number_of_lines(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(sources, "LINES_A_FILE", 10)
     sources.write_delimited(table, str(tmp_path / "sheet"))
     assert len(list((tmp_path / "sheet").glob("part-*"))) == 10
+
+    monkeypatch.setattr(jobs, "LINES_A_FILE", 10)
+    monkeypatch.setattr(jobs, "_TABLE_QUERIES", {"lines": lambda spark, base_dir: table})
+    assert [tuple(r) for r in jobs.export_tables_csv_to(spark, "", str(tmp_path)).collect()] == [("lines", 95, "id")]
+    assert len(list((tmp_path / "lines").glob("part-*"))) == 10

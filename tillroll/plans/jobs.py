@@ -19,7 +19,7 @@ from tillroll.operators.scalars import attach_row
 from tillroll.plans import queries as Q
 from tillroll.plans.warehouse import warehouse
 from tillroll.session import find_paths, scratch_path
-from tillroll.sources.raw import stored_files
+from tillroll.sources.raw import LINES_A_FILE, stored_files
 
 TABLES = ("transactions", "orders", "customers")
 # The nine published report datasets, in publication order.
@@ -87,7 +87,7 @@ def export_tables_csv_to(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     parts = []
     for name, fn in _TABLE_QUERIES.items():
         df = fn(spark, base_dir)
-        df.write.mode("overwrite").options(**opts).csv(f"{out_dir}/{name}")
+        df.write.mode("overwrite").options(**opts, maxRecordsPerFile=LINES_A_FILE).csv(f"{out_dir}/{name}")
         back = spark.read.options(**opts).option("multiLine", "true").csv(f"{out_dir}/{name}")
         parts.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(
