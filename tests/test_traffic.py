@@ -11,7 +11,9 @@ from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
 from tillroll.plans import jobs
+from tillroll.plans.warehouse import DEALT_A_SCAN, Warehouse
 from tillroll.sources import raw as sources
+from tillroll.sources.raw import RetailSource
 
 
 def exchanges(df, capsys) -> tuple[list[str], str]:
@@ -55,6 +57,16 @@ def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, ste
     assert found.count() == rows
 
 
+def test_tables_are_written_by_tasks_that_read_few_lines(spark, small_dir, tmp_path):
+    spark.range(0, 64, 1, 64).write.parquet(str(tmp_path / "many"))
+    w = Warehouse(spark, RetailSource(small_dir))
+    w.tasks = 64 * DEALT_A_SCAN
+    setting = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    written = w._persist("many", spark.read.parquet(str(tmp_path / "many")))
+    assert len(written.inputFiles()) == 64 and written.count() == 64
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
+
+
 def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
     rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]

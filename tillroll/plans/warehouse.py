@@ -29,7 +29,7 @@ from tillroll.operators.cohort import cohort_retention_full
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import build_products
 from tillroll.operators.stock import forecast_losses, sold_lines, stock_levels
-from tillroll.session import find_paths, scratch_path
+from tillroll.session import find_paths, least_scan_tasks, scratch_path
 from tillroll.sources.raw import CHARGE_CODES_NAME, FEED_NAME, SHEET_NAMES, RetailSource, load_raw_sheets, source_state
 from tillroll.streaming import monthly_table
 from tillroll.streaming.feed import accepted_lines, ledger_of, run_feed_to_end
@@ -40,6 +40,9 @@ TABLES_VERSION = 2
 #: Raw lines dealt to one task when lines are grouped, so that a task's memory doesn't grow with the source.
 LINES_A_TASK = 250_000
 
+#: Tasks that grouped lines are dealt out to for each task that reads lines: it keeps what it deals out in memory.
+DEALT_A_SCAN = 4
+
 _LOCK = threading.Lock()
 _MEMO: dict[tuple, "Warehouse"] = {}
 
@@ -69,7 +72,8 @@ class Warehouse:
         if done:
             return self.spark.read.parquet(done[0].removesuffix("/_SUCCESS"))
         path = self.path_of(f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(path)
+        with least_scan_tasks(self.spark, self.tasks // DEALT_A_SCAN):
+            df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def path_of(self, name: str) -> str:

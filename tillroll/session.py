@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,22 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or [])
+
+
+@contextmanager
+def least_scan_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within it, files are read by at least so many tasks, as far as they can be split; the setting is put back after.
+
+    Compressed files hold many lines. By their size alone a task reads millions of
+    them, more than it can keep in memory when they are shuffled.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(max(tasks, int(before or spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
