@@ -8,6 +8,7 @@ from frames import CHARGE_CODES, frame, line, ts
 from tillroll.operators.audit import duplicate_count_of
 from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
+from tillroll.operators.product import product_measures
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
 from tillroll.plans import jobs
@@ -67,6 +68,16 @@ def test_tables_are_written_by_tasks_that_read_few_lines(spark, small_dir, tmp_p
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
 
 
+def test_product_measures_sort_no_lines(groups, tmp_path, capsys):
+    transactions_of(groups).write.parquet(str(tmp_path / "lines"))
+    found = product_measures(groups.sparkSession.read.parquet(str(tmp_path / "lines")), 3)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan
+    got = {tuple(r) for r in found.select("stock_code", "orders", "distinct_customers", "total_quantity").collect()}
+    assert got == {(f"p{i}", 12, 10, 12) for i in range(5)}
+
+
 def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
     rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]

@@ -15,21 +15,35 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import MONEY, exact_price, money, pct, ratio
 from tillroll.functions.sqltext import half_up, strip, with_clean_tables
 from tillroll.functions.text import charge_key, strip_ws
-from tillroll.operators.scalars import attach_row
+from tillroll.operators.cleaning import deal_out
+from tillroll.operators.scalars import attach_row, combine_rows
 
 
-def product_measures(tx: DataFrame) -> DataFrame:
-    """Per stock_code: description, orders, quantity, revenue, mean price, reach."""
-    g = tx.groupBy("stock_code").agg(
-        F.max("description").alias("description"),
-        F.count_distinct("invoice").alias("orders"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("revenue").cast(MONEY).alias("rev"),
-        F.sum(exact_price("price")).alias("_price_sum"),
+def product_measures(tx: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per stock_code: description, orders, quantity, revenue, mean price, reach.
+
+    Sums are added up by spelling first, so that names are compared in a catalogue,
+    not in lines. Orders and customers are counted apart: counted in one pass with
+    the rest, all lines of a scan task would be sorted in its memory.
+    """
+    spelled = tx.groupBy("stock_code", "description").agg(
+        F.sum("quantity").alias("total_quantity"), F.sum("revenue").alias("rev"), F.sum(exact_price("price")).alias("_price_sum"),
         F.count(F.lit(1)).alias("_lines"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
     )
-    return g.withColumn("avg_unit_price", ratio("_price_sum", "_lines", 2, num_scale=10)).drop("_price_sum", "_lines")
+    sums = spelled.groupBy("stock_code").agg(
+        F.max("description").alias("description"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("rev").cast(MONEY).alias("rev"),
+        ratio(F.sum("_price_sum"), F.sum("_lines"), 2, num_scale=10).alias("avg_unit_price"),
+    )
+    orders = deal_out(tx.select("stock_code", "invoice"), ["invoice"], tasks).distinct()
+    buyers = deal_out(tx.select("stock_code", "customer_id"), ["customer_id", "stock_code"], tasks).distinct()
+    parts = [
+        sums,
+        orders.groupBy("stock_code").agg(F.count("invoice").alias("orders")),
+        buyers.groupBy("stock_code").agg(F.count("customer_id").alias("distinct_customers")),
+    ]
+    return combine_rows(*parts, by=["stock_code"])
 
 
 def build_products(tx: DataFrame, customer_products: DataFrame) -> DataFrame:
@@ -114,8 +128,8 @@ def _ranked(df: DataFrame, order, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def product_performance(tx: DataFrame, n: int = 200) -> DataFrame:
-    m = product_measures(_top_lines(tx, F.sum("revenue"), n))
+def product_performance(tx: DataFrame, n: int = 200, tasks: int | None = None) -> DataFrame:
+    m = product_measures(_top_lines(tx, F.sum("revenue"), n), tasks)
     top = _ranked(m, [F.col("rev").desc(), F.col("stock_code").asc()], n)
     # Share of all revenue: one total, attached to the n rows of the top list.
     total = tx.agg(F.sum("revenue").cast(MONEY).alias("_all"))
@@ -126,8 +140,8 @@ def product_performance(tx: DataFrame, n: int = 200) -> DataFrame:
     )
 
 
-def top_products_reach(tx: DataFrame, n: int = 20) -> DataFrame:
-    m = product_measures(_top_lines(tx, F.count_distinct("customer_id"), n))
+def top_products_reach(tx: DataFrame, n: int = 20, tasks: int | None = None) -> DataFrame:
+    m = product_measures(_top_lines(tx, F.count_distinct("customer_id"), n), tasks)
     top = _ranked(m, [F.col("distinct_customers").desc(), F.col("stock_code").asc()], n)
     return top.select(
         "rank", "stock_code", "description", "distinct_customers", "orders", "total_quantity",

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def combine_rows(*parts: DataFrame) -> DataFrame:
-    """Merge one-row DataFrames with disjoint columns into one row.
+def combine_rows(*parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge one-row DataFrames with disjoint columns into one row, or with ``by`` those of one row per key.
 
     The parts are stacked (missing columns NULL) and folded with ``max``,
     which keeps every part's only non-NULL value; no join is needed.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return stacked.groupBy(*by).agg(*[F.max(c).alias(c) for c in stacked.columns if c not in by])
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -280,7 +280,8 @@ def segment_share_intervals(spark, base_dir):
 # --- products and countries ---------------------------------------------------------
 
 def product_performance(spark, base_dir, cfg: Config = DEFAULT):
-    return product.product_performance(_wh(spark, base_dir).transactions, cfg.product_top_n)
+    w = _wh(spark, base_dir)
+    return product.product_performance(w.transactions, cfg.product_top_n, w.tasks)
 
 
 def revenue_change_by_product(spark, base_dir, year_before: int = 2010, year_after: int = 2011):
@@ -288,11 +289,13 @@ def revenue_change_by_product(spark, base_dir, year_before: int = 2010, year_aft
 
 
 def top_products_revenue(spark, base_dir, cfg: Config = DEFAULT):
-    return product.product_performance(_wh(spark, base_dir).transactions, cfg.top_n)
+    w = _wh(spark, base_dir)
+    return product.product_performance(w.transactions, cfg.top_n, w.tasks)
 
 
 def top_products_reach(spark, base_dir, cfg: Config = DEFAULT):
-    return product.top_products_reach(_wh(spark, base_dir).transactions, cfg.top_n)
+    w = _wh(spark, base_dir)
+    return product.top_products_reach(w.transactions, cfg.top_n, w.tasks)
 
 
 def top_product_monthly(spark, base_dir, cfg: Config = DEFAULT):
