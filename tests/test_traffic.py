@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from frames import CHARGE_CODES, frame, line, ts
+from pyspark.sql import functions as F
 
 from tillroll.operators.audit import duplicate_count_of
 from tillroll.operators.basket import cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
+from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import product_measures
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_orders, customer_products, transactions_of
@@ -78,6 +80,25 @@ def test_product_measures_sort_no_lines(groups, tmp_path, capsys):
     assert got == {(f"p{i}", 12, 10, 12) for i in range(5)}
 
 
+def test_lines_of_untouched_invoices_are_not_shuffled(groups, tmp_path, capsys):
+    transactions_of(groups).write.parquet(str(tmp_path / "lines"))
+    lines = groups.sparkSession.read.parquet(str(tmp_path / "lines"))
+    build_orders(lines).write.parquet(str(tmp_path / "orders"))
+    orders = groups.sparkSession.read.parquet(str(tmp_path / "orders"))
+    threshold = groups.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    groups.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_feed_orders(orders, lines, lines.where("invoice = '3'").withColumn("stock_code", F.lit("new")), 3)
+        capsys.readouterr()
+        merged.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin [invoice" in plan
+        got = {r.invoice: (r.line_item_count, r.distinct_products) for r in merged.collect()}
+    finally:
+        groups.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(got) == 20 and got["3"] == (6, 4) and got["4"] == (3, 3)
+
+
 def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
     rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import MONEY, money, pct
+from tillroll.operators.scalars import broadcast_if_small
 from tillroll.operators.tables import TX_COLUMNS, build_orders
 from tillroll.sources.raw import LINE_COLUMNS
 
 FEED_COLUMNS = LINE_COLUMNS + ["loaded_at", "batch_id"]
+MAX_BROADCAST_INVOICES = 500_000
 
 
 def feed_load_audit(feed: DataFrame, late_after_hours: int = 24) -> DataFrame:
@@ -86,16 +88,21 @@ def restate_closed_months(feed_tx: DataFrame, close_delay_hours: float = 24.0) -
     )
 
 
-def merge_feed_orders(orders: DataFrame, tx: DataFrame, feed_tx: DataFrame) -> DataFrame:
+def merge_feed_orders(orders: DataFrame, tx: DataFrame, feed_tx: DataFrame, tasks: int | None = None) -> DataFrame:
     """Orders over the lines ``tx`` and the feed's clean lines, from the ``orders`` over ``tx``.
 
     Invoices with feed lines are built anew from their lines in both; all other
     orders stay. Merging the same feed again gives the same table. Customers over
     sheets and feed follow from the merged orders.
+
+    Most invoices of a feed are new. Those that are not are found among the orders, so
+    that the lines in ``tx`` are only shuffled if very many of them are needed.
     """
     touched = feed_tx.select("invoice").distinct()
-    lines = tx.select(*TX_COLUMNS).join(touched, "invoice", "left_semi").unionByName(feed_tx.select(*TX_COLUMNS))
-    return orders.join(touched, "invoice", "left_anti").unionByName(build_orders(lines))
+    known = orders.select("invoice").join(touched, "invoice", "left_semi").distinct()
+    known = broadcast_if_small(known, MAX_BROADCAST_INVOICES)
+    lines = tx.select(*TX_COLUMNS).join(known, "invoice", "left_semi").unionByName(feed_tx.select(*TX_COLUMNS))
+    return orders.join(touched, "invoice", "left_anti").unionByName(build_orders(lines, tasks))
 
 
 def feed_new_customers(feed_tx: DataFrame, tx: DataFrame) -> DataFrame:

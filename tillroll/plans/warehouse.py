@@ -205,8 +205,8 @@ class Warehouse:
         lines = self.feed_transactions
         with self._lock:
             state = self._feed_state
-            orders = self._persist(f"orders-with-feed-{state}", merge_feed_orders(self.orders, self.transactions, lines))
-            products = self.customer_products.union(T.customer_products(lines))
+            orders = self._persist(f"orders-with-feed-{state}", merge_feed_orders(self.orders, self.transactions, lines, self.tasks))
+            products = self.customer_products.unionByName(lines.select(*self.customer_products.columns))
             merged = T.build_customers(products, orders, ref_time, self.tasks)
             return orders, self._persist(f"customers-with-feed-{state}-{ref_time:%Y%m%d%H%M%S}", merged)
 
