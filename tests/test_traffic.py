@@ -12,7 +12,7 @@ from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import product_measures
 from tillroll.operators.stock import sold_lines
-from tillroll.operators.tables import build_orders, customer_products, transactions_of
+from tillroll.operators.tables import build_customers, build_orders, customer_products, transactions_of
 from tillroll.plans import jobs
 from tillroll.plans.warehouse import DEALT_A_SCAN, Warehouse
 from tillroll.sources import raw as sources
@@ -99,6 +99,17 @@ def test_lines_of_untouched_invoices_are_not_shuffled(groups, tmp_path, capsys):
     assert len(got) == 20 and got["3"] == (6, 4) and got["4"] == (3, 3)
 
 
+def test_customers_are_built_without_dealing_their_products_out_again(spark, small_dir, capsys):
+    w = Warehouse(spark, RetailSource(small_dir))
+    w.customer_products, w.orders
+    w._persist = lambda name, df: df
+    capsys.readouterr()
+    w.customers.explain()
+    assert "REPARTITION" not in capsys.readouterr().out
+    want = build_customers(w.transactions, w.orders, w.cfg.ref_time)
+    assert w.customers.count() == want.count() and w.customers.exceptAll(want).isEmpty()
+
+
 def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
     rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]

@@ -74,13 +74,16 @@ def customer_products(tx: DataFrame, tasks: int | None = None) -> DataFrame:
     return deal_out(tx.select("customer_id", "country", "stock_code"), ["customer_id", "stock_code"], tasks).distinct()
 
 
-def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime, tasks: int | None = None) -> DataFrame:
+def build_customers(
+    tx: DataFrame, orders: DataFrame, ref_time: dt.datetime, tasks: int | None = None, distinct: bool = False
+) -> DataFrame:
     """One row per (customer_id, country), plus ``last_purchase_at`` (latest line time).
 
     Order-level measures come from the orders table (one row per order, far
     fewer than lines); only the distinct product count needs ``tx``, the lines
     or their ``customer_products``, taken as a separate distinct projection so
-    no multi-distinct Expand runs over the line table.
+    no multi-distinct Expand runs over the line table. With ``distinct``, ``tx`` has
+    each product of a customer once, and its rows are counted where they are read.
     """
     ref = ref_time.strftime("%Y-%m-%d %H:%M:%S")
     per_order = orders.groupBy("customer_id", "country").agg(
@@ -92,10 +95,8 @@ def build_customers(tx: DataFrame, orders: DataFrame, ref_time: dt.datetime, tas
         F.sum("total_quantity").alias("total_quantity"),
         F.sum("order_revenue").cast(MONEY).alias("lifetime_revenue"),
     )
-    products = (
-        customer_products(tx, tasks)
-        .groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("total_products"))
-    )
+    products = tx if distinct else customer_products(tx, tasks)
+    products = products.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("total_products"))
     out = per_order.join(products, ["customer_id", "country"], "inner")
     out = out.withColumns(
         {

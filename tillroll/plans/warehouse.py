@@ -133,7 +133,7 @@ class Warehouse:
     @cached_property
     def customers(self) -> DataFrame:
         with self._lock:
-            customers = T.build_customers(self.customer_products, self.orders, self.cfg.ref_time, self.tasks)
+            customers = T.build_customers(self.customer_products, self.orders, self.cfg.ref_time, distinct=True)
             return self._persist("customers", customers)
 
     @cached_property
