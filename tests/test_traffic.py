@@ -14,7 +14,7 @@ from tillroll.operators.product import product_measures
 from tillroll.operators.stock import sold_lines
 from tillroll.operators.tables import build_customers, build_orders, customer_products, transactions_of
 from tillroll.plans import jobs
-from tillroll.plans.warehouse import DEALT_A_SCAN, Warehouse
+from tillroll.plans.warehouse import DEALT_A_SCAN, Warehouse, warehouse
 from tillroll.sources import raw as sources
 from tillroll.sources.raw import RetailSource
 
@@ -70,6 +70,20 @@ def test_tables_are_written_by_tasks_that_read_few_lines(spark, small_dir, tmp_p
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
 
 
+def test_reports_are_written_by_tasks_whose_number_grows_with_the_source(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse(spark, small_dir), "tasks", 64 * DEALT_A_SCAN)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+    seen, before = [], [spark.conf.get(name, None) for name in names]
+
+    def datasets(spark, base_dir):
+        seen.extend(spark.conf.get(name) for name in names)
+        return {name: spark.range(2) for name in (*jobs.TABLES, *jobs.REPORTS)}
+
+    monkeypatch.setattr(jobs, "_datasets", datasets)
+    assert {r.row_count for r in jobs.refresh_reports_to(spark, small_dir, str(tmp_path)).collect()} == {2}
+    assert seen == ["64", "64"] and [spark.conf.get(name, None) for name in names] == before
+
+
 def test_product_measures_sort_no_lines(groups, tmp_path, capsys):
     transactions_of(groups).write.parquet(str(tmp_path / "lines"))
     found = product_measures(groups.sparkSession.read.parquet(str(tmp_path / "lines")), 3)

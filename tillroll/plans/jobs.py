@@ -44,8 +44,9 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 def refresh_reports_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the three tables and nine reports below ``out_dir``; return the manifest."""
     out_dir = out_dir.rstrip("/")
-    for name, df in _datasets(spark, base_dir).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    with warehouse(spark, base_dir).enough_tasks():
+        for name, df in _datasets(spark, base_dir).items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     manifest = _stack(
         [
             spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))

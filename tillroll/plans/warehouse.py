@@ -17,6 +17,7 @@ import datetime as dt
 import hashlib
 import threading
 import uuid
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tillroll.operators.cohort import cohort_retention_full
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import build_products
 from tillroll.operators.stock import forecast_losses, sold_lines, stock_levels
-from tillroll.session import find_paths, least_scan_tasks, scratch_path
+from tillroll.session import find_paths, least_tasks, scratch_path
 from tillroll.sources.raw import CHARGE_CODES_NAME, FEED_NAME, SHEET_NAMES, RetailSource, load_raw_sheets, source_state
 from tillroll.streaming import monthly_table
 from tillroll.streaming.feed import accepted_lines, ledger_of, run_feed_to_end
@@ -72,10 +73,14 @@ class Warehouse:
         if done:
             return self.spark.read.parquet(done[0].removesuffix("/_SUCCESS"))
         path = self.path_of(f"{name}-{uuid.uuid4().hex[:12]}")
-        with least_scan_tasks(self.spark, self.tasks // DEALT_A_SCAN):
+        with self.enough_tasks():
             df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def enough_tasks(self) -> AbstractContextManager[None]:
+        """Within it, the number of tasks grows with the source, for what is read and written from its tables."""
+        return least_tasks(self.spark, self.tasks // DEALT_A_SCAN)
+
     def path_of(self, name: str) -> str:
         return scratch_path(self.spark, "warehouse", self.name, name)
 

@@ -68,19 +68,24 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 @contextmanager
-def least_scan_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """Within it, files are read by at least so many tasks, as far as they can be split; the setting is put back after.
+def least_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within it, at least so many tasks read files, as far as they can be split, and take what a shuffle deals out.
 
     Compressed files hold many lines. By their size alone a task reads millions of
-    them, more than it can keep in memory when they are shuffled.
+    them, more than it can keep in memory when they are shuffled. A fixed number of
+    shuffle partitions gives each more rows the larger the tables are; small ones
+    are joined again as Spark runs. The settings are put back after.
     """
-    name = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(max(tasks, int(before or spark.sparkContext.defaultParallelism))))
+    cores = spark.sparkContext.defaultParallelism
+    names = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, str(max(tasks, int(before[name] or cores))))
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
