@@ -6,8 +6,9 @@ import pytest
 from frames import CHARGE_CODES, frame, line, ts
 from pyspark.sql import functions as F
 
+from tillroll.operators import basket
 from tillroll.operators.audit import duplicate_count_of
-from tillroll.operators.basket import cross_sell_recommendations
+from tillroll.operators.basket import baskets, cross_sell_recommendations
 from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import product_measures
@@ -48,9 +49,10 @@ def test_raw_lines_are_grouped_after_one_shuffle(groups, capsys):
         (lambda g: customer_products(transactions_of(g), 3), "customer_id", 50),
         (lambda g: sold_lines(g, 3), "invoice", 60),
         (lambda g: duplicate_count_of(g, 3), "invoice", 1),
+        (lambda g: baskets(transactions_of(g), 3), "invoice", 20),
         (lambda g: transactions_of(g, cross_source=True, tasks=3), "invoice", 60),
     ],
-    ids=["orders", "customer_products", "sold_lines", "duplicate_count", "cross_source"],
+    ids=["orders", "customer_products", "sold_lines", "duplicate_count", "baskets", "cross_source"],
 )
 def test_clean_lines_are_grouped_after_one_shuffle(groups, tmp_path, capsys, step, key, rows):
     groups.write.parquet(str(tmp_path / "groups"))
@@ -135,6 +137,16 @@ def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     assert got == {("c", 1, "x", "b"), ("d", 1, "b", "a"), ("d", 2, "x", "a")}
 
 
+def test_sets_grow_in_passes_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(basket, "SETS_A_PASS", 2)
+    bought = {"1": "abcd", "2": "abc", "3": "abd", "4": "d", "5": "e"}
+    lines = [(invoice, code) for invoice, codes in bought.items() for code in codes] + [("1", "a"), ("6", None)]
+    found = basket.frequent_itemsets(spark.createDataFrame(lines, "invoice string, stock_code string"), 2 / 6, 3)
+    got = {"".join(r["items"]): (r["size"], r["baskets"], r["support"]) for r in found.collect()}
+    counts = {"a": 3, "b": 3, "c": 2, "d": 3, "ab": 3, "ac": 2, "ad": 2, "bc": 2, "bd": 2, "abc": 2, "abd": 2}
+    assert got == {items: (len(items), n, n / 6) for items, n in counts.items()}
+
+
 def test_text_files_have_a_bounded_number_of_lines(spark, tmp_path, monkeypatch):
     table = spark.range(95).coalesce(1)
     monkeypatch.setattr(sources, "LINES_A_FILE", 10)

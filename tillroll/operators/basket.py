@@ -1,9 +1,8 @@
 """Market-basket analysis: frequent product sets and pair association rules.
 
-A basket is the set of distinct stock codes on one invoice. Frequent sets
-are mined with Spark ML's parallel FP-Growth. Pair rules need no larger sets:
-tasks count the pairs of frequent products as matrix products over many baskets,
-so no row is made for any pair of a basket. Recommendations follow from the rules.
+A basket is the set of distinct stock codes on one invoice. Tasks count sets and
+pairs of frequent products as matrix products over many baskets, so no row is made
+for any set or pair of a basket. Recommendations follow from the rules.
 """
 
 from __future__ import annotations
@@ -13,52 +12,81 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import deal_out
-from tillroll.operators.scalars import attach_row, broadcast_if_small
+from tillroll.operators.scalars import broadcast_if_small
 from tillroll.session import new_run_path
 
 MIN_SUPPORT = 0.01
 PRODUCT_BLOCK = 2048  # products whose pairs a task counts in one matrix
+SETS_A_PASS = 2048  # frequent sets whose larger sets a task counts in one matrix
 MAX_BROADCAST_RULES = 500_000
 
-# FP-Growth keeps a set when count >= ceil(minSupport * B); the mining
-# threshold is lowered by this factor and the exact test applied afterwards,
-# so floating-point noise in minSupport * B never drops a qualifying set.
-_SLACK = 1e-9
 
+def baskets(tx: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The distinct products of each invoice."""
+    lines = deal_out(tx.select("invoice", "stock_code"), ["invoice"], tasks)
+    return lines.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
 
-def baskets(tx: DataFrame) -> DataFrame:
-    return tx.groupBy("invoice").agg(F.array_sort(F.collect_set("stock_code")).alias("items"))
 
+def _extension_counter(codes: pa.Array, sets: np.ndarray):
+    """Count how many baskets hold each set together with each product that comes after the set's last.
 
-def _mine(tx: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame]:
-    """Frequent sets with their support and the basket count ``_b``.
+    `sets` has a row of numbers in `codes` for each set. Which baskets hold a set, and what
+    else is in them, are two matrix products for many baskets.
+    """
+    count, size = sets.shape
+    members = np.zeros((len(codes), count), np.float32)
+    members[sets, np.arange(count)[:, None]] = 1
 
-    The baskets are written once (reliable checkpoint) so counting them and
-    mining read the same files; the mined sets, bounded by the support
-    threshold, are written too, because the model's set table is recomputed
-    from the mining result on every use.
+    def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((count, len(codes)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2048):
+                items = batch.column("items").slice(start, 2048)
+                number = pc.fill_null(pc.index_in(items.flatten(), codes), -1).to_numpy()
+                basket = np.repeat(np.arange(len(items)), pc.list_value_length(items).to_numpy())
+                inside = np.zeros((len(items), len(codes)), np.float32)
+                inside[basket[number >= 0], number[number >= 0]] = 1
+                counts += (inside @ members == size).astype(np.float32).T @ inside
+        of, item = np.nonzero(counts * (np.arange(len(codes)) > sets[:, -1:]))
+        columns = [of, item, counts[of, item].astype(np.int64)]
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["of", "item", "baskets"])
+
+    return extensions
+
+
+def frequent_itemsets(tx: DataFrame, min_support: float = 0.02, tasks: int | None = None) -> DataFrame:
+    """All sets of products that at least `min_support` of the baskets hold.
+
+    A frequent set without its last product is frequent too. So sets grow by one product a
+    pass over the baskets, which are written once, until none is frequent. Every task
+    knows the sets that grow; their number depends on the support, not on the number of baskets.
     """
-    b = baskets(tx).checkpoint()
-    n = b.agg(F.count(F.lit(1)).alias("_b"))
-    fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - _SLACK), 0.0), minConfidence=0.0)
-    sets = fp.fit(b).freqItemsets
-    sets = attach_row(sets, n).withColumn("support", F.col("freq") / F.col("_b"))
-    return sets.filter(F.col("support") >= F.lit(float(min_support))).checkpoint(), n
-
-
-def frequent_itemsets(tx: DataFrame, min_support: float = 0.02) -> DataFrame:
-    sets, _ = _mine(tx, min_support)
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("baskets"),
-        "support",
-    )
+    path = new_run_path(tx.sparkSession, "baskets")
+    baskets(tx, tasks).select("items").write.parquet(path)
+    stored = tx.sparkSession.read.parquet(path)
+    total = stored.count()
+    often = F.col("baskets") / F.lit(total) >= F.lit(float(min_support))
+    single = stored.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets")).where(often)
+    level = [((row.item,), row.baskets) for row in single.collect()]
+    found = []
+    while level:
+        found += level
+        codes = sorted({code for items, _ in level for code in items})
+        number = {code: i for i, code in enumerate(codes)}
+        grown, size = [], len(level[0][0]) + 1
+        for start in range(0, len(level), SETS_A_PASS):
+            sets = [items for items, _ in level[start : start + SETS_A_PASS]]
+            counter = _extension_counter(pa.array(codes), np.array([[number[code] for code in items] for items in sets]))
+            counted = stored.where(F.size("items") >= size).mapInArrow(counter, "of long, item long, baskets long")
+            counted = counted.groupBy("of", "item").agg(F.sum("baskets").alias("baskets")).where(often)
+            grown += [((*sets[row.of], codes[row.item]), row.baskets) for row in counted.collect()]
+        level = grown
+    rows = [(list(items), len(items), n, n / total) for items, n in found]
+    return tx.sparkSession.createDataFrame(rows, "items array<string>, size int, baskets bigint, support double")
 
 
 def _pair_counter(blocks: int, size: int):

@@ -457,7 +457,8 @@ def price_percentiles_by_range(spark, base_dir):
 # --- baskets, survival, models -----------------------------------------------------------
 
 def frequent_itemsets(spark, base_dir, min_support: float = 0.02):
-    return basket.frequent_itemsets(_wh(spark, base_dir).transactions, min_support)
+    w = _wh(spark, base_dir)
+    return basket.frequent_itemsets(w.transactions, min_support, w.tasks)
 
 
 def market_basket_pairs(spark, base_dir, min_support: float = 0.01):
