@@ -13,7 +13,7 @@ from tillroll.operators.cleaning import grouped_raw
 from tillroll.operators.feed import merge_feed_orders
 from tillroll.operators.product import product_measures
 from tillroll.operators.stock import sold_lines
-from tillroll.operators.tables import build_customers, build_orders, customer_products, transactions_of
+from tillroll.operators.tables import PARTS_A_CUSTOMER, build_customers, build_orders, customer_products, transactions_of
 from tillroll.plans import jobs
 from tillroll.plans.warehouse import DEALT_A_SCAN, Warehouse, warehouse
 from tillroll.sources import raw as sources
@@ -126,6 +126,13 @@ def test_customers_are_built_without_dealing_their_products_out_again(spark, sma
     assert w.customers.count() == want.count() and w.customers.exceptAll(want).isEmpty()
 
 
+def test_products_of_a_customer_stay_in_a_few_tasks(spark):
+    lines = [("c", "x", f"p{i % 200}") for i in range(600)]
+    found = customer_products(spark.createDataFrame(lines, "customer_id string, country string, stock_code string"), 64)
+    assert found.count() == found.distinct().count() == 200
+    assert 1 < found.select(F.spark_partition_id()).distinct().count() <= PARTS_A_CUSTOMER
+
+
 def test_candidates_of_a_customer_are_not_shuffled(spark, capsys):
     bought = spark.createDataFrame([("c", "a"), ("c", "b"), ("d", "a")], "customer_id string, stock_code string")
     rules = [("a", "b", 2, 4, 4), ("b", "a", 2, 3, 4), ("a", "x", 1, 4, 4), ("b", "x", 1, 3, 4)]

@@ -32,6 +32,9 @@ CUSTOMER_COLUMNS = [
     "recency_days",
 ]
 
+# Tasks that a customer's lines are dealt out to at most, so that no task gets all lines of a very large one.
+PARTS_A_CUSTOMER = 4
+
 
 def add_line_fields(clean: DataFrame) -> DataFrame:
     """Line revenue (exact, cents) and calendar fields, in table column order."""
@@ -70,8 +73,14 @@ def build_orders(tx: DataFrame, tasks: int | None = None) -> DataFrame:
 
 
 def customer_products(tx: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Distinct (customer_id, country, stock_code) of clean lines."""
-    return deal_out(tx.select("customer_id", "country", "stock_code"), ["customer_id", "stock_code"], tasks).distinct()
+    """Distinct (customer_id, country, stock_code) of clean lines.
+
+    A customer's products stay in a few tasks. Spread over all of them, they would
+    take more room and be counted in more parts the larger the tables are.
+    """
+    part = F.pmod(F.hash("stock_code"), F.lit(PARTS_A_CUSTOMER)).alias("_part")
+    lines = tx.select("customer_id", "country", "stock_code", part)
+    return deal_out(lines, ["customer_id", "_part"], tasks).distinct().drop("_part")
 
 
 def build_customers(
